@@ -69,3 +69,22 @@ def norm_cdf_py(x: float) -> float:
     else:
         t = 0.0
     return 1.0 - t if x > 0 else t
+
+
+def norm_cdf_np(x):
+    """The same approximation vectorised over a NumPy array (NaN in, NaN out)."""
+    import numpy as np
+
+    x = np.asarray(x, dtype="float64")
+    a = np.abs(x)
+    e = np.exp(-a * a / 2.0)
+    num = np.zeros_like(a)
+    for c in HART_P:
+        num = num * a + c
+    den = np.zeros_like(a)
+    for c in HART_Q:
+        den = den * a + c
+    with np.errstate(divide="ignore", invalid="ignore"):
+        frac = e / (a + 1.0 / (a + 2.0 / (a + 3.0 / (a + 4.0 / (a + 0.65))))) / SQRT_2PI
+        t = np.where(a < HART_SWITCH, e * num / den, np.where(a < TAIL_END, frac, 0.0))
+    return np.where(x > 0, 1.0 - t, t)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candela.operators import correlation
 from candela.operators import risk as rk
 from candela.operators.indicators import drawdown_series
+from candela.session import table_path
 from candela.sources.bars import read_clean_bars
 from candela.sources.tables import read_table
 
@@ -61,12 +62,11 @@ def beta(spark: SparkSession, root: str, benchmark: str = rk.BENCHMARK) -> DataF
 
 
 def risk_summary(spark: SparkSession, root: str, benchmark: str = rk.BENCHMARK, out: str | None = None) -> DataFrame:
-    """The per-symbol risk table; written to ``out`` (replacing it) when given."""
+    """The per-symbol risk table, replacing the one at ``out`` (default: under the work dir)."""
     df = rk.risk_summary(read_clean_bars(spark, root), benchmark).select(
         "symbol", "annualized_volatility", "sharpe_ratio", "sortino_ratio", "max_drawdown",
         "historical_var", "parametric_var", "beta")
-    if out is None:
-        return df
+    out = out or table_path(spark, "risk_summary", root)
     df.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

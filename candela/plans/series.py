@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import indicators as ind
 from candela.operators import resample, signals, snapshots
+from candela.session import table_path
 from candela.sources.bars import read_clean_bars
 from candela.sources.tables import read_table
 
@@ -72,10 +73,9 @@ def write_indicator_table(indicators: DataFrame, path: str) -> None:
 
 
 def all_indicators(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The indicator table; written to ``out`` first when given, and read back from there."""
+    """The indicator table, written to ``out`` (default: its table under the work dir) and read back."""
     df = indicator_frame(spark, root)
-    if out is None:
-        return df
+    out = out or table_path(spark, "all_indicators", root)
     write_indicator_table(df, out)
     return spark.read.parquet(out)
 
@@ -115,10 +115,9 @@ def symbol_dashboard_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def symbol_dashboard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Header figures per symbol; replaces the table at ``out`` when given."""
+    """Header figures per symbol; replaces the dashboard table at ``out`` (default: under the work dir)."""
     df = symbol_dashboard_frame(spark, root)
-    if out is None:
-        return df
+    out = out or table_path(spark, "symbol_dashboard", root)
     df.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

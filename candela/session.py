@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -24,6 +25,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "can
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
 
@@ -52,6 +54,13 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Stable location of a named output table under the work dir."""
-    return f"{work_dir(spark)}/tables/{name}"
+def table_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Stable location of a named output table under the work dir.
+
+    ``source`` (the input root) keeps tables built from different inputs
+    apart, so a rerun on the same input replaces or merges into its own table.
+    """
+    base = f"{work_dir(spark)}/tables/{name}"
+    if source is None:
+        return base
+    return f"{base}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
