@@ -1,0 +1,329 @@
+"""Regression tree ensembles for per-symbol models, run inside Spark tasks.
+
+A forecast model is fitted per symbol on a few hundred to a few thousand
+rows. Spark spreads symbols and folds over the cluster (``applyInPandas``);
+inside one group this module fits the trees with NumPy.
+
+Trees are grown level by level on binned features (at most ``max_bins``
+quantile bins per feature, as in Spark MLlib), and many trees are grown
+together: every tree's rows at one level go through the same few
+vectorised histogram operations. A batch can mix trees with different
+depth limits, leaf sizes, feature sampling, targets and row weights, which
+is how a forest's trees (bootstrap weights) and a search's candidates
+(boosting stages of several settings at once) share the work.
+
+Leaf values are weighted means of the targets in the leaf, so a forest's
+prediction lies within the training target range.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+
+MAX_BINS = 32
+NO_DEPTH_LIMIT = 1 << 30
+HISTOGRAM_BUDGET = 1 << 22   # histogram cells per level and batch
+
+
+def bin_edges(X: np.ndarray, max_bins: int = MAX_BINS) -> list[np.ndarray]:
+    """Candidate thresholds per feature: midpoints between distinct values, or quantiles."""
+    edges = []
+    for j in range(X.shape[1]):
+        col = X[:, j][np.isfinite(X[:, j])]
+        u = np.unique(col)
+        if len(u) <= 1:
+            edges.append(np.empty(0))
+        elif len(u) <= max_bins:
+            edges.append((u[:-1] + u[1:]) / 2.0)
+        else:
+            edges.append(np.unique(np.quantile(col, np.linspace(0.0, 1.0, max_bins + 1)[1:-1])))
+    return edges
+
+
+def binned(X: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """Bin index per value: ``x <= edges[j][b]`` exactly when ``bin <= b``."""
+    out = np.empty(X.shape, dtype=np.int64)
+    for j, e in enumerate(edges):
+        out[:, j] = np.searchsorted(e, X[:, j], side="left")
+    return out
+
+
+def n_split_features(max_features: str, n_features: int) -> int:
+    if max_features == "sqrt":
+        return max(1, int(math.sqrt(n_features)))
+    if max_features == "log2":
+        return max(1, int(math.log2(n_features)))
+    return n_features
+
+
+@dataclass
+class TreeBatch:
+    """Several trees in shared node arrays; tree t starts at node ``roots[t]``."""
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+    roots: np.ndarray
+    depth: int
+
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        """Predictions of every tree, shape ``(n_trees, n_rows)``."""
+        m = X.shape[0]
+        node = np.repeat(self.roots[:, None], m, axis=1)
+        cols = np.arange(m)[None, :]
+        for _ in range(self.depth):
+            f = self.feature[node]
+            inner = f >= 0
+            if not inner.any():
+                break
+            xv = X[cols, np.where(inner, f, 0)]
+            node = np.where(inner, np.where(xv <= self.threshold[node], self.left[node], self.right[node]), node)
+        return self.value[node]
+
+
+def grow_batch(Xb: np.ndarray, edges: list[np.ndarray], Y: np.ndarray, W: np.ndarray, max_depth, min_leaf,
+               n_features, rng: np.random.RandomState) -> tuple[TreeBatch, np.ndarray]:
+    """Grow one tree per row of ``W`` (row weights) on targets ``Y`` (shared or per tree).
+
+    ``max_depth``, ``min_leaf`` and ``n_features`` are scalars or one value
+    per tree. Returns the trees and their impurity importances ``(n_trees, F)``:
+    the weighted squared-error reduction of every split, by feature.
+    """
+    c, n = W.shape
+    F = Xb.shape[1]
+    B = max(len(e) for e in edges) + 1 if edges else 1
+    Y = np.broadcast_to(Y, (c, n))
+    max_depth = np.broadcast_to(np.asarray(max_depth, dtype=np.int64), (c,))
+    min_leaf = np.broadcast_to(np.asarray(min_leaf, dtype=float), (c,))
+    n_features = np.broadcast_to(np.asarray(n_features, dtype=np.int64), (c,))
+    edge_mat = np.zeros((F, max(B - 1, 1)))
+    for j, e in enumerate(edges):
+        edge_mat[j, :len(e)] = e
+    mem, row = np.nonzero(W > 0)
+    w = W[mem, row]
+    wy = w * Y[mem, row]
+    cap = c + 2 * mem.size + 1
+    feature = np.full(cap, -1, dtype=np.int64)
+    threshold = np.zeros(cap)
+    left = np.full(cap, -1, dtype=np.int64)
+    right = np.full(cap, -1, dtype=np.int64)
+    value = np.zeros(cap)
+    owner = np.zeros(cap, dtype=np.int64)
+    owner[:c] = np.arange(c)
+    node_of = mem.copy()
+    n_nodes = c
+    frontier = np.arange(c)
+    imp = np.zeros((c, F))
+    depth = 0
+    while frontier.size:
+        S = frontier.size
+        slot = np.full(n_nodes, -1, dtype=np.int64)
+        slot[frontier] = np.arange(S)
+        s_all = slot[node_of]
+        r_idx = np.nonzero(s_all >= 0)[0]
+        s_r = s_all[r_idx]
+        t0 = np.bincount(s_r, weights=w[r_idx], minlength=S)
+        t1 = np.bincount(s_r, weights=wy[r_idx], minlength=S)
+        value[frontier] = t1 / np.where(t0 > 0, t0, 1.0)
+        own = owner[frontier]
+        can = (depth < max_depth[own]) & (t0 >= 2 * min_leaf[own])
+        if B < 2 or not can.any():
+            break
+        cs = np.nonzero(can)[0]
+        C = cs.size
+        cidx = np.full(S, -1, dtype=np.int64)
+        cidx[cs] = np.arange(C)
+        nf = n_features[own[cs]]
+        k = int(nf.max())
+        if (nf < F).any():
+            chosen = rng.random_sample((C, F)).argsort(axis=1)[:, :k]
+        else:
+            chosen = np.broadcast_to(np.arange(F), (C, F))
+        use = can[s_r]
+        ru = r_idx[use]
+        cu = cidx[s_r[use]]
+        key = ((cu[:, None] * k + np.arange(k)[None, :]) * B + Xb[row[ru][:, None], chosen[cu]]).ravel()
+        size = C * k * B
+        h0 = np.bincount(key, weights=np.repeat(w[ru], k), minlength=size).reshape(C, k, B)
+        h1 = np.bincount(key, weights=np.repeat(wy[ru], k), minlength=size).reshape(C, k, B)
+        l0 = np.cumsum(h0, axis=2)[:, :, :-1]
+        l1 = np.cumsum(h1, axis=2)[:, :, :-1]
+        T0 = t0[cs][:, None, None]
+        T1 = t1[cs][:, None, None]
+        r0 = T0 - l0
+        r1 = T1 - l1
+        leaf = min_leaf[own[cs]][:, None, None]
+        ok = (l0 >= leaf) & (r0 >= leaf) & (np.arange(k)[None, :] < nf[:, None])[:, :, None]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = l1 * l1 / l0 + r1 * r1 / r0 - T1 * T1 / T0
+        flat = np.where(ok, gain, -np.inf).reshape(C, -1)
+        best = flat.argmax(axis=1)
+        best_gain = flat[np.arange(C), best]
+        scale = np.abs(T1 * T1 / T0).ravel() + 1e-300
+        do = np.isfinite(best_gain) & (best_gain > 1e-12 * scale)
+        if not do.any():
+            break
+        di = np.nonzero(do)[0]
+        bf = np.asarray(chosen)[di, best[di] // (B - 1)]
+        bb = best[di] % (B - 1)
+        sp = cs[di]
+        parents = frontier[sp]
+        K = parents.size
+        kids_l = n_nodes + 2 * np.arange(K)
+        kids_r = kids_l + 1
+        n_nodes += 2 * K
+        feature[parents] = bf
+        threshold[parents] = edge_mat[bf, bb]
+        left[parents] = kids_l
+        right[parents] = kids_r
+        owner[kids_l] = owner[parents]
+        owner[kids_r] = owner[parents]
+        np.add.at(imp, (owner[parents], bf), best_gain[di])
+        child_l = np.full(S, -1, dtype=np.int64)
+        child_r = np.full(S, -1, dtype=np.int64)
+        split_f = np.zeros(S, dtype=np.int64)
+        split_b = np.zeros(S, dtype=np.int64)
+        child_l[sp], child_r[sp], split_f[sp], split_b[sp] = kids_l, kids_r, bf, bb
+        moving = child_l[s_r] >= 0
+        rm, sm = r_idx[moving], s_r[moving]
+        go_left = Xb[row[rm], split_f[sm]] <= split_b[sm]
+        node_of[rm] = np.where(go_left, child_l[sm], child_r[sm])
+        frontier = np.concatenate([kids_l, kids_r])
+        depth += 1
+    batch = TreeBatch(feature[:n_nodes], threshold[:n_nodes], left[:n_nodes], right[:n_nodes], value[:n_nodes],
+                      np.arange(c), depth)
+    return batch, imp
+
+
+def bootstrap_weights(rng: np.random.RandomState, trees: int, n: int) -> np.ndarray:
+    """Row counts of ``trees`` bootstrap samples of size ``n``."""
+    W = np.zeros((trees, n))
+    np.add.at(W, (np.repeat(np.arange(trees), n), rng.randint(0, n, trees * n)), 1.0)
+    return W
+
+
+def trees_per_batch(n: int, k: int, bins: int, max_depth: int) -> int:
+    """How many trees fit one level's histogram budget."""
+    nodes = max(1, min(n // 2, 1 << min(max_depth, 30)))
+    return max(1, HISTOGRAM_BUDGET // (nodes * max(k, 1) * max(bins, 2)))
+
+
+def _normalised_rows(imp: np.ndarray) -> np.ndarray:
+    s = imp.sum(axis=1, keepdims=True)
+    return np.divide(imp, s, out=np.zeros_like(imp), where=s > 0)
+
+
+@dataclass
+class ForestParams:
+    n_estimators: int = 100
+    max_depth: int | None = None
+    min_samples_leaf: int = 1
+    max_features: str = "all"
+
+
+@dataclass
+class BoostingParams:
+    n_estimators: int = 100
+    max_depth: int = 3
+    min_samples_leaf: int = 1
+    learning_rate: float = 0.1
+    subsample: float = 1.0
+
+
+@dataclass
+class Ensemble:
+    batches: list[TreeBatch]
+    n_trees: int
+    base: float = 0.0
+    scale: float = 1.0
+    averaged: bool = True
+    importances: np.ndarray = field(default_factory=lambda: np.zeros(0))
+
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        total = np.zeros(X.shape[0])
+        for b in self.batches:
+            total += b.predict(X).sum(axis=0)
+        if self.averaged:
+            return total / max(1, self.n_trees)
+        return self.base + self.scale * total
+
+
+def _prepared(X: np.ndarray, max_bins: int):
+    edges = bin_edges(X, max_bins)
+    return edges, binned(X, edges), max(len(e) for e in edges) + 1
+
+
+def fit_forest(X: np.ndarray, y: np.ndarray, params: ForestParams, seed: int = 42,
+               max_bins: int = MAX_BINS) -> Ensemble:
+    """Bagged regression trees (bootstrap rows, random feature subsets per split), averaged."""
+    rng = np.random.RandomState(seed)
+    n, F = X.shape
+    edges, Xb, bins = _prepared(X, max_bins)
+    k = n_split_features(params.max_features, F)
+    depth = NO_DEPTH_LIMIT if params.max_depth is None else int(params.max_depth)
+    per_batch = trees_per_batch(n, k, bins, depth)
+    batches, imps = [], np.zeros(F)
+    for start in range(0, params.n_estimators, per_batch):
+        c = min(per_batch, params.n_estimators - start)
+        tb, imp = grow_batch(Xb, edges, y, bootstrap_weights(rng, c, n), depth, params.min_samples_leaf, k, rng)
+        batches.append(tb)
+        imps += _normalised_rows(imp).sum(axis=0)
+    total = imps.sum()
+    return Ensemble(batches, params.n_estimators, averaged=True,
+                    importances=imps / total if total > 0 else np.zeros(F))
+
+
+def fit_boosting_many(X: np.ndarray, y: np.ndarray, settings: list[BoostingParams], seed: int = 42,
+                      max_bins: int = MAX_BINS) -> list[Ensemble]:
+    """Squared-error gradient boosting for several settings at once.
+
+    Stage m grows one tree for every setting still below its tree count, all
+    in one batch; each setting keeps its own residuals, row subsample, depth,
+    leaf size and learning rate.
+    """
+    rng = np.random.RandomState(seed)
+    n, F = X.shape
+    edges, Xb, _ = _prepared(X, max_bins)
+    c = len(settings)
+    base = float(y.mean())
+    current = np.full((c, n), base)
+    rates = np.array([s.learning_rate for s in settings])
+    depth = np.array([s.max_depth for s in settings])
+    leaf = np.array([s.min_samples_leaf for s in settings])
+    take = np.array([max(1, int(s.subsample * n)) for s in settings])
+    rounds = np.array([s.n_estimators for s in settings])
+    batches: list[list[TreeBatch]] = [[] for _ in range(c)]
+    imps = np.zeros((c, F))
+    for m in range(int(rounds.max())):
+        active = np.nonzero(rounds > m)[0]
+        W = np.ones((active.size, n))
+        for i, a in enumerate(active):
+            if take[a] < n:
+                W[i] = 0.0
+                W[i, rng.choice(n, take[a], replace=False)] = 1.0
+        tb, imp = grow_batch(Xb, edges, y[None, :] - current[active], W, depth[active], leaf[active], F, rng)
+        pred = tb.predict(X)
+        current[active] += rates[active, None] * pred
+        imps[active] += _normalised_rows(imp)
+        for i, a in enumerate(active):
+            batches[a].append(_single(tb, i))
+    out = []
+    for a in range(c):
+        total = imps[a].sum()
+        out.append(Ensemble(batches[a], int(rounds[a]), base=base, scale=float(rates[a]), averaged=False,
+                            importances=imps[a] / total if total > 0 else np.zeros(F)))
+    return out
+
+
+def _single(tb: TreeBatch, i: int) -> TreeBatch:
+    """Tree ``i`` of a batch as its own batch (nodes stay shared, only the root differs)."""
+    return TreeBatch(tb.feature, tb.threshold, tb.left, tb.right, tb.value, tb.roots[i:i + 1], tb.depth)
+
+
+def fit_boosting(X: np.ndarray, y: np.ndarray, params: BoostingParams, seed: int = 42,
+                 max_bins: int = MAX_BINS) -> Ensemble:
+    return fit_boosting_many(X, y, [params], seed, max_bins)[0]

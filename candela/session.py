@@ -64,3 +64,21 @@ def table_path(spark: SparkSession, name: str, source: str | None = None) -> str
     if source is None:
         return base
     return f"{base}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a file or folder, to key results derived from it."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    status = fs.getFileStatus(p)
+    return f"{fs.getContentSummary(p).getLength()}-{status.getModificationTime()}"
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(conf).exists(marker)
