@@ -53,31 +53,61 @@ def add_block_index(df: DataFrame, index: str, block: int, prefix: str) -> DataF
     })
 
 
+def decayed_sums(df: DataFrame, terms: dict[str, tuple[Column, float]], index: str = "i",
+                 partition: str = "symbol", order: str | None = None) -> DataFrame:
+    """Adds, for every ``out -> (u, d)``, ``out = s[i]`` with ``s[i] = d*s[i-1] + u[i]``.
+
+    All series share one block size, so their block sums run in one window
+    pass and their carries in another. ``index`` must be the dense 0-based
+    row number in series order and every ``u`` non-NULL. ``order`` (default:
+    ``index``) may name the column the index was numbered by; the carry
+    window then shares its sort with other windows in that order.
+    """
+    plain = {out: u for out, (u, d) in terms.items() if d == 0.0}
+    scanned = {out: (u, d) for out, (u, d) in terms.items() if d != 0.0}
+    for _, d in scanned.values():
+        if not 0.0 < d < 1.0:
+            raise ValueError("decay must lie in [0, 1)")
+    if plain:
+        df = df.withColumns(plain)
+    if not scanned:
+        return df
+    block = block_size([d for _, d in scanned.values()])
+    df = add_block_index(df, index, block, "__scan")
+    j = F.col("__scan_j")
+    in_block = (Window.partitionBy(partition, "__scan_blk").orderBy(index)
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = (Window.partitionBy(partition).orderBy(order or index)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = {f"__local_{out}": F.sum(u * F.exp(F.lit(-math.log(d)) * j)).over(in_block) * F.exp(F.lit(math.log(d)) * j)
+             for out, (u, d) in scanned.items()}
+    df = df.withColumns(local)
+    carried = {}
+    for out, (_, d) in scanned.items():
+        loc = F.col(f"__local_{out}")
+        carry = F.last(F.when(j == block - 1, loc), ignorenulls=True).over(before)
+        carried[out] = loc + F.coalesce(carry, F.lit(0.0)) * F.exp(F.lit(math.log(d)) * (j + 1))
+    df = df.withColumns(carried)
+    return df.drop("__scan_blk", "__scan_j", *local)
+
+
 def decayed_sum(df: DataFrame, u: Column, d: float, out: str, index: str = "i",
                 partition: str = "symbol", block: int | None = None) -> DataFrame:
-    """Adds ``out = s[i]``, where ``s[i] = d*s[i-1] + u[i]`` within each ``partition``.
+    """Adds ``out = s[i]``, where ``s[i] = d*s[i-1] + u[i]`` within each ``partition``."""
+    return decayed_sums(df, {out: (u, d)}, index, partition)
 
-    ``index`` must be the dense 0-based row number in series order and ``u``
-    must be non-NULL on every row.
-    """
+
+def recursive_terms(x: Column, alpha: float, index: str = "i") -> tuple[Column, float]:
+    """``(u, d)`` of the recursive mean: ``u[0] = x[0]``, later ``alpha*x``."""
+    return F.when(F.col(index) == 0, x).otherwise(F.lit(alpha) * x), 1.0 - alpha
+
+
+def adjusted_norm(alpha: float, index: str = "i") -> Column:
+    """Factor turning the decayed sum of ``x`` into the adjusted (weighted) mean."""
+    d = 1.0 - alpha
     if d == 0.0:
-        return df.withColumn(out, u)
-    if not 0.0 < d < 1.0:
-        raise ValueError("decay must lie in [0, 1)")
-    block = block or block_size([d])
-    ln_d = math.log(d)
-    tmp = f"__{out}"
-    df = add_block_index(df, index, block, tmp)
-    blk, j = F.col(f"{tmp}_blk"), F.col(f"{tmp}_j")
-    in_block = (Window.partitionBy(partition, f"{tmp}_blk").orderBy(index)
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    before = (Window.partitionBy(partition).orderBy(index)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    local = F.sum(u * F.exp(-ln_d * j)).over(in_block) * F.exp(ln_d * j)
-    df = df.withColumn(f"{tmp}_local", local)
-    carry = F.last(F.when(j == block - 1, F.col(f"{tmp}_local")), ignorenulls=True).over(before)
-    df = df.withColumn(out, F.col(f"{tmp}_local") + F.coalesce(carry, F.lit(0.0)) * F.exp(ln_d * (j + 1)))
-    return df.drop(f"{tmp}_blk", f"{tmp}_j", f"{tmp}_local")
+        return F.lit(1.0)
+    return F.lit(alpha) / (F.lit(1.0) - F.exp(F.lit(math.log(d)) * (F.col(index) + 1)))
 
 
 def recursive_ewm(df: DataFrame, x: str, alpha: float, out: str, index: str = "i",

@@ -171,15 +171,21 @@ def add_all_indicators(bars: DataFrame, order: str = "date") -> DataFrame:
         "volatility_20": full_window(F.stddev_samp, "daily_return", 20, order) * F.lit(math.sqrt(TRADING_DAYS)),
     })
     df = df.withColumn("stoch_d", full_window(F.avg, "stoch_k", 3, order))
-    df = scan.recursive_ewm(df, "close", 2.0 / 21, "ema_20", index="__i")
-    df = scan.recursive_ewm(df, "close", 2.0 / 13, "__fast", index="__i")
-    df = scan.recursive_ewm(df, "close", 2.0 / 27, "__slow", index="__i")
-    df = df.withColumn("macd", F.col("__fast") - F.col("__slow"))
-    df = scan.recursive_ewm(df, "macd", 2.0 / 10, "macd_signal", index="__i")
+    close = F.col("close")
     d = 1.0 - 1.0 / 14
-    df = scan.decayed_sum(df, F.col("__gain"), d, "__g", index="__i")
-    df = scan.decayed_sum(df, F.col("__loss"), d, "__l", index="__i")
-    df = scan.adjusted_ewm(df, "true_range", 1.0 / 14, "__atr", index="__i")
+    # every independent exponential mean in one block pass and one carry pass
+    df = scan.decayed_sums(df, {
+        "ema_20": scan.recursive_terms(close, 2.0 / 21, "__i"),
+        "__fast": scan.recursive_terms(close, 2.0 / 13, "__i"),
+        "__slow": scan.recursive_terms(close, 2.0 / 27, "__i"),
+        "__g": (F.col("__gain"), d),
+        "__l": (F.col("__loss"), d),
+        "__atr": (F.col("true_range"), d),
+    }, index="__i", order=order)
+    df = df.withColumn("macd", F.col("__fast") - F.col("__slow"))
+    df = scan.decayed_sums(df, {"macd_signal": scan.recursive_terms(F.col("macd"), 2.0 / 10, "__i")},
+                           index="__i", order=order)
+    df = df.withColumn("__atr", F.col("__atr") * scan.adjusted_norm(1.0 / 14, "__i"))
     ratio = F.try_divide(F.col("__g"), F.when(F.col("__l") > 0, F.col("__l")))
     df = df.withColumns({
         "macd_hist": F.col("macd") - F.col("macd_signal"),
