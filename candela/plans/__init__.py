@@ -5,7 +5,7 @@ tables stored under ``root`` (``<root>/<table>.parquet``), runs the
 operators and returns the result with its documented columns. Jobs whose
 product is a table also have a ``write_*`` step that stores it.
 
-Some jobs carry a reference SQL text (a ``.sql`` file beside the module,
+Some jobs carry an SQL statement of their result (a ``.sql`` file beside the module,
 DuckDB dialect, over views named after the raw tables) stating the same
 result in plain SQL; the test suite compares the two.
 """
@@ -15,11 +15,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL text stored as ``candela/plans/sql/<name>.sql``."""
+def query_sql(name: str) -> str:
+    """The SQL statement of job ``name``, stored as ``candela/plans/sql/<name>.sql``."""
     return resources.files("candela.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def query_sql_names() -> list[str]:
     folder = resources.files("candela.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

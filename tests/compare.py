@@ -57,7 +57,7 @@ def assert_same_rows(got, want, key_len, columns, rel=1e-9, abs_=1e-9, context="
     gk = {r[:key_len]: r for r in got}
     wk = {r[:key_len]: r for r in want}
     assert len(gk) == len(got), f"{context}: duplicate keys in Spark result"
-    assert len(wk) == len(want), f"{context}: duplicate keys in reference result"
+    assert len(wk) == len(want), f"{context}: duplicate keys in SQL result"
     missing = sorted(set(wk) - set(gk), key=str)[:5]
     extra = sorted(set(gk) - set(wk), key=str)[:5]
     assert not missing and not extra, f"{context}: missing {missing}, extra {extra}"
