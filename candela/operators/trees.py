@@ -45,7 +45,7 @@ def bin_edges(X: np.ndarray, max_bins: int = MAX_BINS) -> list[np.ndarray]:
 
 def binned(X: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
     """Bin index per value: ``x <= edges[j][b]`` exactly when ``bin <= b``."""
-    out = np.empty(X.shape, dtype=np.int64)
+    out = np.empty(X.shape, dtype=np.int32)
     for j, e in enumerate(edges):
         out[:, j] = np.searchsorted(e, X[:, j], side="left")
     return out
@@ -139,14 +139,17 @@ def grow_batch(Xb: np.ndarray, edges: list[np.ndarray], Y: np.ndarray, W: np.nda
         cidx[cs] = np.arange(C)
         nf = n_features[own[cs]]
         k = int(nf.max())
-        if (nf < F).any():
+        subset = bool((nf < F).any())
+        if subset:
             chosen = rng.random_sample((C, F)).argsort(axis=1)[:, :k]
         else:
             chosen = np.broadcast_to(np.arange(F), (C, F))
         use = can[s_r]
         ru = r_idx[use]
         cu = cidx[s_r[use]]
-        key = ((cu[:, None] * k + np.arange(k)[None, :]) * B + Xb[row[ru][:, None], chosen[cu]]).ravel()
+        # every feature eligible: a plain row gather instead of per-node feature lookups
+        binned_rows = Xb[row[ru][:, None], chosen[cu]] if subset else Xb[row[ru]]
+        key = ((cu[:, None] * k + np.arange(k)[None, :]) * B + binned_rows).ravel()
         size = C * k * B
         h0 = np.bincount(key, weights=np.repeat(w[ru], k), minlength=size).reshape(C, k, B)
         h1 = np.bincount(key, weights=np.repeat(wy[ru], k), minlength=size).reshape(C, k, B)
