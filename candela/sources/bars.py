@@ -51,7 +51,9 @@ def clean_daily_bars(raw: DataFrame, require=OHLCV, keep=("open", "high", "low",
 
     An older download never stands in for an incomplete latest one.
     """
-    latest = latest_downloads(raw, keep_fetched_at=False)
+    # only the needed values enter the dedup struct, so the scan reads no other column
+    values = tuple(dict.fromkeys([*require, *keep]))
+    latest = latest_downloads(raw, values=values, keep_fetched_at=False)
     return latest.dropna(subset=list(require)).select("symbol", "date", *keep)
 
 
