@@ -26,6 +26,7 @@ import numpy as np
 MAX_BINS = 32
 NO_DEPTH_LIMIT = 1 << 30
 HISTOGRAM_BUDGET = 1 << 22   # histogram cells per level and batch
+SPARSE_FACTOR = 8            # use occupied cells only when cells outnumber row-features this many times
 
 
 def bin_edges(X: np.ndarray, max_bins: int = MAX_BINS) -> list[np.ndarray]:
@@ -150,29 +151,22 @@ def grow_batch(Xb: np.ndarray, edges: list[np.ndarray], Y: np.ndarray, W: np.nda
         # every feature eligible: a plain row gather instead of per-node feature lookups
         binned_rows = Xb[row[ru][:, None], chosen[cu]] if subset else Xb[row[ru]]
         key = ((cu[:, None] * k + np.arange(k)[None, :]) * B + binned_rows).ravel()
-        size = C * k * B
-        h0 = np.bincount(key, weights=np.repeat(w[ru], k), minlength=size).reshape(C, k, B)
-        h1 = np.bincount(key, weights=np.repeat(wy[ru], k), minlength=size).reshape(C, k, B)
-        l0 = np.cumsum(h0, axis=2)[:, :, :-1]
-        l1 = np.cumsum(h1, axis=2)[:, :, :-1]
-        T0 = t0[cs][:, None, None]
-        T1 = t1[cs][:, None, None]
-        r0 = T0 - l0
-        r1 = T1 - l1
-        leaf = min_leaf[own[cs]][:, None, None]
-        ok = (l0 >= leaf) & (r0 >= leaf) & (np.arange(k)[None, :] < nf[:, None])[:, :, None]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = l1 * l1 / l0 + r1 * r1 / r0 - T1 * T1 / T0
-        flat = np.where(ok, gain, -np.inf).reshape(C, -1)
-        best = flat.argmax(axis=1)
-        best_gain = flat[np.arange(C), best]
-        scale = np.abs(T1 * T1 / T0).ravel() + 1e-300
+        T0s, T1s = t0[cs], t1[cs]
+        leaf_c = min_leaf[own[cs]]
+        if key.size * SPARSE_FACTOR < C * k * B:
+            best_cell, best_gain = _best_split_sparse(key, np.repeat(w[ru], k), np.repeat(wy[ru], k), C, k, B,
+                                                      T0s, T1s, leaf_c, nf)
+        else:
+            best_cell, best_gain = _best_split_dense(key, np.repeat(w[ru], k), np.repeat(wy[ru], k), C, k, B,
+                                                     T0s, T1s, leaf_c, nf)
+        scale = np.abs(T1s * T1s / np.where(T0s > 0, T0s, 1.0)) + 1e-300
         do = np.isfinite(best_gain) & (best_gain > 1e-12 * scale)
         if not do.any():
             break
+        best = best_cell
         di = np.nonzero(do)[0]
-        bf = np.asarray(chosen)[di, best[di] // (B - 1)]
-        bb = best[di] % (B - 1)
+        bf = np.asarray(chosen)[di, best[di] // B]
+        bb = best[di] % B
         sp = cs[di]
         parents = frontier[sp]
         K = parents.size
@@ -202,6 +196,61 @@ def grow_batch(Xb: np.ndarray, edges: list[np.ndarray], Y: np.ndarray, W: np.nda
     return batch, imp
 
 
+def _gain(l0, l1, T0, T1):
+    r0, r1 = T0 - l0, T1 - l1
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return l1 * l1 / l0 + r1 * r1 / r0 - T1 * T1 / T0
+
+
+def _best_split_dense(key, w, wy, C, k, B, T0, T1, leaf, nf):
+    """Best ``(feature slot * B + bin)`` and its gain per node from full histograms."""
+    size = C * k * B
+    l0 = np.cumsum(np.bincount(key, weights=w, minlength=size).reshape(C, k, B)[:, :, :-1], axis=2)
+    l1 = np.cumsum(np.bincount(key, weights=wy, minlength=size).reshape(C, k, B)[:, :, :-1], axis=2)
+    T0c, T1c, lc = T0[:, None, None], T1[:, None, None], leaf[:, None, None]
+    r0 = T0c - l0
+    r1 = T1c - l1
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = l1 * l1 / l0 + r1 * r1 / r0 - T1c * T1c / T0c
+    ok = (l0 >= lc) & (r0 >= lc)
+    if (nf < k).any():
+        ok &= (np.arange(k)[None, :] < nf[:, None])[:, :, None]
+    flat = np.where(ok, gain, -np.inf).reshape(C, -1)
+    best = flat.argmax(axis=1)
+    # cells are (slot, bin) with bin < B - 1 here; report them on the B-wide grid
+    return (best // (B - 1)) * B + best % (B - 1), flat[np.arange(C), best]
+
+
+def _best_split_sparse(key, w, wy, C, k, B, T0, T1, leaf, nf):
+    """The same over occupied cells only: for deep levels, where most cells are empty.
+
+    A split after an occupied bin equals the split after any empty bin up to
+    the next occupied one, so only occupied bins need a gain.
+    """
+    cells, inverse = np.unique(key, return_inverse=True)
+    h0 = np.bincount(inverse, weights=w)
+    h1 = np.bincount(inverse, weights=wy)
+    group = cells // B                      # (node, feature slot)
+    starts = np.r_[0, np.nonzero(np.diff(group))[0] + 1]
+    c0, c1 = np.cumsum(h0), np.cumsum(h1)
+    base0 = np.repeat(np.r_[0.0, c0[starts[1:] - 1]], np.diff(np.r_[starts, cells.size]))
+    base1 = np.repeat(np.r_[0.0, c1[starts[1:] - 1]], np.diff(np.r_[starts, cells.size]))
+    l0, l1 = c0 - base0, c1 - base1
+    node = group // k
+    slot_f = group % k
+    gain = _gain(l0, l1, T0[node], T1[node])
+    ok = (l0 >= leaf[node]) & (T0[node] - l0 >= leaf[node]) & (slot_f < nf[node])
+    gain = np.where(ok, gain, -np.inf)
+    order = np.lexsort((-gain, node))
+    first = np.r_[0, np.nonzero(np.diff(node[order]))[0] + 1]
+    best_cell = np.zeros(C, dtype=np.int64)
+    best_gain = np.full(C, -np.inf)
+    picked = order[first]
+    best_cell[node[picked]] = cells[picked] % (k * B)
+    best_gain[node[picked]] = gain[picked]
+    return best_cell, best_gain
+
+
 def bootstrap_weights(rng: np.random.RandomState, trees: int, n: int) -> np.ndarray:
     """Row counts of ``trees`` bootstrap samples of size ``n``."""
     W = np.zeros((trees, n))

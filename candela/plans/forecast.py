@@ -29,7 +29,7 @@ HISTORY = 30
 FOREST_PARAMS = ("n_estimators", "max_depth", "min_samples_leaf", "max_features")
 BOOSTING_PARAMS = ("n_estimators", "max_depth", "min_samples_leaf", "learning_rate", "subsample")
 # part of every model table's key: bump when the learner changes, so old results are not reused
-LEARNER_VERSION = 2
+LEARNER_VERSION = 3
 UNTUNED_FOREST = {"n_estimators": 100, "max_depth": None, "min_samples_leaf": 1, "max_features": "all"}
 
 
