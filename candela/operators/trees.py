@@ -106,6 +106,7 @@ def grow_batch(Xb: np.ndarray, edges: list[np.ndarray], Y: np.ndarray, W: np.nda
         edge_mat[j, :len(e)] = e
     mem, row = np.nonzero(W > 0)
     w = W[mem, row]
+    unit_weights = bool((w == 1.0).all())
     wy = w * Y[mem, row]
     cap = c + 2 * mem.size + 1
     feature = np.full(cap, -1, dtype=np.int64)
@@ -150,15 +151,15 @@ def grow_batch(Xb: np.ndarray, edges: list[np.ndarray], Y: np.ndarray, W: np.nda
         cu = cidx[s_r[use]]
         # every feature eligible: a plain row gather instead of per-node feature lookups
         binned_rows = Xb[row[ru][:, None], chosen[cu]] if subset else Xb[row[ru]]
-        key = ((cu[:, None] * k + np.arange(k)[None, :]) * B + binned_rows).ravel()
+        # feature-major layout: the per-cell weights are k contiguous copies of the row weights
+        key = ((cu[None, :] * k + np.arange(k)[:, None]) * B + binned_rows.T).ravel()
+        wr = w[ru]
+        cell_w = None if unit_weights else np.tile(wr, k)
+        cell_wy = np.tile(wy[ru], k)
         T0s, T1s = t0[cs], t1[cs]
         leaf_c = min_leaf[own[cs]]
-        if key.size * SPARSE_FACTOR < C * k * B:
-            best_cell, best_gain = _best_split_sparse(key, np.repeat(w[ru], k), np.repeat(wy[ru], k), C, k, B,
-                                                      T0s, T1s, leaf_c, nf)
-        else:
-            best_cell, best_gain = _best_split_dense(key, np.repeat(w[ru], k), np.repeat(wy[ru], k), C, k, B,
-                                                     T0s, T1s, leaf_c, nf)
+        split_search = _best_split_sparse if key.size * SPARSE_FACTOR < C * k * B else _best_split_dense
+        best_cell, best_gain = split_search(key, cell_w, cell_wy, C, k, B, T0s, T1s, leaf_c, nf)
         scale = np.abs(T1s * T1s / np.where(T0s > 0, T0s, 1.0)) + 1e-300
         do = np.isfinite(best_gain) & (best_gain > 1e-12 * scale)
         if not do.any():
@@ -228,7 +229,7 @@ def _best_split_sparse(key, w, wy, C, k, B, T0, T1, leaf, nf):
     the next occupied one, so only occupied bins need a gain.
     """
     cells, inverse = np.unique(key, return_inverse=True)
-    h0 = np.bincount(inverse, weights=w)
+    h0 = np.bincount(inverse, weights=w).astype(float)
     h1 = np.bincount(inverse, weights=wy)
     group = cells // B                      # (node, feature slot)
     starts = np.r_[0, np.nonzero(np.diff(group))[0] + 1]
