@@ -85,10 +85,14 @@ def _search(spark: SparkSession, root: str, kind: str, lags: int) -> DataFrame:
     def build():
         ensure_package_on_workers(spark)
         inputs = fc.model_inputs(lags)
+        blocks = fc.candidate_blocks(kind, candidates)
         folds = fc.walk_forward_folds(_trainable_split(spark, root, lags))
+        # each fold's rows go to every candidate block: small, evenly sized fitting groups
         scores = (folds.select("symbol", "fold", "date", "role", *inputs, "target_return")
-                  .repartition(_task_slots(spark), "symbol", "fold")
-                  .groupBy("symbol", "fold").applyInPandas(fc.search_task(kind, candidates, inputs), fc.SEARCH_SCHEMA))
+                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(len(blocks) - 1))))
+                  .repartition(_task_slots(spark), "symbol", "fold", "block")
+                  .groupBy("symbol", "fold", "block")
+                  .applyInPandas(fc.search_task(kind, blocks, inputs), fc.SEARCH_SCHEMA))
         per_candidate = scores.groupBy("symbol", "candidate").agg(F.avg("val_mae").alias("mean_val_mae"))
         grid = spark.createDataFrame([tuple(c[k] for k in ("candidate", *names)) for c in candidates],
                                      _grid_schema(kind))
@@ -100,13 +104,14 @@ def _search(spark: SparkSession, root: str, kind: str, lags: int) -> DataFrame:
 
 
 def _task_slots(spark: SparkSession) -> int:
-    """Partitions for model fitting: a few per core.
+    """Partitions for model fitting: many per core.
 
     The fitting groups carry little data but much compute, so the size-based
     partition coalescing of adaptive execution would pack them into a few
-    tasks; an explicit partition count keeps them spread over every core.
+    tasks; an explicit count of many small tasks keeps every core busy and
+    lets the scheduler even out groups of different cost.
     """
-    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(16 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _grid_schema(kind: str) -> str:
