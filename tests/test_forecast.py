@@ -1,6 +1,5 @@
 """Forecasting laws on synthetic bars with a planted dependence on one lagged return."""
 
-import datetime as dt
 
 import numpy as np
 import pytest
