@@ -3,11 +3,12 @@
 A vendor re-downloads recent bars, so one ``(symbol, date)`` can arrive many
 times; the latest ``fetched_at`` is the truth. Exact repeats collapse into one.
 
-The raw rows are hash-partitioned on ``symbol`` once, before the dedup
-aggregate. That single exchange satisfies both the ``(symbol, date)``
-aggregate and every later ``Window.partitionBy("symbol")`` and
-``groupBy("symbol")``, so an indicator or risk job shuffles the bars exactly
-once. One symbol's daily history is bounded by the calendar (about 250 bars a
+The dedup is a partial (map-side) aggregate on ``(symbol, date)``: repeated
+downloads of a bar collapse inside each scan task before anything is
+shuffled, however many copies one bar has. The deduplicated bars, at most one
+per symbol and date, are then hash-partitioned on ``symbol``; that exchange
+serves every later ``Window.partitionBy("symbol")`` and ``groupBy("symbol")``.
+One symbol's daily history is bounded by the calendar (about 250 bars a
 year), so a symbol never outgrows a task.
 """
 
@@ -39,9 +40,9 @@ def latest_downloads(raw: DataFrame, values=BAR_VALUES, keep_fetched_at: bool =
         cols.append(F.col("fetched_at"))
     latest = F.max_by(F.struct(*cols), F.col("fetched_at")).alias("bar")
     return (
-        raw.repartition("symbol")
-        .groupBy("symbol", "date")
+        raw.groupBy("symbol", "date")
         .agg(latest)
+        .repartition("symbol")
         .select("symbol", "date", "bar.*")
     )
 

@@ -1,4 +1,4 @@
-"""Physical plans: one shuffle for bar analytics, no Python in indicators, risk or pricing."""
+"""Physical plans: pre-aggregated dedup, one shuffle of bars, no Python in indicators, risk or pricing."""
 
 from candela.operators import options
 from candela.operators.indicators import add_all_indicators
@@ -13,7 +13,9 @@ def plan(df) -> str:
 
 def test_indicators_shuffle_once_and_stay_in_the_jvm(spark, data_root):
     p = plan(add_all_indicators(read_clean_bars(spark, f"{data_root}/sf0.01")))
-    assert p.count("Exchange hashpartitioning") == 1
+    # copies collapse map-side before the first shuffle; the second carries one row per bar
+    assert "partial_max_by" in p
+    assert p.count("Exchange hashpartitioning") == 2
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
     assert "SinglePartition" not in p
 
