@@ -59,6 +59,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[at[0]:at[-1]], at - at[0]
 
 
+def text_batches(batches, column: str = "text", most: int = 4 * BLOCK):
+    """Cuts Arrow batches so that one holds about ``most`` bytes of text, or a single longer text."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        for lo, hi in row_blocks(np.r_[0, np.cumsum(size, dtype=np.int64)], most):
+            yield batch.slice(lo, hi - lo)
+
+
 def row_blocks(offsets: np.ndarray, most: int = BLOCK):
     """Ranges of rows of about ``most`` elements together; a longer row stands alone."""
     first, n = 0, len(offsets) - 1

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions.shipping import ensure_package_on_workers
-from candela.llm.arrays import find_words, from_planes, lower_ascii, mix, range_hashes, text_bytes, to_planes, word_hashes
+from candela.llm.arrays import find_words, from_planes, lower_ascii, mix, range_hashes, text_batches, text_bytes, to_planes, word_hashes
 from candela.llm.components import connected_components
 from candela.llm.repeats import IDENTITY, LAST, with_identity
 from candela.session import run_folder
@@ -81,7 +81,7 @@ def sketches(elements: np.ndarray, offsets: np.ndarray, bins: int) -> np.ndarray
 def _describe(bands: int, width: int):
     """Task function: texts to shingle counts, node ids and bucket ids."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_batches(batches):
             for lo in range(0, len(batch), 1000):
                 part = batch.slice(lo, 1000)
                 elements, offsets = shingle_sets(part.column("text"))
@@ -101,7 +101,7 @@ def _describe(bands: int, width: int):
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_batches(batches):
         elements, offsets = shingle_sets(batch.column("text"))
         packed = [to_planes(np.unique(elements[a:b] >> np.uint64(16)), SET_BYTES) for a, b in zip(offsets, offsets[1:])]
         yield pa.record_batch([batch.column("node"), pa.array(packed, pa.binary())], names=["node", "shingles"])

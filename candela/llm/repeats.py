@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions.shipping import ensure_package_on_workers
-from candela.llm.arrays import byte_symbols, from_planes, range_hashes, row_blocks, to_planes, window_anchors
+from candela.llm.arrays import byte_symbols, from_planes, range_hashes, row_blocks, text_batches, to_planes, window_anchors
 from candela.session import run_folder
 
 LAST = 2**63 - 1
@@ -115,7 +115,7 @@ RUN_SCHEMA = pa.schema([("bucket", pa.int32()), ("settled", pa.bool_())] + [(k,
 def find_runs(read: Reader, window: int, gram: int, buckets: int, within: bool):
     """Task function: texts to runs of windows, grouped by the bucket of their gram."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_batches(batches):
             doc = batch.column("__doc").to_numpy(zero_copy_only=False).astype(np.uint64)
             crc = batch.column("__crc").to_numpy(zero_copy_only=False)
             parts: list[dict] = []

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from candela.llm import repeats
-from candela.llm.arrays import byte_symbols, from_planes, mix, powers, range_hashes, row_blocks, text_bytes, to_planes
+from candela.llm.arrays import byte_symbols, from_planes, mix, powers, range_hashes, row_blocks, text_batches, text_bytes, to_planes
 
 WINDOW = 50
 ANCHOR_BYTES = 20
@@ -114,7 +114,7 @@ def _sorted_runs(window: int, gram: int, buckets: int):
     half = (window - gram) // 2
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_batches(batches):
             flat, offsets = text_bytes(batch.column("text"))
             column = batch.column("spans")
             edges = column.offsets.to_numpy() - column.offsets[0].as_py()
@@ -216,7 +216,7 @@ RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_
 
 def _remove(window: int, keep_bytes: bool):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_batches(batches):
             flat, offsets = text_bytes(batch.column("text"))
             out: dict[str, list] = {k: [] for k in ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")}
             for i, spans in enumerate(batch.column("spans")):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from candela.llm import repeats
-from candela.llm.arrays import find_words, range_hashes, text_bytes, word_hashes
+from candela.llm.arrays import find_words, range_hashes, text_batches, text_bytes, word_hashes
 
 WINDOW = 20
 SEED_WORDS = 7
@@ -32,7 +32,7 @@ def _read_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _extend(window: int, buckets: int):
     """Task function: every window of the open spans as a run of its own, so equal windows meet."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_batches(batches):
             words, rows = _read_words(batch.column("text"))
             spans = batch.column("spans")
             first, count, _ = repeats.split_spans(spans.flatten().to_numpy())
@@ -58,7 +58,7 @@ RESULT = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string, k
 
 def _remove(window: int, keep_text: bool):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_batches(batches):
             flat, offsets = text_bytes(batch.column("text"))
             starts, ends, rows = find_words(flat, offsets)
             data = flat.tobytes()
