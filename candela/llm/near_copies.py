@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions.shipping import ensure_package_on_workers
-from candela.llm.arrays import find_words, from_planes, lower_ascii, mix, range_hashes, text_batches, text_bytes, to_planes, word_hashes
+from candela.llm.arrays import (
+    find_words, from_planes, lower_ascii, mix, range_hashes, text_batches, text_bytes, to_planes, word_hashes)
 from candela.llm.components import connected_components
-from candela.llm.repeats import IDENTITY, LAST, with_identity
+from candela.llm.repeats import IDENTITY, LAST, identity_columns, with_identity
 from candela.session import run_folder
 
 SHINGLE_WORDS = 5
@@ -126,19 +127,8 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").mapInArrow(_similarity, "a bigint, b bigint, common bigint, united bigint")
 
 
-def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """Links documents whose shingle sets have at least ``percent`` of their union in common.
-
-    Returns ``doc_id, n_shingles, component_id, kept`` for every row;
-    ``component_id`` is the smallest ``doc_id`` reachable over links and
-    ``kept`` marks the row that has it. Letters A-Z count as lower case. A
-    text of fewer than five words is one shingle. A text that is null or has
-    no words links with nothing. A null ``doc_id`` counts as the largest.
-    Rows that repeat a ``doc_id`` are linked by their texts like any others.
-    Other columns are ignored.
-
-    Two sets at the threshold share no bucket with a probability of 1e-6.
-    """
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """Every row's identity, shingle count and the identity of its component's first document (``smallest``)."""
     spark = docs.sparkSession
     ensure_package_on_workers(spark)
     folder = run_folder(spark, "near-copies")
@@ -151,14 +141,17 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     described = stored(rows.mapInArrow(_describe(BANDS, BAND_BINS), (
         "doc_id bigint, __doc bigint, __crc bigint, n_shingles bigint, node bigint, buckets array<bigint>")), "described")
     nodes = described.filter(F.col("node") != NO_NODE)
-    members = nodes.groupBy("node").agg(F.first("buckets").alias("buckets")).select("node", F.explode("buckets").alias("bucket"))
+    members = (nodes.groupBy("node").agg(F.first("buckets").alias("buckets"))
+               .select("node", F.explode("buckets").alias("bucket")))
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size")).filter("size > 1")
     placed = stored(members.join(leaders, "bucket"), "placed")
 
     tested = placed.filter("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     wanted = placed.select("node").distinct()
-    place = nodes.join(wanted, "node", "left_semi").groupBy("node").agg(F.min(F.struct(*IDENTITY)).alias("at")).select("node", "at.*")
-    sets = stored(rows.join(place, IDENTITY).dropDuplicates(["node"]).mapInArrow(_sets, "node bigint, shingles binary"), "sets")
+    place = (nodes.join(wanted, "node", "left_semi").groupBy("node")
+             .agg(F.min(F.struct(*IDENTITY)).alias("at")).select("node", "at.*"))
+    sets = stored(rows.join(place, IDENTITY).dropDuplicates(["node"])
+                  .mapInArrow(_sets, "node bigint, shingles binary"), "sets")
     compared = stored(_compare(tested, sets), "compared")
     linked = F.col("common") * 100 >= F.col("united") * percent
     links = compared.filter(linked).select("a", "b")
@@ -169,7 +162,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     known = compared.select(F.col("a").alias("leader"), F.col("b").alias("node"), distance.alias("far"))
     spread = (placed.filter("size > 2 and node <> leader").join(known, ["leader", "node"])
               .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    mixed = spread.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    mixed = (spread.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high"))
     spread = spread.join(mixed.select("bucket"), "bucket", "left_semi").select("bucket", "node", "component", "far")
     near = F.abs(F.col("x.far") - F.col("y.far")) <= 1 - percent / 100 + 1e-9
     more = (spread.alias("x").join(spread.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & near
@@ -181,11 +175,36 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     grouped = described.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     # a document without words is a component of its own
-    first = grouped.filter(F.col("node") != NO_NODE).groupBy("component").agg(F.min("__doc").alias("smallest"))
-    smallest = F.coalesce(F.col("smallest"), F.col("__doc"))
+    first = (grouped.filter(F.col("node") != NO_NODE).groupBy("component")
+             .agg(F.min(F.struct(*IDENTITY)).alias("smallest")))
     return (grouped.join(first, "component", "left")
-            .select("doc_id", "n_shingles", F.when(smallest != LAST, smallest).alias("component_id"),
-                    (F.col("__doc") == smallest).alias("kept")))
+            .withColumn("smallest", F.coalesce(F.col("smallest"), F.struct(*IDENTITY))))
+
+
+def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """Links documents whose shingle sets have at least ``percent`` of their union in common.
+
+    Returns ``doc_id, n_shingles, component_id, kept`` for every row;
+    ``component_id`` is the smallest ``doc_id`` reachable over links and
+    ``kept`` marks the row that has it. Letters A-Z count as lower case. A
+    text of fewer than five words is one shingle. A text that is null or has
+    no words links with nothing. A null ``doc_id`` counts as the largest.
+    Rows that repeat a ``doc_id`` are linked by their texts like any others.
+    Other columns are ignored.
+
+    Two sets at the threshold share no bucket with a probability of 1e-6.
+    """
+    smallest = F.col("smallest.__doc")
+    return _grouped(docs, percent).select(
+        "doc_id", "n_shingles", F.when(smallest != LAST, smallest).alias("component_id"),
+        (F.col("__doc") == smallest).alias("kept"))
+
+
+def drop_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """Keeps the first document of every group, with all its columns. Exact repeats of a row also leave one."""
+    kept = _grouped(docs, percent).select("smallest.*").distinct()
+    marked = docs.withColumns(identity_columns())
+    return marked.join(kept, IDENTITY, "left_semi").dropDuplicates(IDENTITY).select(*docs.columns)
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

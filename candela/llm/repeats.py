@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions.shipping import ensure_package_on_workers
@@ -43,9 +43,12 @@ Reader = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 def with_identity(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` with the columns that tell rows apart: order (null last) and the text's checksum."""
-    return docs.select("doc_id", "text",
-                       F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("__doc"),
-                       F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("__crc"))
+    return docs.select("doc_id", "text", *[c.alias(name) for name, c in identity_columns().items()])
+
+
+def identity_columns() -> dict[str, Column]:
+    return {"__doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)),
+            "__crc": F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))}
 
 
 def bucket_count(spark: SparkSession) -> int:

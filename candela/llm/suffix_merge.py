@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from candela.llm import repeats
-from candela.llm.arrays import byte_symbols, from_planes, mix, powers, range_hashes, row_blocks, text_batches, text_bytes, to_planes
+from candela.llm.arrays import (
+    byte_symbols, from_planes, mix, powers, range_hashes, row_blocks, text_batches, text_bytes, to_planes)
 
 WINDOW = 50
 ANCHOR_BYTES = 20
