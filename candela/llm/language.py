@@ -104,7 +104,8 @@ def train(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, centroids: int
     share = labelled.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
     chance = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     folder = run_folder(spark, "language")
-    (labelled.join(share, "lang").filter(chance < F.col("share")).select("lang", "text")
+    # one row for each language, like the model itself; the join must not deal texts out by language
+    (labelled.join(F.broadcast(share), "lang").filter(chance < F.col("share")).select("lang", "text")
      .mapInArrow(_vectors, "lang string, vector binary").write.parquet(folder))
     vectors = spark.read.schema("lang string, vector binary").parquet(folder)
     counts = vectors.groupBy("lang").applyInArrow(_frequencies, "texts bigint, found binary").collect()
