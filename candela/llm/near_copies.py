@@ -8,11 +8,10 @@ each, so no bin stays empty. Nodes that agree on all bins of a band share a
 bucket.
 
 A bucket never becomes all its pairs. Each node is compared with the bucket's
-leader first; linked nodes are merged into components. What is left are pairs
-from different components of one bucket. The distance one minus similarity
-obeys the triangle inequality, so a pair is compared only if the two distances
-from the leader differ by less than the linking distance. Every link is
-confirmed on the full shingle sets.
+leader first; linked nodes are merged into components. Where a bucket then
+still holds several components, the nodes outside its main one are compared
+with the others inside a task, which returns only links that join components.
+Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -34,6 +33,7 @@ from candela.session import run_folder
 SHINGLE_WORDS = 5
 BANDS, BAND_BINS = 51, 5
 SET_BYTES = 6
+LARGEST_PART = 1024       # nodes of a bucket that are compared in one task
 NO_NODE = 0               # of a document without words
 
 
@@ -127,6 +127,39 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").mapInArrow(_similarity, "a bigint, b bigint, common bigint, united bigint")
 
 
+def _link_components(percent: int):
+    """Task function: links between nodes of different components in one part of a bucket.
+
+    Every node outside the main component is compared with all that live here,
+    until its component is joined to the main one. Further links of a joined
+    component show up when the other side's nodes are compared.
+    """
+    def task(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("component", "ascending"), ("node", "ascending")])
+        node, component = table.column("node").to_numpy(), table.column("component").to_numpy()
+        sets = [from_planes(x, SET_BYTES) for x in table.column("shingles").to_pylist()]
+        sizes = np.array([len(x) for x in sets])
+        _, element = np.unique(np.concatenate(sets), return_inverse=True)
+        ends = np.cumsum(sizes)
+        lives = table.column("lives").to_numpy(zero_copy_only=False)
+        joined = {table.column("main")[0].as_py()}
+        found = []
+        for i in np.flatnonzero(~np.isin(component, list(joined))).tolist():
+            if component[i] in joined:
+                continue
+            mark = np.zeros(element.max() + 1, bool)
+            mark[element[ends[i] - sizes[i]:ends[i]]] = True
+            common = np.add.reduceat(mark[element], ends - sizes, dtype=np.int64)
+            near = lives & (component != component[i]) & (common * 100 >= (sizes + sizes[i] - common) * percent)
+            others, first = np.unique(component[near], return_index=True)
+            found += [(node[i], b) for b in node[near][first]]
+            if joined.intersection(others.tolist()):
+                joined.add(component[i])
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return task
+
+
 def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     """Every row's identity, shingle count and the identity of its component's first document (``smallest``)."""
     spark = docs.sparkSession
@@ -157,19 +190,21 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     links = compared.filter(linked).select("a", "b")
     components = connected_components(links, f"{folder}/first")
 
-    # pairs of one bucket that lie in different components and were not compared yet
-    distance = 1 - F.col("common") / F.col("united")
-    known = compared.select(F.col("a").alias("leader"), F.col("b").alias("node"), distance.alias("far"))
-    spread = (placed.filter("size > 2 and node <> leader").join(known, ["leader", "node"])
-              .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    mixed = (spread.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low < high"))
-    spread = spread.join(mixed.select("bucket"), "bucket", "left_semi").select("bucket", "node", "component", "far")
-    near = F.abs(F.col("x.far") - F.col("y.far")) <= 1 - percent / 100 + 1e-9
-    more = (spread.alias("x").join(spread.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & near
-                                   & (F.col("x.component") < F.col("y.component")))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    late = stored(_compare(more, sets).filter(linked).select("a", "b"), "late")
+    # buckets whose nodes still lie in different components, with the component that most of them have
+    spread = (placed.filter("size > 2").join(components, "node", "left")
+              .select("bucket", "node", F.coalesce("component", "node").alias("component")))
+    mixed = (spread.groupBy("bucket", "component").count().groupBy("bucket")
+             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("size"),
+                  F.count("*").alias("components")).filter("components > 1"))
+    # large buckets are cut into parts; a node outside the main component visits all of them
+    parts = F.ceil(F.col("size") / LARGEST_PART).cast("int")
+    own = F.pmod(F.xxhash64("node"), parts).cast("int")
+    visits = F.when(F.col("component") == F.col("main"), F.array(own)).otherwise(F.sequence(F.lit(0), parts - 1))
+    visitors = (spread.join(mixed, "bucket")
+                .select("bucket", "node", "component", "main", own.alias("own"), F.explode(visits).alias("part"))
+                .select("bucket", "part", "node", "component", "main", (F.col("own") == F.col("part")).alias("lives")))
+    late = stored(visitors.join(sets, "node").groupBy("bucket", "part")
+                  .applyInArrow(_link_components(percent), "a bigint, b bigint").distinct(), "late")
     if not late.isEmpty():
         components = connected_components(links.unionByName(late), f"{folder}/second")
 
