@@ -39,7 +39,7 @@ def norm_cdf(x: Column) -> Column:
     rational = e * _horner(a, HART_P) / _horner(a, HART_Q)
     frac = e / (a + 1.0 / (a + 2.0 / (a + 3.0 / (a + 4.0 / (a + 0.65))))) / SQRT_2PI
     tail = F.when(a < HART_SWITCH, rational).when(a < TAIL_END, frac).otherwise(F.lit(0.0))
-    return F.when(x > 0, 1.0 - tail).otherwise(tail)
+    return F.when(x > 0, 1.0 - tail).when(x <= 0, tail)
 
 
 def norm_pdf(x: Column) -> Column:

@@ -11,10 +11,10 @@ Both forms used by the indicators reduce to the linear recurrence
 Spark has no recursive window, and the closed form ``d^i * sum(u*d^-i)``
 overflows after a few thousand bars. So the series is cut into blocks of
 ``B`` rows. Inside a block the running sum is rescaled by ``d^-j`` (``j`` the
-row within the block, so the scale stays finite); the block then adds the
-previous block's last value times ``d^(j+1)``. Contributions older than one
-block weigh less than ``d^B <= e^-45`` relative to the carry and fall below
-double precision. Everything stays in built-in window functions: one extra
+row within the block, so the scale stays finite); the block then adds what all
+earlier blocks come to at its start, times ``d^(j+1)``. Old terms count even
+when they are tiny: after a long run of zeros nothing else is left, and the
+ratio of two such sums still matters. Everything stays in built-in window functions: one extra
 sort per block spec, no extra shuffle (``partitionBy(symbol, block)`` is
 satisfied by the hash partitioning on ``symbol``).
 """
@@ -85,12 +85,18 @@ def decayed_sums(df: DataFrame, terms: dict[str, tuple[Column, float]], index: s
     carried = {}
     for out, (_, d) in scanned.items():
         loc = F.col(f"__local_{out}")
-        carry = F.last(F.when(j == block - 1, loc), ignorenulls=True).over(before)
-        carried[out] = loc + F.coalesce(carry, F.lit(0.0)) * F.exp(F.lit(math.log(d)) * (j + 1))
+        ends = F.collect_list(F.when(j == block - 1, loc)).over(before)
+        carry = _folded(ends, d ** block)
+        carried[out] = loc + carry * F.exp(F.lit(math.log(d)) * (j + 1))
     df = df.withColumns(carried)
     return df.drop("__scan_blk", "__scan_j", *local)
 
 
+def _folded(ends: Column, decay: float) -> Column:
+    """Sum of block-end values, each weakened by ``decay`` for every block after it."""
+    return F.aggregate(ends, F.lit(0.0), lambda total, end: total * F.lit(decay) + end)
+
+
 def decayed_sum(df: DataFrame, u: Column, d: float, out: str, index: str = "i",
                 partition: str = "symbol", block: int | None = None) -> DataFrame:
     """Adds ``out = s[i]``, where ``s[i] = d*s[i-1] + u[i]`` within each ``partition``."""

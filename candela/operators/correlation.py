@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 def pair_frame(symbols: DataFrame) -> DataFrame:
     """Every ordered pair ``(symbol_a, symbol_b)`` of a one-column symbol frame."""
-    names = [r[0] for r in symbols.select("symbol").distinct().collect()]
-    return symbols.select(F.col("symbol").alias("symbol_a")).distinct().withColumn(
-        "symbol_b", F.explode(F.array(*[F.lit(s) for s in sorted(names)])))
+    names = symbols.select("symbol").distinct()
+    listed = names.agg(F.collect_list("symbol").alias("names")).withColumn("one", F.lit(1))
+    return (names.withColumn("one", F.lit(1)).join(F.broadcast(listed), "one")
+            .select(F.col("symbol").alias("symbol_a"), F.explode("names").alias("symbol_b")))
 
 
 def pairwise_correlation(returns: DataFrame, symbols: DataFrame, ret: str = "daily_return") -> DataFrame:
@@ -36,7 +37,8 @@ def pairwise_correlation(returns: DataFrame, symbols: DataFrame, ret: str = "dai
                   F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")))
     corr = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
     upper = stats.select("symbol_a", "symbol_b", "n_obs",
-                         F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias("corr"))
+                         # greatest and least skip NULLs, so an undefined correlation is set apart
+                         F.when(corr.isNotNull(), F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))).alias("corr"))
     lower = (upper.filter(F.col("symbol_a") != F.col("symbol_b"))
              .select(F.col("symbol_b").alias("symbol_a"), F.col("symbol_a").alias("symbol_b"), "n_obs", "corr"))
     measured = upper.unionByName(lower)

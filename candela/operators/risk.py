@@ -12,6 +12,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from candela.functions.normal import norm_ppf
 from candela.operators.indicators import TRADING_DAYS, drawdown_series, simple_return
@@ -60,9 +61,10 @@ def volatility_expr(r: Column, periods: int = TRADING_DAYS) -> Column:
     return F.stddev_samp(r) * F.lit(math.sqrt(periods))
 
 
-def beta_expr(asset: Column, bench: Column) -> Column:
-    """Sample covariance over population benchmark variance (n/(n-1) times the OLS slope)."""
-    return F.try_divide(F.covar_samp(asset, bench), F.var_pop(bench))
+def beta_expr(asset: Column, bench: Column, over: WindowSpec | None = None) -> Column:
+    """Sample covariance over population benchmark variance (n/(n-1) times the OLS slope), of a group or a window."""
+    parts = F.covar_samp(asset, bench), F.var_pop(bench)
+    return F.try_divide(*(parts if over is None else (p.over(over) for p in parts)))
 
 
 def benchmark_series(bars_with_returns: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:

@@ -1,22 +1,19 @@
-"""Forecasting jobs: features, splits, walk-forward search, backtests and forward forecasts.
-
-A model run (search, final fit, scoring, importances and forecast for every
-trainable symbol) is the expensive part and is shared by several jobs, so
-it is written once to a table in the shared work folder, keyed by the
-input and the settings, and read back by every job that needs it. The
-written table also cuts the lineage: a lost executor never re-triggers the
-search.
+"""Forecasting jobs: features, splits, and one return forest for all symbols.
+
+The forest is Spark's own, trained on all symbols together with inputs that do
+not depend on a symbol's price level. It is fitted once for an input and kept
+in the shared work folder, where the jobs that need it find it.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candela.functions.shipping import ensure_package_on_workers
 from candela.operators import forecast as fc
 from candela.operators.indicators import add_all_indicators
 from candela.session import input_fingerprint, is_committed, work_dir
@@ -25,12 +22,12 @@ from candela.sources.bars import read_clean_bars
 LAGS = 5
 HORIZON = 5
 HISTORY = 30
-
-FOREST_PARAMS = ("n_estimators", "max_depth", "min_samples_leaf", "max_features")
-BOOSTING_PARAMS = ("n_estimators", "max_depth", "min_samples_leaf", "learning_rate", "subsample")
-# part of every model table's key: bump when the learner changes, so old results are not reused
-LEARNER_VERSION = 3
-UNTUNED_FOREST = {"n_estimators": 100, "max_depth": None, "min_samples_leaf": 1, "max_features": "all"}
+TRAINED_SHARE = 0.8       # of the dates
+FOLDS = 2
+TREES = 40
+SETTINGS = ({"maxDepth": 3, "minInstancesPerNode": 20}, {"maxDepth": 6, "minInstancesPerNode": 5})
+SEED = 42
+IN_PRICE_UNITS = ("sma_20", "sma_50", "ema_20", "macd", "macd_signal", "macd_hist", "bb_upper", "bb_mid", "bb_lower", "atr_14")
 
 
 def features_frame(spark: SparkSession, root: str, lags: int = LAGS) -> DataFrame:
@@ -63,138 +60,127 @@ def walk_forward_folds(spark: SparkSession, root: str) -> DataFrame:
     return fc.walk_forward_folds(split_frame(spark, root)).select("symbol", "fold", "date", "role")
 
 
-def _trainable_split(spark: SparkSession, root: str, lags: int) -> DataFrame:
-    return split_frame(spark, root, lags).filter(F.col("n_rows") >= fc.MIN_TRAIN_ROWS)
-
-
-def _cached(spark: SparkSession, root: str, name: str, settings: dict, build) -> DataFrame:
-    """Read the table ``name`` for these inputs and settings, building and writing it first if needed."""
-    key = json.dumps({"root": root.rstrip("/"), "learner": LEARNER_VERSION,
-                      "input": input_fingerprint(spark, f"{root.rstrip('/')}/daily_bars.parquet"), **settings},
-                     sort_keys=True, default=str)
-    path = f"{work_dir(spark)}/models/{name}/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
-    if not is_committed(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _search(spark: SparkSession, root: str, kind: str, lags: int) -> DataFrame:
-    candidates = fc.forest_candidates() if kind == "forest" else fc.boosting_candidates()
-    names = FOREST_PARAMS if kind == "forest" else BOOSTING_PARAMS
-
-    def build():
-        ensure_package_on_workers(spark)
-        inputs = fc.model_inputs(lags)
-        blocks = fc.candidate_blocks(kind, candidates)
-        folds = fc.walk_forward_folds(_trainable_split(spark, root, lags))
-        # each fold's rows go to every candidate block: small, evenly sized fitting groups
-        scores = (folds.select("symbol", "fold", "date", "role", *inputs, "target_return")
-                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(len(blocks) - 1))))
-                  .repartition(_task_slots(spark), "symbol", "fold", "block")
-                  .groupBy("symbol", "fold", "block")
-                  .applyInPandas(fc.search_task(kind, blocks, inputs), fc.SEARCH_SCHEMA))
-        per_candidate = scores.groupBy("symbol", "candidate").agg(F.avg("val_mae").alias("mean_val_mae"))
-        grid = spark.createDataFrame([tuple(c[k] for k in ("candidate", *names)) for c in candidates],
-                                     _grid_schema(kind))
-        best = Window.partitionBy("symbol").orderBy(F.col("mean_val_mae").asc_nulls_last(), "candidate")
-        return (per_candidate.join(F.broadcast(grid), "candidate")
-                .withColumn("is_best", F.row_number().over(best) == 1))
-
-    return _cached(spark, root, f"search_{kind}", {"lags": lags}, build)
-
-
-def _task_slots(spark: SparkSession) -> int:
-    """Partitions for model fitting: many per core.
-
-    The fitting groups carry little data but much compute, so the size-based
-    partition coalescing of adaptive execution would pack them into a few
-    tasks; an explicit count of many small tasks keeps every core busy and
-    lets the scheduler even out groups of different cost.
-    """
-    return max(16 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _grid_schema(kind: str) -> str:
-    if kind == "forest":
-        return "candidate int, n_estimators int, max_depth int, min_samples_leaf int, max_features string"
-    return "candidate int, n_estimators int, max_depth int, min_samples_leaf int, learning_rate double, subsample double"
-
-
-def model_run(spark: SparkSession, root: str, kind: str = "forest", tuned: bool = True, lags: int = LAGS,
-              horizon: int = HORIZON) -> DataFrame:
-    """Scored test rows, importances and forward steps for every trainable symbol (column ``part``)."""
-    names = list(FOREST_PARAMS if kind == "forest" else BOOSTING_PARAMS)
-
-    def build():
-        ensure_package_on_workers(spark)
-        inputs = fc.model_inputs(lags)
-        split = _trainable_split(spark, root, lags)
-        if tuned:
-            params = _search(spark, root, kind, lags).filter("is_best").select("symbol", *names)
-        else:
-            params = split.select("symbol").distinct().select(
-                "symbol", *[F.lit(v).alias(k) for k, v in UNTUNED_FOREST.items()])
-            params = params.withColumn("max_depth", F.col("max_depth").cast("int"))
-        rows = split.join(params, "symbol").select("symbol", "date", "split", "close", "daily_return", *inputs,
-                                                  "target", "target_return", *names)
-        task = fc.final_task(kind, inputs, lags, horizon, names)
-        return rows.repartition(_task_slots(spark), "symbol").groupBy("symbol").applyInPandas(task, fc.RESULT_SCHEMA)
-
-    return _cached(spark, root, f"run_{kind}", {"tuned": tuned, "lags": lags, "horizon": horizon}, build)
-
-
-SCORED_COLUMNS = ("symbol", "date", "close", "actual_close", "target_return", "predicted_return", "predicted_close")
+def pooled_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows of all trainable symbols, with price-level inputs relative to the close and the target's date."""
+    bars = add_all_indicators(read_clean_bars(spark, root)).withColumn(
+        "target_date", F.lead("date").over(Window.partitionBy("symbol").orderBy("date")))
+    rows = fc.feature_set(bars, LAGS, keep=("target_date",))
+    rows = rows.withColumn("n_rows", F.count("*").over(Window.partitionBy("symbol")))
+    return (rows.filter(F.col("n_rows") >= fc.MIN_TRAIN_ROWS).drop("n_rows")
+            .withColumns({c: F.try_divide(F.col(c), F.col("close")) for c in IN_PRICE_UNITS}))
 
 
-def _scored(run: DataFrame) -> DataFrame:
-    return run.filter(F.col("part") == "score").select(*SCORED_COLUMNS)
+def _assembled(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=fc.model_inputs(LAGS), outputCol="features").transform(rows)
 
 
-def _forecast(run: DataFrame) -> DataFrame:
-    steps = run.filter(F.col("part") == "forecast").select("symbol", "step", "date", "predicted_return",
-                                                           "predicted_close")
-    return fc.forecast_dates(steps).select("symbol", "step", "date", "predicted_return", "predicted_close")
+def _fit(rows: DataFrame, settings: dict) -> RandomForestRegressionModel:
+    forest = RandomForestRegressor(labelCol="target_return", predictionCol="predicted_return", numTrees=TREES,
+                                   seed=SEED, **settings)
+    return forest.fit(rows)
 
 
-def walk_forward_search(spark: SparkSession, root: str) -> DataFrame:
-    return _search(spark, root, "forest", LAGS).select(
-        "symbol", "candidate", *FOREST_PARAMS, "mean_val_mae", "is_best")
+def _dates(rows: DataFrame) -> list:
+    """Distinct dates in order; as many as the calendar has."""
+    return [r.date for r in rows.select("date").distinct().orderBy("date").collect()]
 
 
-def random_forest_backtest(spark: SparkSession, root: str) -> DataFrame:
-    return _scored(model_run(spark, root, "forest", tuned=True))
+def _before(rows: DataFrame, day) -> DataFrame:
+    """Rows whose target was known before ``day``."""
+    return rows.filter(F.col("target_date") < F.lit(day))
 
 
-def gradient_boosting_backtest(spark: SparkSession, root: str) -> DataFrame:
-    return _scored(model_run(spark, root, "boosting", tuned=True))
+def pooled_forest(spark: SparkSession, root: str) -> tuple[RandomForestRegressionModel | None, DataFrame, object]:
+    """The forest, all feature rows and the first test date. Without training rows there is no forest.
 
-
-def untuned_forest_backtest(spark: SparkSession, root: str) -> DataFrame:
-    return _scored(model_run(spark, root, "forest", tuned=False))
-
-
-def backtest_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return fc.backtest_metrics(random_forest_backtest(spark, root)).select(
+    Settings are chosen by walk-forward validation: each fold trains on dates
+    before a block of training dates and is scored on that block.
+    """
+    rows = pooled_rows(spark, root)
+    days = _dates(rows)
+    if not days or int(TRAINED_SHARE * len(days)) == len(days):
+        return None, rows, None
+    split = days[int(TRAINED_SHARE * len(days))]
+    key = f"{root.rstrip('/')} {input_fingerprint(spark, f'{root.rstrip('/')}/daily_bars.parquet')} {SETTINGS} {TREES}"
+    path = f"{work_dir(spark)}/models/pooled/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
+    if is_committed(spark, f"{path}/data"):
+        return RandomForestRegressionModel.load(path), rows, split
+    train = _assembled(_before(rows, split)).persist()
+    try:
+        if train.isEmpty():
+            return None, rows, split
+        known = [d for d in days if d < split]
+        block = len(known) // (FOLDS + 1)
+        errors = dict.fromkeys(range(len(SETTINGS)), 0.0)
+        for fold in range(1, FOLDS + 1) if block else ():
+            start, end = known[-block * fold], known[len(known) - block * (fold - 1) - 1]
+            earlier, later = _before(train, start), train.filter(F.col("date").between(start, end))
+            if earlier.isEmpty():
+                continue
+            for i, settings in enumerate(SETTINGS):
+                scored = _fit(earlier, settings).transform(later)
+                errors[i] += scored.agg(F.avg(F.abs(F.col("predicted_return") - F.col("target_return")))).first()[0] or 0.0
+        model = _fit(train, SETTINGS[min(errors, key=errors.get)])
+    finally:
+        train.unpersist()
+    model.write().overwrite().save(path)
+    return model, rows, split
+
+
+SCORED = "symbol string, date date, close double, actual_close double, target_return double, predicted_return double, predicted_close double"
+AHEAD = "symbol string, step int, date date, predicted_return double, predicted_close double"
+
+
+def pooled_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day returns of every symbol's later rows, predicted by the forest trained on all earlier ones."""
+    model, rows, split = pooled_forest(spark, root)
+    if model is None:
+        return spark.createDataFrame([], SCORED)
+    return model.transform(_assembled(rows.filter(F.col("date") >= F.lit(split)))).select(
+        "symbol", "date", "close", F.col("target").alias("actual_close"), "target_return", "predicted_return",
+        (F.col("close") * (1 + F.col("predicted_return"))).alias("predicted_close"))
+
+
+def pooled_forecast_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the pooled forecast for each symbol."""
+    return fc.backtest_metrics(pooled_forecast_backtest(spark, root)).select(
         "symbol", "n_test", "rmse", "mae", "r2", "directional_accuracy")
 
 
-def feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    imp = model_run(spark, root, "forest", tuned=True).filter(F.col("part") == "importance")
-    w = Window.partitionBy("symbol").orderBy(F.col("importance").desc(), "feature")
-    return imp.select("symbol", "feature", "importance", F.row_number().over(w).cast("int").alias("rank"))
-
-
-def forward_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return _forecast(model_run(spark, root, "forest", tuned=True))
-
-
-def gradient_boosting_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return _forecast(model_run(spark, root, "boosting", tuned=True))
+def pooled_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """The forest's inputs by importance."""
+    model, _, _ = pooled_forest(spark, root)
+    weights = [] if model is None else model.featureImportances.toArray().tolist()
+    ranked = sorted(zip(fc.model_inputs(LAGS), weights), key=lambda x: (-x[1], x[0]))
+    return spark.createDataFrame([(name, w, i) for i, (name, w) in enumerate(ranked, 1)],
+                                 "feature string, importance double, rank int")
+
+
+def pooled_forward_forecast(spark: SparkSession, root: str, horizon: int = HORIZON) -> DataFrame:
+    """Rolls every symbol's last feature row forward; only the close, the return and its lags move."""
+    if not 1 <= horizon <= 10:
+        raise ValueError("horizon must be between 1 and 10")
+    model, rows, _ = pooled_forest(spark, root)
+    if model is None:
+        return spark.createDataFrame([], AHEAD)
+    newest = Window.partitionBy("symbol").orderBy(F.desc("date"))
+    now = rows.withColumn("__r", F.row_number().over(newest)).filter("__r = 1").select(
+        "symbol", "date", "close", "daily_return", *fc.model_inputs(LAGS))
+    for step in range(1, horizon + 1):
+        now = model.transform(_assembled(now)).drop("features").withColumns({
+            "close": F.col("close") * (1 + F.col("predicted_return")), f"return_{step}": F.col("predicted_return")})
+        now = now.withColumn(f"close_{step}", F.col("close")).withColumns({
+            "return_lag_1": F.col("daily_return"), "daily_return": F.col("predicted_return"),
+            **{f"return_lag_{i}": F.col(f"return_lag_{i - 1}") for i in range(2, LAGS + 1)}}).drop("predicted_return")
+    steps = F.array(*[F.struct(F.lit(i).alias("step"), F.col(f"return_{i}").alias("predicted_return"),
+                               F.col(f"close_{i}").alias("predicted_close")) for i in range(1, horizon + 1)])
+    return fc.forecast_dates(now.select("symbol", "date", F.inline(steps))).select(
+        "symbol", "step", "date", "predicted_return", "predicted_close")
 
 
 def history_with_forecast(spark: SparkSession, root: str, history: int = HISTORY) -> DataFrame:
     """Last ``history`` closes and the forecast of every trainable symbol, tagged by kind."""
-    fcst = forward_forecast(spark, root)
+    fcst = pooled_forward_forecast(spark, root)
     bars = read_clean_bars(spark, root).join(fcst.select("symbol").distinct(), "symbol", "left_semi")
     w = Window.partitionBy("symbol").orderBy(F.col("date").desc())
     hist = (bars.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= history)
@@ -203,16 +189,3 @@ def history_with_forecast(spark: SparkSession, root: str, history: int = HISTORY
     ahead = fcst.select("symbol", F.lit("forecast").alias("kind"), "date", F.lit(None).cast("double").alias("close"),
                         "predicted_close")
     return hist.unionByName(ahead)
-
-
-def train_backtest_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """End-to-end run per trainable symbol: chosen settings, held-out accuracy, top input, final forecast."""
-    search = _search(spark, root, "forest", LAGS).filter("is_best").select(
-        "symbol", *FOREST_PARAMS, "mean_val_mae")
-    metrics = fc.backtest_metrics(random_forest_backtest(spark, root))
-    top = feature_importance(spark, root).filter(F.col("rank") == 1).select(
-        "symbol", F.col("feature").alias("top_feature"), F.col("importance").alias("top_importance"))
-    fcst = forward_forecast(spark, root)
-    last = fcst.groupBy("symbol").agg(F.max_by(F.struct("date", "predicted_close"), "step").alias("f")).select(
-        "symbol", F.col("f.date").alias("horizon_date"), F.col("f.predicted_close").alias("horizon_close"))
-    return search.join(metrics, "symbol").join(top, "symbol").join(last, "symbol")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from candela.operators import correlation
 from candela.operators import risk as rk
 from candela.operators.indicators import drawdown_series
+from candela.operators.resample import weekly_bars
 from candela.session import table_path
-from candela.sources.bars import read_clean_bars
+from candela.sources.bars import clean_daily_bars, read_clean_bars
 from candela.sources.tables import read_table
 
 
@@ -85,11 +86,17 @@ def risk_ranking(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
                       "max_drawdown", "annualized_volatility")
 
 
+def core_symbols(spark: SparkSession, root: str) -> list[str]:
+    """The catalogue's core futures (ordinals 1 to 13) and indices (101 to 105)."""
+    core = F.col("ordinal").between(1, 13) | F.col("ordinal").between(101, 105)
+    return [r.symbol for r in read_table(spark, root, "instruments").filter(core).select("symbol").distinct().collect()]
+
+
 def cross_asset_correlation(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
-    """Correlation of every ordered pair of ``symbols`` (default: every symbol with bars)."""
-    rets = _returns(spark, root)
-    if symbols is not None:
-        rets = rets.filter(F.col("symbol").isin(list(symbols)))
+    """Correlation of every ordered pair of ``symbols`` (default: the core futures and indices)."""
+    chosen_symbols = core_symbols(spark, root) if symbols is None else list(symbols)
+    raw = read_table(spark, root, "daily_bars").filter(F.col("symbol").isin(chosen_symbols))
+    rets = rk.returns(clean_daily_bars(raw))
     chosen = rets.select("symbol").distinct()
     return correlation.pairwise_correlation(rets, chosen)
 
@@ -132,3 +139,19 @@ def correlation_report(spark: SparkSession, root: str, as_of: str = "2024-12-31"
             .join(F.broadcast(labels.withColumnRenamed("symbol", "symbol_b").withColumnRenamed("label", "label_b")),
                   "symbol_b")
             .select("symbol_a", "label_a", "symbol_b", "label_b", "n_obs", "corr"))
+
+
+def rolling_beta(spark: SparkSession, root: str, n: int = 60, benchmark: str = rk.BENCHMARK) -> DataFrame:
+    """Beta over each symbol's last ``n`` returns that pair with the benchmark's; NULL until there are ``n``."""
+    last = Window.partitionBy("symbol").orderBy("date").rowsBetween(1 - n, 0)
+    asset, bench = F.col("asset_return"), F.col("benchmark_return")
+    value = rk.beta_expr(asset, bench, over=last)
+    return (rk.benchmark_pairs(_returns(spark, root), benchmark)
+            .select("symbol", "date", F.when(F.count("*").over(last) == n, value).alias(f"beta_{n}")))
+
+
+def weekly_risk_summary(spark: SparkSession, root: str, benchmark: str = rk.BENCHMARK) -> DataFrame:
+    """The risk table from weekly closes and returns, with the benchmark's weeks for beta."""
+    weeks = weekly_bars(read_clean_bars(spark, root)).withColumnRenamed("week", "date")
+    counted = weeks.groupBy("symbol").agg(F.count("*").alias("n_weeks"))
+    return counted.join(rk.risk_summary(weeks, benchmark), "symbol")

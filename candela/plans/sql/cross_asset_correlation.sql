@@ -1,7 +1,8 @@
--- Pearson correlation of returns for every ordered pair of symbols over shared dates.
+-- Pearson correlation of returns for every ordered pair of core futures and indices over shared dates.
 WITH clean AS (
     SELECT symbol, date, open, high, low, close, volume
     FROM daily_bars
+    WHERE symbol IN (SELECT symbol FROM instruments WHERE ordinal BETWEEN 1 AND 13 OR ordinal BETWEEN 101 AND 105)
     QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC) = 1
         AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
         AND volume IS NOT NULL

@@ -45,10 +45,26 @@ def write_valuations(spark: SparkSession, valuations: DataFrame, path: str) -> D
 
 
 def option_book_valuation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Revalue the whole book and merge it into the valuation table at ``out`` (default: under the work dir)."""
-    df = valuation_frame(read_table(spark, root, "option_book"))
+    """Revalue the whole book and merge it into the valuation table at ``out`` (default: under the work dir).
+
+    Returns the contracts of this book; the table also keeps those that have left it.
+    """
+    book = read_table(spark, root, "option_book")
     out = out or table_path(spark, "option_book_valuation", root)
-    return write_valuations(spark, df, out)
+    return write_valuations(spark, valuation_frame(book), out).join(book.select("contract_id"), "contract_id", "left_semi")
+
+
+def option_chain_greeks(spark: SparkSession, root: str, rate: float = CHAIN_RATE) -> DataFrame:
+    """Price and Greeks of every listed quote at its vendor's volatility, comparable with the book's."""
+    quotes = read_table(spark, root, "option_chain_quotes")
+    book = quotes.select(
+        "quote_id", "symbol", "contract_code", "quote_date", "option_type", F.col("underlying_price").alias("spot"),
+        "strike", F.datediff("expiry", "quote_date").alias("days"), F.lit(rate).alias("rate"),
+        F.col("implied_volatility").alias("sigma"), F.lit(0.0).alias("div_yield"))
+    known = F.col("spot").isNotNull() & F.col("sigma").isNotNull()
+    return opt.with_valuation(book).select(
+        "quote_id", "symbol", "contract_code", "quote_date", "is_call",
+        *[F.when(known, F.col(c)).alias(c) for c in ("price", "delta", "gamma", "vega", "theta", "rho")])
 
 
 def option_payoff_grid(spark: SparkSession, root: str, points: int = 100) -> DataFrame:

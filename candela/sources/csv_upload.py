@@ -22,6 +22,7 @@ NUMERIC = {"Open": "open", "High": "high", "Low": "low", "Close": "close", "Volu
            "Adj Close": "adj_close"}
 KNOWN = set(NUMERIC) | {"Date", "Symbol", "Ticker"}
 DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy", "yyyy-MM-dd HH:mm:ss")
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NULL_TOKENS = ("", "nan", "null")
 
 
@@ -50,10 +51,14 @@ def headers(lines: DataFrame) -> DataFrame:
             .select("file_name", F.transform(F.split("line", ","), lambda h: title_case(F.trim(h))).alias("names")))
 
 
+def missing_columns() -> Column:
+    """Required price columns that a header's ``names`` lack."""
+    return F.filter(F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.array_contains(F.col("names"), c))
+
+
 def rejected_files(hdr: DataFrame) -> DataFrame:
     """Files lacking a required price column, with the missing names."""
-    missing = F.filter(F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.array_contains(F.col("names"), c))
-    return (hdr.select("file_name", missing.alias("missing"))
+    return (hdr.select("file_name", missing_columns().alias("missing"))
             .filter(F.size("missing") > 0)
             .select("file_name", "missing",
                     F.concat(F.lit("missing required column(s): "), F.array_join("missing", ", ")).alias("reason")))
@@ -77,30 +82,33 @@ def symbol_from_file_name(file_name: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty data line of an accepted file, bound to its header, with parse flags.
 
-    Columns: file_name, line_no, symbol, date, open, high, low, close,
+    Columns: file_name, line_no, line, symbol, date, open, high, low, close,
     volume, adj_close, extra, bad (array of reasons, empty when clean).
     """
     hdr = headers(lines)
-    accepted = hdr.join(rejected_files(hdr), "file_name", "left_anti")
+    accepted = hdr.filter(F.size(missing_columns()) == 0)
     data = (lines.filter((F.col("line_no") > 1) & (F.trim(F.col("line")) != ""))
             .join(accepted, "file_name")
             .withColumn("fields", F.split("line", ",")))
     texts = {col: _field(h) for h, col in NUMERIC.items()}
     date_text = _field("Date")
     parsed_date = F.coalesce(*[F.to_date(F.try_to_timestamp(date_text, F.lit(fmt))) for fmt in DATE_FORMATS])
-    values = {col: F.col(f"__t_{col}").try_cast("double") for col in NUMERIC.values()}
+    # a cast alone would also take "1d", "2f" and "Infinity"
+    values = {col: F.when(F.col(f"__t_{col}").rlike(NUMBER), F.col(f"__t_{col}").try_cast("double"))
+              for col in NUMERIC.values()}
     df = data.withColumns({f"__t_{c}": t for c, t in texts.items()}).withColumn("__t_date", date_text)
     bad = F.filter(F.array(
         F.when(F.col("__t_date").isNotNull() & F.col("date").isNull(), F.lit("unparseable date")),
         *[F.when(F.col(f"__t_{c}").isNotNull() & F.col(c).isNull(), F.lit(f"unparseable {c}"))
           for c in NUMERIC.values()]), lambda x: x.isNotNull())
     sym = F.upper(F.coalesce(_field("Symbol"), _field("Ticker")))
-    extra_keys = F.filter(F.col("names"), lambda n: ~n.isin(*KNOWN))
+    # of columns with the same header, the first counts; columns without one are left out
+    extra_keys = F.array_distinct(F.filter(F.col("names"), lambda n: ~n.isin(*KNOWN) & (n != "")))
     extra = F.map_from_arrays(extra_keys, F.transform(extra_keys, lambda n: null_if_blank(
         F.try_element_at(F.col("fields"), F.array_position(F.col("names"), n).cast("int")))))
     df = df.withColumns({"date": parsed_date, **values})
     return df.select(
-        "file_name", "line_no",
+        "file_name", "line_no", "line",
         F.coalesce(sym, symbol_from_file_name(F.col("file_name"))).alias("symbol"),
         "date", "open", "high", "low", "close",
         F.when(_has("Volume"), F.col("volume")).otherwise(F.lit(0.0)).alias("volume"),
@@ -115,8 +123,7 @@ def load_ohlcv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
     """
     parsed = parse_lines(lines)
     clean = parsed.filter(F.size("bad") == 0)
-    bars = clean.dropna(subset=["open", "high", "low", "close"]).drop("bad")
+    bars = clean.dropna(subset=["open", "high", "low", "close"]).drop("bad", "line")
     quarantined = (parsed.filter(F.size("bad") > 0)
-                   .join(lines.select("file_name", "line_no", "line"), ["file_name", "line_no"])
                    .select("file_name", "line_no", "line", F.array_join("bad", "; ").alias("reason")))
     return bars, quarantined, rejected_files(headers(lines))

@@ -6,9 +6,9 @@ trade date, and bounds the state: deduplication by ``tick_id`` (copies can
 arrive in different batches) and the per ``(symbol, day)`` aggregate keep
 a key only until the watermark passes it. Every trigger emits the days it
 changed, with their complete figures from the state store, and the sinks
-upsert those rows, so the table equals the batch rollup once the feed is
+add those rows, so the table equals the batch rollup once the feed is
 read. The checkpoint holds offsets and state; a restart resumes from it
-and a replayed batch rewrites the same rows.
+and a replayed batch adds the same rows.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from candela.functions.calendar import utc_date
 from candela.operators.resample import tick_bar_aggregates
-from candela.session import is_committed, run_folder
+from candela.session import run_folder
 from candela.sources.schemas import TRADE_TICKS
 from candela.sources.tables import read_table
-from candela.streaming.sinks import replace_rows, upsert_partitions
+from candela.streaming import sinks
 
 LATENESS = "3 days"
 BAR_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume", "trades")
@@ -68,7 +68,7 @@ def tick_bars_stream(spark: SparkSession, root: str, out: str | None = None, fee
     """Run the daily-bar stream until the feed is caught up; returns the bar table.
 
     ``feed`` is where tick files land (default: the trade_ticks table under
-    ``root``). ``out`` holds the bar table (partitioned by date) and the
+    ``root``). ``out`` holds the bar table and the
     checkpoint; running again with the same ``out`` resumes where the last
     run stopped. A new folder is used when none is given.
     """
@@ -76,11 +76,11 @@ def tick_bars_stream(spark: SparkSession, root: str, out: str | None = None, fee
     table = f"{out}/daily_bars"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(spark, batch, table, ["symbol", "date"], "date", batch_id)
+        sinks.write_batch(spark, batch, table, ["symbol", "date"], batch_id)
 
     feed = feed or f"{root.rstrip('/')}/trade_ticks.parquet"
     _run(daily_bar_updates(tick_stream(spark, feed, files_per_trigger)), f"{out}/_checkpoint", sink)
-    return spark.read.parquet(table).select(*BAR_COLUMNS)
+    return sinks.read_table(spark, table, ["symbol", "date"]).select(*BAR_COLUMNS)
 
 
 def merge_quotes(stored: DataFrame | None, changed_days: DataFrame) -> DataFrame:
@@ -125,12 +125,12 @@ def live_quote_stream(spark: SparkSession, root: str, out: str | None = None, fe
     table = f"{out}/quote_state"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        stored = spark.read.parquet(table) if is_committed(spark, table) else None
-        replace_rows(spark, merge_quotes(stored, batch).select(*QUOTE_STATE), table, ["symbol"], batch_id)
+        stored = sinks.read_table(spark, table, ["symbol"], before=batch_id)
+        sinks.write_batch(spark, merge_quotes(stored, batch).select(*QUOTE_STATE), table, ["symbol"], batch_id)
 
     feed = feed or f"{root.rstrip('/')}/trade_ticks.parquet"
     _run(daily_bar_updates(tick_stream(spark, feed, files_per_trigger)), f"{out}/_checkpoint", sink)
     shares = read_table(spark, root, "instruments").select("symbol", "shares")
-    return (spark.read.parquet(table).join(shares, "symbol", "left")
+    return (sinks.read_table(spark, table, ["symbol"]).join(shares, "symbol", "left")
             .select("symbol", "date", "last_price", "previous_close", "day_high", "day_low", "volume",
                     (F.col("last_price") * F.col("shares")).alias("market_cap")))

@@ -1,11 +1,9 @@
 """Forecasting laws on synthetic bars with a planted dependence on one lagged return."""
 
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from candela.operators import trees
 from candela.plans import forecast
 from tests.synthetic import bar_rows, write_root
 
@@ -36,33 +34,38 @@ def test_folds_expand_and_never_look_ahead(spark, root):
     assert all(b.last_train < b.first_val for b in bounds)
 
 
-def test_forest_backtest_laws_and_planted_signal(spark, root):
-    scored = forecast.random_forest_backtest(spark, root)
-    split = forecast.split_frame(spark, root)
-    test_rows = split.filter("split = 'test' and n_rows >= 60").select("symbol", "date")
-    assert sorted(map(tuple, scored.select("symbol", "date").collect())) == sorted(map(tuple, test_rows.collect()))
-    rng = split.filter("split = 'train'").groupBy("symbol").agg(F.min("target_return").alias("lo"),
-                                                               F.max("target_return").alias("hi"))
-    bad = scored.join(rng, "symbol").filter((F.col("predicted_return") < F.col("lo") - 1e-12)
-                                            | (F.col("predicted_return") > F.col("hi") + 1e-12))
-    assert bad.count() == 0
-    assert scored.filter(F.abs(F.col("predicted_close") - F.col("close") * (1 + F.col("predicted_return"))) > 1e-9).count() == 0
-    top = forecast.feature_importance(spark, root).filter("rank = 1").collect()
+def test_pooled_forest_laws_and_planted_signal(spark, root):
+    scored = forecast.pooled_forecast_backtest(spark, root)
+    rows = forecast.pooled_rows(spark, root)
+    days = sorted({r.date for r in rows.select("date").collect()})
+    split = days[int(0.8 * len(days))]
+    later = rows.filter(F.col("date") >= F.lit(split)).select("symbol", "date")
+    assert sorted(map(tuple, scored.select("symbol", "date").collect())) == sorted(map(tuple, later.collect()))
+    low, high = rows.filter(F.col("target_date") < F.lit(split)).agg(F.min("target_return"), F.max("target_return")).first()
+    for r in scored.collect():
+        assert low - 1e-12 <= r.predicted_return <= high + 1e-12
+        assert r.predicted_close == pytest.approx(r.close * (1 + r.predicted_return), rel=1e-12)
     # next return = 0.8 * return two bars before it, i.e. return_lag_1 of the feature row
-    assert {r.feature for r in top} == {"return_lag_1"}
-    sums = forecast.feature_importance(spark, root).groupBy("symbol").agg(F.sum("importance").alias("s")).collect()
-    assert all(abs(r.s - 1.0) < 1e-9 for r in sums)
+    assert forecast.pooled_feature_importance(spark, root).filter("rank = 1").first().feature == "return_lag_1"
+
+
+def test_price_level_does_not_matter(spark):
+    rows = bar_rows("AAA", 200, seed=1)
+    doubled = [("TWO", r[1], *[2 * x for x in r[2:7]], *r[7:]) for r in rows]
+    both = write_root(spark, {"daily_bars": rows + doubled})
+    got = {(r.symbol, r.date): r.predicted_return for r in forecast.pooled_forecast_backtest(spark, both).collect()}
+    assert got and all(got["TWO", day] == value for (symbol, day), value in got.items() if symbol == "AAA")
 
 
 def test_metrics_laws(spark, root):
-    for m in forecast.backtest_metrics(spark, root).collect():
+    for m in forecast.pooled_forecast_metrics(spark, root).collect():
         assert 0 <= m.mae <= m.rmse
         assert m.r2 is None or m.r2 <= 1
         assert 0 <= m.directional_accuracy <= 1
 
 
 def test_forecast_compounds_and_skips_weekends(spark, root):
-    f = forecast.forward_forecast(spark, root).filter("symbol = 'AAA'").orderBy("step").collect()
+    f = forecast.pooled_forward_forecast(spark, root).filter("symbol = 'AAA'").orderBy("step").collect()
     assert [r.step for r in f] == [1, 2, 3, 4, 5]
     assert all(r.date.weekday() < 5 for r in f)
     for a, b in zip(f, f[1:]):
@@ -71,25 +74,3 @@ def test_forecast_compounds_and_skips_weekends(spark, root):
     hist = forecast.history_with_forecast(spark, root).filter("symbol = 'AAA'")
     kinds = {r.kind: r["count"] for r in hist.groupBy("kind").count().collect()}
     assert kinds == {"history": 30, "forecast": 5}
-
-
-def test_search_has_one_best_per_symbol(spark, root):
-    s = forecast.walk_forward_search(spark, root)
-    per = {r.symbol: (r.n, r.best) for r in s.groupBy("symbol").agg(
-        F.count("*").alias("n"), F.sum(F.col("is_best").cast("int")).alias("best")).collect()}
-    assert per == {"AAA": (20, 1), "BBB": (20, 1)}
-    best = s.filter("is_best").collect()
-    for b in best:
-        assert b.mean_val_mae == s.filter(F.col("symbol") == b.symbol).agg(F.min("mean_val_mae")).first()[0]
-
-
-def test_learner_finds_signal_and_respects_leaf_size():
-    rnd = np.random.RandomState(0)
-    X = rnd.randn(300, 6)
-    y = 2.0 * X[:, 4] + 0.1 * rnd.randn(300)
-    forest = trees.fit_forest(X, y, trees.ForestParams(50, 6, 5, "all"))
-    assert forest.importances.argmax() == 4
-    boost = trees.fit_boosting(X, y, trees.BoostingParams(100, 3, 3, 0.1, 0.8))
-    assert np.abs(boost.predict(X) - y).mean() < np.abs(y - y.mean()).mean() / 2
-    flat = trees.fit_forest(X, np.ones(300), trees.ForestParams(10))
-    assert flat.importances.sum() == 0 and np.allclose(flat.predict(X), 1.0)
