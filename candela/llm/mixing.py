@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 BLOCK_DOCUMENTS = 8
 FRAME = 4096
-RANKED_TOGETHER = 20_000  # documents that one task ranks, about
+RANKED_TOGETHER = 5_000   # documents that one task ranks, about
 
 
 def quotas(weights: dict[int, float], frame: int) -> dict[int, int]:
