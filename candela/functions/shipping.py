@@ -1,7 +1,7 @@
 """Making this package importable inside Python workers.
 
 Only the few operators that run Python inside tasks (the implied-volatility
-solver and the per-symbol tree learners) need it. On a cluster, ship the
+solver and the corpus jobs' array code) need it. On a cluster, ship the
 package with ``spark-submit --py-files candela.zip``. A local session with
 no such setup gets a zip of the installed package added once per context.
 """

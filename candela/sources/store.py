@@ -18,6 +18,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -43,12 +44,16 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
     return [v for v, done in _listing(spark, path) if done]
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest committed version, or None for a table not written yet."""
+def read_current(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The newest committed version, or None for a table not written yet.
+
+    A partitioned version without rows holds no file to take a schema from; give ``schema`` where that can happen.
+    """
     done = committed_versions(spark, path)
     if not done:
         return None
-    return spark.read.parquet(f"{path}/v={done[-1]}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{path}/v={done[-1]}")
 
 
 def commit(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -64,7 +69,7 @@ def commit(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def merge_latest(current: DataFrame | None, updates: DataFrame, key: list[str],

@@ -18,12 +18,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from candela.sources.bars import BAR_VALUES, OHLCV, latest_downloads
+from candela.sources.schemas import DAILY_BARS
 from candela.sources.store import commit, read_current
 
 STORE_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "adj_close", "volume", "fetched_at")
 DEFAULT_BUCKETS = 16
+STORED = StructType([*DAILY_BARS.fields, StructField("bucket", IntegerType())])
 
 
 def symbol_bucket(buckets: int = DEFAULT_BUCKETS):
@@ -38,7 +41,7 @@ def missing_reason() -> F.Column:
 def ingest(spark: SparkSession, downloads: DataFrame, store: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge ``downloads`` (raw daily_bars rows) into the store; returns the stored bars."""
     latest = latest_downloads(downloads).select(*STORE_COLUMNS)
-    previous = [t for t in (read_current(spark, f"{store}/bars"), read_current(spark, f"{store}/rejected"))
+    previous = [t for t in (read_current(spark, f"{store}/bars", STORED), read_current(spark, f"{store}/rejected"))
                 if t is not None]
     for table in previous:
         latest = latest.unionByName(table.select(*STORE_COLUMNS))
@@ -65,7 +68,7 @@ def ingest(spark: SparkSession, downloads: DataFrame, store: str, buckets: int =
 def read_store(spark: SparkSession, store: str, symbols: list[str] | None = None,
                buckets: int = DEFAULT_BUCKETS) -> DataFrame | None:
     """Stored bars, optionally for a few symbols (pruned to their buckets)."""
-    bars = read_current(spark, f"{store}/bars")
+    bars = read_current(spark, f"{store}/bars", STORED)
     if bars is None or symbols is None:
         return None if bars is None else bars.select(*STORE_COLUMNS)
     wanted = sorted({int(b) for b in _buckets_of(spark, symbols, buckets)})

@@ -9,7 +9,8 @@ from candela.functions.normal import norm_cdf
 from candela.operators import correlation, options, resample
 from candela.operators import indicators as ind
 from candela.plans import valuation
-from candela.sources import csv_upload
+from candela.sources import csv_upload, vendor_bars
+from candela.sources.schemas import DAILY_BARS
 from candela.streaming import sinks
 
 D0 = dt.date(2024, 1, 1)
@@ -92,3 +93,10 @@ def test_minute_bars(spark):
             (2, "A", at, 9.0, 4), (4, "A", at + dt.timedelta(seconds=60), 7.0, 2), (5, "A", at, None, 2)]
     got = resample.minute_bars(spark.createDataFrame(rows, "tick_id long, symbol string, ts timestamp, price double, qty long"))
     assert [tuple(r)[2:] for r in got.orderBy("minute").collect()] == [(2.0, 9.0, 2.0, 5.0, 5.0, 3), (7.0, 7.0, 7.0, 7.0, 2.0, 1)]
+
+
+def test_bar_store_takes_an_empty_load_first(spark, tmp_path):
+    bar = ("A", D0, 1.0, 2.0, 1.0, 2.0, 2.0, 5.0, dt.datetime(2024, 1, 2))
+    store = f"{tmp_path}/store"
+    assert vendor_bars.ingest(spark, spark.createDataFrame([], DAILY_BARS), store).count() == 0
+    assert vendor_bars.ingest(spark, spark.createDataFrame([bar], DAILY_BARS), store).count() == 1
