@@ -1,10 +1,12 @@
-"""Futures basis and cost-of-carry checks, as projections over a quote table."""
+"""Futures basis, cost-of-carry checks and term structure over a quote table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candela.functions.calendar import utc_date
+
 DAYS_PER_YEAR = 365.0
 
 
@@ -33,3 +35,24 @@ def with_mispricing(quotes: DataFrame) -> DataFrame:
         "observed": F.col("futures"),
         "mispricing": F.col("futures") - F.col("fair_value"),
     }).withColumn("mispricing_pct", F.try_divide(F.col("mispricing"), F.col("fair_value")))
+
+
+def term_structure(quotes: DataFrame, as_of) -> DataFrame:
+    """The latest usable quote of every contract still open on the date ``as_of``, by expiry within its symbol.
+
+    ``implied_carry`` is the rate less yield at which the quote would be fair.
+    """
+    usable = ((utc_date(F.col("quote_ts")) <= F.lit(as_of).cast("date"))
+              & F.col("spot").isNotNull() & F.col("futures").isNotNull())
+    curve = Window.partitionBy("symbol").orderBy("expiry", "contract_code")
+    latest = (quotes.filter(usable).groupBy("symbol", "contract_code")
+              .agg(F.max_by(F.struct("quote_ts", "spot", "futures", "days"), F.struct("quote_ts", "quote_id")).alias("q"))
+              .select("symbol", "contract_code", "q.*")
+              .withColumn("expiry", F.date_add(utc_date(F.col("quote_ts")), F.col("days")))
+              .filter(F.col("expiry") >= F.lit(as_of).cast("date")))
+    positive = (F.col("days") > 0) & (F.col("spot") > 0) & (F.col("futures") > 0)
+    return with_basis(latest).withColumns({
+        "position": F.row_number().over(curve),
+        "implied_carry": F.when(positive, F.ln(F.col("futures") / F.col("spot")) * DAYS_PER_YEAR / F.col("days")),
+        "spread_to_next": F.lead("futures").over(curve) - F.col("futures"),
+    })

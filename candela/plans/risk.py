@@ -11,6 +11,7 @@ from candela.operators.indicators import drawdown_series
 from candela.operators.resample import weekly_bars
 from candela.session import table_path
 from candela.sources.bars import clean_daily_bars, read_clean_bars
+from candela.sources.store import commit
 from candela.sources.tables import read_table
 
 
@@ -63,13 +64,12 @@ def beta(spark: SparkSession, root: str, benchmark: str = rk.BENCHMARK) -> DataF
 
 
 def risk_summary(spark: SparkSession, root: str, benchmark: str = rk.BENCHMARK, out: str | None = None) -> DataFrame:
-    """The per-symbol risk table, replacing the one at ``out`` (default: under the work dir)."""
+    """The per-symbol risk table, as the new version of the one at ``out`` (default: under the work dir)."""
     df = rk.risk_summary(read_clean_bars(spark, root), benchmark).select(
         "symbol", "annualized_volatility", "sharpe_ratio", "sortino_ratio", "max_drawdown",
         "historical_var", "parametric_var", "beta")
     out = out or table_path(spark, "risk_summary", root)
-    df.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return commit(spark, df, out)
 
 
 def risk_ranking(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -101,22 +101,26 @@ def cross_asset_correlation(spark: SparkSession, root: str, symbols: list[str] |
     return correlation.pairwise_correlation(rets, chosen)
 
 
-def instrument_universe_frame(spark: SparkSession, root: str, asset_class: str = "future", n: int = 8,
-                              bars: DataFrame | None = None) -> DataFrame:
-    """The first ``n`` instruments of a class by ordinal, less those without clean bars."""
+def first_instruments(spark: SparkSession, root: str, asset_class: str, n: int) -> DataFrame:
+    """The first ``n`` instruments of a class by ordinal, with their ``position``."""
     inst = read_table(spark, root, "instruments")
     top = (inst.filter(F.col("asset_class") == F.lit(asset_class))
            .orderBy("ordinal", "symbol").limit(n))
     w = Window.orderBy("ordinal", "symbol")
-    picked = top.select("symbol", "label", "ordinal", F.row_number().over(w).cast("int").alias("position"))
-    bars = read_clean_bars(spark, root) if bars is None else bars
-    counts = bars.join(F.broadcast(picked.select("symbol")), "symbol").groupBy("symbol").agg(
-        F.count("*").alias("n_bars"))
-    return picked.join(counts, "symbol").select("symbol", "label", "ordinal", "position", "n_bars")
+    return top.select("symbol", "label", "ordinal", F.row_number().over(w).cast("int").alias("position"))
+
+
+def bars_of(spark: SparkSession, root: str, picked: DataFrame) -> DataFrame:
+    """Clean bars of the few ``picked`` symbols; all others go before anything is shuffled."""
+    raw = read_table(spark, root, "daily_bars")
+    return clean_daily_bars(raw.join(F.broadcast(picked.select("symbol")), "symbol", "leftsemi"))
 
 
 def instrument_universe(spark: SparkSession, root: str, asset_class: str = "future", n: int = 8) -> DataFrame:
-    return instrument_universe_frame(spark, root, asset_class, n)
+    """The first ``n`` instruments of a class by ordinal, less those without clean bars."""
+    picked = first_instruments(spark, root, asset_class, n)
+    counts = bars_of(spark, root, picked).groupBy("symbol").agg(F.count("*").alias("n_bars"))
+    return picked.join(counts, "symbol").select("symbol", "label", "ordinal", "position", "n_bars")
 
 
 def correlation_report(spark: SparkSession, root: str, as_of: str = "2024-12-31", months: int = 12,
@@ -127,13 +131,11 @@ def correlation_report(spark: SparkSession, root: str, as_of: str = "2024-12-31"
     fresh (its first bar has no return), and reaches the parquet scan.
     """
     as_of_d = F.to_date(F.lit(as_of))
-    bars = read_clean_bars(spark, root).filter(
-        (F.col("date") > F.add_months(as_of_d, -months)) & (F.col("date") <= as_of_d))
-    universe = instrument_universe_frame(spark, root, asset_class, n, bars=bars)
-    picked = bars.join(F.broadcast(universe.select("symbol")), "symbol")
-    rets = rk.returns(picked)
-    corr = correlation.pairwise_correlation(rets, universe.select("symbol"))
-    labels = universe.select("symbol", "label")
+    picked = first_instruments(spark, root, asset_class, n)
+    rets = rk.returns(bars_of(spark, root, picked).filter(
+        (F.col("date") > F.add_months(as_of_d, -months)) & (F.col("date") <= as_of_d)))
+    corr = correlation.pairwise_correlation(rets, rets.select("symbol"))
+    labels = picked.select("symbol", "label")
     return (corr.join(F.broadcast(labels.withColumnRenamed("symbol", "symbol_a").withColumnRenamed("label", "label_a")),
                       "symbol_a")
             .join(F.broadcast(labels.withColumnRenamed("symbol", "symbol_b").withColumnRenamed("label", "label_b")),

@@ -9,6 +9,7 @@ from candela.operators import indicators as ind
 from candela.operators import resample, signals, snapshots
 from candela.session import table_path
 from candela.sources.bars import read_clean_bars
+from candela.sources.store import commit
 from candela.sources.tables import read_table
 
 INDICATOR_TABLE_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume") + ind.INDICATOR_COLUMNS
@@ -62,22 +63,14 @@ def indicator_frame(spark: SparkSession, root: str) -> DataFrame:
     return ind.add_all_indicators(read_clean_bars(spark, root)).select(*INDICATOR_TABLE_COLUMNS)
 
 
-def write_indicator_table(indicators: DataFrame, path: str) -> None:
-    """Store the indicator table, one file set per symbol range, sorted by (symbol, date).
+def all_indicators(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The indicator table, committed to ``out`` (default: its table under the work dir) and read back.
 
     Sorting within files keeps each symbol contiguous, so parquet row-group
     statistics let a per-symbol read skip the rest of the table.
     """
-    (indicators.sortWithinPartitions("symbol", "date")
-     .write.mode("overwrite").parquet(path))
-
-
-def all_indicators(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The indicator table, written to ``out`` (default: its table under the work dir) and read back."""
-    df = indicator_frame(spark, root)
     out = out or table_path(spark, "all_indicators", root)
-    write_indicator_table(df, out)
-    return spark.read.parquet(out)
+    return commit(spark, indicator_frame(spark, root), out, sort_by=["symbol", "date"])
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -115,11 +108,10 @@ def symbol_dashboard_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def symbol_dashboard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Header figures per symbol; replaces the dashboard table at ``out`` (default: under the work dir)."""
+    """Header figures per symbol; the new version of the table at ``out`` (default: under the work dir)."""
     df = symbol_dashboard_frame(spark, root)
     out = out or table_path(spark, "symbol_dashboard", root)
-    df.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return commit(spark, df, out)
 
 
 def weekly_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candela.functions.calendar import utc_date
 from candela.functions.shipping import ensure_package_on_workers
 from candela.operators import futures as fut
 from candela.operators import options as opt
@@ -12,7 +13,7 @@ from candela.operators import snapshots
 from candela.operators.indicators import add_all_indicators
 from candela.session import table_path
 from candela.sources.bars import read_clean_bars
-from candela.sources.store import upsert
+from candela.sources.store import commit, upsert
 from candela.sources.tables import read_table
 
 ATM_DAYS = 30
@@ -169,5 +170,13 @@ def futures_basis_report(spark: SparkSession, root: str, out: str | None = None)
     """The report, replacing the table at ``out`` (default: under the work dir)."""
     df = futures_basis_report_frame(spark, root)
     out = out or table_path(spark, "futures_basis_report", root)
-    df.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return commit(spark, df, out)
+
+
+def futures_term_structure(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """The futures curve of every symbol on ``as_of`` (default: the UTC date of the latest quote)."""
+    q = read_table(spark, root, "futures_quotes")
+    as_of = as_of or q.agg(utc_date(F.max("quote_ts"))).first()[0]
+    return fut.term_structure(q, as_of).select(
+        "symbol", "contract_code", "position", "expiry", "quote_ts", "spot", "futures", "basis_pct", "state",
+        "implied_carry", "spread_to_next")

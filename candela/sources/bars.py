@@ -5,8 +5,8 @@ times; the latest ``fetched_at`` is the truth. Exact repeats collapse into one.
 
 The dedup is a partial (map-side) aggregate on ``(symbol, date)``: repeated
 downloads of a bar collapse inside each scan task before anything is
-shuffled, however many copies one bar has. The deduplicated bars, at most one
-per symbol and date, are then hash-partitioned on ``symbol``; that exchange
+shuffled, however many copies one bar has. Series operators then shuffle the
+deduplicated bars, at most one per symbol and date, by ``symbol`` once; that
 serves every later ``Window.partitionBy("symbol")`` and ``groupBy("symbol")``.
 One symbol's daily history is bounded by the calendar (about 250 bars a
 year), so a symbol never outgrows a task.
@@ -33,18 +33,14 @@ def nan_to_null(c: Column | str) -> Column:
 def latest_downloads(raw: DataFrame, values=BAR_VALUES, keep_fetched_at: bool = True) -> DataFrame:
     """One row per ``(symbol, date)``: the values of the latest download.
 
-    NaN values are turned into NULL. Output is hash-partitioned on ``symbol``.
+    NaN values are turned into NULL. Rows equal in symbol, date and download
+    time are copies, so each value may be picked by itself; unlike picking a
+    struct of them, that is a hash aggregate, which sorts nothing.
     """
-    cols = [nan_to_null(v).alias(v) for v in values]
+    latest = [F.max_by(nan_to_null(v), "fetched_at").alias(v) for v in values]
     if keep_fetched_at:
-        cols.append(F.col("fetched_at"))
-    latest = F.max_by(F.struct(*cols), F.col("fetched_at")).alias("bar")
-    return (
-        raw.groupBy("symbol", "date")
-        .agg(latest)
-        .repartition("symbol")
-        .select("symbol", "date", "bar.*")
-    )
+        latest.append(F.max("fetched_at").alias("fetched_at"))
+    return raw.groupBy("symbol", "date").agg(*latest)
 
 
 def clean_daily_bars(raw: DataFrame, require=OHLCV, keep=("open", "high", "low", "close", "volume")) -> DataFrame:
@@ -52,7 +48,7 @@ def clean_daily_bars(raw: DataFrame, require=OHLCV, keep=("open", "high", "low",
 
     An older download never stands in for an incomplete latest one.
     """
-    # only the needed values enter the dedup struct, so the scan reads no other column
+    # only the needed values are picked, so the scan reads no other column
     values = tuple(dict.fromkeys([*require, *keep]))
     latest = latest_downloads(raw, values=values, keep_fetched_at=False)
     return latest.dropna(subset=list(require)).select("symbol", "date", *keep)

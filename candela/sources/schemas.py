@@ -1,7 +1,7 @@
 """Declared schemas of the raw market tables.
 
-Reading with these schemas means a file that drifts (a renamed or retyped
-column) fails at the scan instead of silently changing results.
+Tables are read with these schemas, so a retyped column fails at the scan;
+``read_table`` checks that no column is missing.
 """
 
 from pyspark.sql import types as T

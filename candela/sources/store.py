@@ -10,6 +10,11 @@ version; older versions stay as they are, readable for audit or rollback.
 An upsert reads the current version, merges the updates by key and commits
 the result as the next version. Re-running the same batch gives the same
 rows, so a stopped load is resumed by running it again.
+
+A large partitioned table can instead commit only the partitions that a load
+changed; ``read_partitions`` then takes each partition from the newest version
+that has it. Nothing here deletes versions: once no reader uses them, their
+owner may remove folders whose partitions all have newer versions.
 """
 
 from __future__ import annotations
@@ -56,6 +61,25 @@ def read_current(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(f"{path}/v={done[-1]}")
 
 
+def read_partitions(spark: SparkSession, path: str, schema: StructType, partition_by: list[str],
+                    wanted: set[tuple[str, ...]] | None = None) -> DataFrame:
+    """Each partition as of the newest committed version that holds it; only the ``wanted`` values, if given."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([path, "v=*", *[f"{c}=*" for c in partition_by]]))
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder) or []
+    done = set(committed_versions(spark, path))
+    newest: dict[tuple[str, ...], int] = {}
+    for status in found:
+        version, *values = [part.split("=", 1)[1] for part in
+                            status.getPath().toString().split("/")[-1 - len(partition_by):]]
+        if int(version) in done and (wanted is None or tuple(values) in wanted):
+            newest[tuple(values)] = max(int(version), newest.get(tuple(values), 0))
+    if not newest:
+        return spark.createDataFrame([], schema)
+    folders = ["/".join([path, f"v={v}", *[f"{c}={x}" for c, x in zip(partition_by, values)]])
+               for values, v in newest.items()]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+
+
 def commit(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None,
            sort_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the next version and return it read back from storage."""

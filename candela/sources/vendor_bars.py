@@ -1,84 +1,72 @@
 """The clean bar store fed by vendor daily-bar downloads.
 
-The store keeps, per ``(symbol, date)``, the latest download. Complete
-bars live in ``<store>/bars``; a bar whose latest download lacks a price or
-volume is set aside in ``<store>/rejected`` with a reason, so that a later
-load still knows the bar was superseded (an older complete download must
-not reappear). Each load merges its downloads with both tables by
-``fetched_at`` and commits new versions of both, so loading in several
-batches gives the same store as loading everything at once, and re-running
-a stopped load changes nothing.
-
-Bars are stored partitioned by a hash bucket of ``symbol`` and sorted by
+The store keeps the latest download of every ``(symbol, date)``. A bar whose
+latest download lacks a price or volume is kept aside with a ``reason``, so
+that a later load still knows that the older, complete download is
+superseded. Each load merges its downloads by ``fetched_at``, so loading in
+several batches gives the same store as loading everything at once, and
+running a stopped load again changes nothing.
+
+Bars are partitioned by year and a hash bucket of ``symbol``, and sorted by
 ``(symbol, date)`` within files: a per-symbol read touches one bucket and,
-through parquet statistics, few row groups.
+through Parquet statistics, few row groups. A load reads and rewrites only the
+partitions that it has downloads for, in one commit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from candela.sources.bars import BAR_VALUES, OHLCV, latest_downloads
+from candela.sources.bars import OHLCV, latest_downloads
 from candela.sources.schemas import DAILY_BARS
-from candela.sources.store import commit, read_current
+from candela.sources.store import commit, read_partitions
 
-STORE_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "adj_close", "volume", "fetched_at")
-DEFAULT_BUCKETS = 16
-STORED = StructType([*DAILY_BARS.fields, StructField("bucket", IntegerType())])
+STORE_COLUMNS = tuple(DAILY_BARS.names)
+BUCKETS = 16
+PARTITIONS = ["year", "bucket"]
+STORED = StructType([*DAILY_BARS.fields, StructField("reason", StringType()), StructField("year", IntegerType()),
+                     StructField("bucket", IntegerType())])
 
 
-def symbol_bucket(buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col("symbol")), F.lit(buckets)).cast("int")
+def symbol_bucket() -> Column:
+    return F.pmod(F.xxhash64(F.col("symbol")), F.lit(BUCKETS)).cast("int")
 
 
-def missing_reason() -> F.Column:
+def missing_reason() -> Column:
+    """What an incomplete bar lacks; NULL for a complete one."""
     gaps = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in OHLCV]), lambda x: x.isNotNull())
-    return F.concat(F.lit("latest download lacks "), F.array_join(gaps, ", "))
-
-
-def ingest(spark: SparkSession, downloads: DataFrame, store: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge ``downloads`` (raw daily_bars rows) into the store; returns the stored bars."""
-    latest = latest_downloads(downloads).select(*STORE_COLUMNS)
-    previous = [t for t in (read_current(spark, f"{store}/bars", STORED), read_current(spark, f"{store}/rejected"))
-                if t is not None]
-    for table in previous:
-        latest = latest.unionByName(table.select(*STORE_COLUMNS))
-    if previous:
-        value_cols = [c for c in STORE_COLUMNS if c not in ("symbol", "date")]
-        latest = (latest.groupBy("symbol", "date")
-                  .agg(F.max_by(F.struct(*value_cols), F.col("fetched_at")).alias("b"))
-                  .select("symbol", "date", "b.*"))
-    complete = F.lit(True)
-    for c in OHLCV:
-        complete = complete & F.col(c).isNotNull()
-    merged = latest.withColumn("__complete", complete).cache()
-    try:
-        rejected = merged.filter(~F.col("__complete")).select(*STORE_COLUMNS, missing_reason().alias("reason"))
-        commit(spark, rejected, f"{store}/rejected")
-        bars = merged.filter(F.col("__complete")).select(*STORE_COLUMNS).withColumn("bucket", symbol_bucket(buckets))
-        stored = commit(spark, bars.repartition("bucket"), f"{store}/bars", partition_by=["bucket"],
-                        sort_by=["symbol", "date"])
-    finally:
-        merged.unpersist()
-    return stored.select(*STORE_COLUMNS)
-
-
-def read_store(spark: SparkSession, store: str, symbols: list[str] | None = None,
-               buckets: int = DEFAULT_BUCKETS) -> DataFrame | None:
-    """Stored bars, optionally for a few symbols (pruned to their buckets)."""
-    bars = read_current(spark, f"{store}/bars", STORED)
-    if bars is None or symbols is None:
-        return None if bars is None else bars.select(*STORE_COLUMNS)
-    wanted = sorted({int(b) for b in _buckets_of(spark, symbols, buckets)})
-    return (bars.filter(F.col("bucket").isin(wanted) & F.col("symbol").isin(list(symbols)))
-            .select(*STORE_COLUMNS))
-
-
-def _buckets_of(spark: SparkSession, symbols: list[str], buckets: int) -> list[int]:
-    probe = spark.createDataFrame([(s,) for s in symbols], "symbol string")
-    return [r[0] for r in probe.select(symbol_bucket(buckets)).collect()]
-
-
-__all__ = ["ingest", "read_store", "STORE_COLUMNS", "BAR_VALUES"]
+    return F.when(F.size(gaps) > 0, F.concat(F.lit("latest download lacks "), F.array_join(gaps, ", ")))
+
+
+def ingest(spark: SparkSession, downloads: DataFrame, store: str) -> DataFrame:
+    """Merge ``downloads`` (raw daily_bars rows) into the store; returns all stored bars."""
+    place = {"year": F.year("date"), "bucket": symbol_bucket()}
+    # at most one row for each year and bucket
+    touched = {(str(r.year), str(r.bucket)) for r in
+               downloads.select(*[c.alias(n) for n, c in place.items()]).distinct().collect()}
+    if touched:
+        before = read_partitions(spark, store, STORED, PARTITIONS, touched)
+        latest = latest_downloads(downloads.select(*STORE_COLUMNS).unionByName(before.select(*STORE_COLUMNS)))
+        merged = latest.withColumns({"reason": missing_reason(), **place}).select(*STORED.names)
+        # ranges give as many tasks and files as the data needs, each with few partitions
+        commit(spark, merged.repartitionByRange(*PARTITIONS, "symbol", "date"), store, partition_by=PARTITIONS,
+               sort_by=[*PARTITIONS, "symbol", "date"])
+    return read_store(spark, store)
+
+
+def read_store(spark: SparkSession, store: str, symbols: list[str] | None = None) -> DataFrame:
+    """Stored complete bars, optionally of a few symbols (pruned to their buckets)."""
+    bars = read_partitions(spark, store, STORED, PARTITIONS).filter(F.col("reason").isNull())
+    if symbols is not None:
+        named = spark.createDataFrame([(s,) for s in symbols], "symbol string")
+        buckets = [r.bucket for r in named.select(symbol_bucket().alias("bucket")).distinct().collect()]
+        bars = bars.filter(F.col("bucket").isin(buckets) & F.col("symbol").isin(list(symbols)))
+    return bars.select(*STORE_COLUMNS)
+
+
+def read_set_aside(spark: SparkSession, store: str) -> DataFrame:
+    """Incomplete bars, with the ``reason`` why each is not in the store."""
+    return (read_partitions(spark, store, STORED, PARTITIONS).filter(F.col("reason").isNotNull())
+            .select(*STORE_COLUMNS, "reason"))

@@ -66,7 +66,7 @@ def test_bar_store_upserts_in_halves_equal_one_load(spark):
     assert [(r[0], r[1].day, r[5]) for r in all_at_once] == [("A", 2, 11.0), ("B", 2, 5.0), ("B", 3, 6.0)]
     rerun = sorted(map(tuple, vendor_bars.ingest(spark, raw.unionByName(raw), once).collect()))
     assert rerun == all_at_once
-    rejected = spark.read.parquet(f"{once}/rejected/v=1").collect()
+    rejected = vendor_bars.read_set_aside(spark, once).collect()
     assert [(r.symbol, r.date.day) for r in rejected] == [("A", 3)] and "volume" in rejected[0].reason
 
 
