@@ -30,6 +30,7 @@ LEAST_CUT = 32            # shorter gaps are padded rather than filled with a sn
 MERGED_TASKS = 64         # tasks whose open windows meet in one merge
 END_OF_DOCUMENT = 1
 RANK_FILE = "byte_bpe_50k.tiktoken"
+SPECIAL = "<|endoftext|>"   # one token wherever a text has it; its id follows the last rank
 #: How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -46,7 +47,7 @@ def load_encoding(path: str):
 
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
 class Packer:
@@ -113,7 +114,7 @@ def _pack(rank_file: str, length: int, windows: int, keep_ids: bool):
 
         for batch in text_batches(batches):
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array(encoding.encode_ordinary(text or "") + [END_OF_DOCUMENT], "<u4")
+                ids = np.array(encoding.encode(text or "", allowed_special="all") + [END_OF_DOCUMENT], "<u4")
                 packer.add(doc, 0, len(ids), ids)
             yield rows(False)
         for _, pieces in packer.open:

@@ -17,7 +17,7 @@ RANKS = os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE)
 
 
 def test_packing_round_trip(spark):
-    rows = corpus(4)
+    rows = [*corpus(4), (10**6, "one <|endoftext|> two  <|endoftext|>")]
     pieces = packing.pack_documents(frame(spark, rows).repartition(3), RANKS, windows=4).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for doc, text in rows:
