@@ -9,7 +9,6 @@ cosine, and is rejected if it lies much farther away than any sample text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +25,6 @@ DIMENSIONS = 4096
 CENTROIDS = 4
 SAMPLE_PER_LANGUAGE = 1000
 FARTHEST = 0.25           # share of the least cosine in the sample below which a text is rejected
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_counts(column: pa.Array) -> np.ndarray:
@@ -123,7 +121,7 @@ def _predict(model: dict):
         langs = np.array([*model["langs"], UNKNOWN], object)
         for batch in text_batches(batches, most=1 << 20):
             texts = batch.column("text")
-            named = np.array([t is not None and _LETTER.search(t) is not None for t in texts.to_pylist()])
+            named = np.array([t is not None and any(map(str.isalpha, t)) for t in texts.to_pylist()])
             best, score = np.full(len(batch), len(langs) - 1), np.zeros(len(batch))
             if len(model["langs"]):
                 near = _unit(gram_counts(texts) * model["weights"]) @ model["centres"].T

@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candela.functions.shipping import ensure_package_on_workers
@@ -32,6 +32,7 @@ from candela.llm.arrays import byte_symbols, from_planes, range_hashes, row_bloc
 from candela.session import run_folder
 
 LAST = 2**63 - 1
+BUCKET_BYTES = 1 << 26    # text whose runs share a bucket, about
 PLANES = {"gram": 6, "stretch": 6, "doc": 8, "crc": 4, "first": 4, "count": 1, "anchor": 1}
 RUNS = "bucket int, settled boolean, " + ", ".join(f"{name} binary" for name in PLANES)
 SPANS = "__doc bigint, __crc bigint, span bigint, open boolean"
@@ -51,9 +52,13 @@ def identity_columns() -> dict[str, Column]:
             "__crc": F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))}
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """Buckets for grouped runs: several for each shuffle partition, to even them out."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(docs: DataFrame) -> int:
+    """Buckets for grouped runs: several for each shuffle partition, to even them out, and more for a large corpus.
+
+    A task holds one bucket at a time, so its memory does not grow with the corpus.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
 
 
 def split_spans(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,12 +175,12 @@ def _spans(runs: dict[str, np.ndarray], chosen: np.ndarray, still_open: bool) ->
                      "open": np.full(len(doc), still_open)})
 
 
-def first_pass(docs: DataFrame, read: Reader, window: int, gram: int, within: bool) -> DataFrame:
+def first_pass(docs: DataFrame, read: Reader, window: int, gram: int, within: bool, buckets: int) -> DataFrame:
     """Settled and open spans of all documents (``SPANS``), stored so that later steps share them."""
     spark = docs.sparkSession
     ensure_package_on_workers(spark)
     folder = run_folder(spark, "repeats")
-    (docs.mapInArrow(find_runs(read, window, gram, bucket_count(spark), within), RUNS)
+    (docs.mapInArrow(find_runs(read, window, gram, buckets, within), RUNS)
      .groupBy("bucket").applyInArrow(settle_runs(within), SPANS)
      .write.parquet(folder))
     return spark.read.schema(SPANS).parquet(folder)

@@ -252,9 +252,8 @@ def remove_shared_strings(docs: DataFrame, window: int = WINDOW, gram: int = ANC
     if not gram + 2 <= window <= 255:
         raise ValueError("the window must be longer than the anchor gram and at most 255 bytes")
     rows = repeats.with_identity(docs)
-
-    spans = repeats.first_pass(rows, text_bytes, window, gram, within=False)
-    buckets = repeats.bucket_count(docs.sparkSession)
+    buckets = repeats.bucket_count(docs)
+    spans = repeats.first_pass(rows, text_bytes, window, gram, False, buckets)
     merged = (rows.join(repeats.by_document(spans.filter("open")), repeats.IDENTITY)
               .mapInArrow(_sorted_runs(window, gram, buckets), RUNS)
               .groupBy("bucket").applyInArrow(_merge(window, gram), repeats.SPANS))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from candela.functions.shipping import ensure_package_on_workers
 
 VECTORS_IN_BLOCK = 2048
-QUERIES_IN_BLOCK = 2048
+QUERIES_IN_BLOCK = 16_384  # every vector is sent once for each block of queries
+QUERIES_AT_ONCE = 2048
 
 #: (queries, their ids, vectors, their ids) to (query number, vector number, score) of the best candidates
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -56,14 +57,18 @@ def best(query: np.ndarray, vector: np.ndarray, score: np.ndarray, ids: np.ndarr
 
 def _run(search: Search, type_: pa.DataType):
     def task(key: tuple, queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        found = ([], [], [])
+        found: list = [([], [], [])]
         if queries.num_rows and vectors.num_rows:
             # a repeated row counts once; its copies always share a block
             query_ids, a = np.unique(queries.column("vec_id").to_numpy(), return_index=True)
             vector_ids, b = np.unique(vectors.column("vec_id").to_numpy(), return_index=True)
-            q, v, score = search(matrix(queries.column("embedding"))[a], query_ids, matrix(vectors.column("embedding"))[b], vector_ids)
-            found = query_ids[q], vector_ids[v], score
-        return pa.table([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()), pa.array(found[2], type_)],
+            questions, rows = matrix(queries.column("embedding"))[a], matrix(vectors.column("embedding"))[b]
+            found = []
+            for lo in range(0, len(questions), QUERIES_AT_ONCE):
+                ids = query_ids[lo:lo + QUERIES_AT_ONCE]
+                q, v, score = search(questions[lo:lo + QUERIES_AT_ONCE], ids, rows, vector_ids)
+                found.append((ids[q], vector_ids[v], score))
+        return pa.table([pa.array(np.concatenate(x), t) for x, t in zip(zip(*found), (pa.int64(), pa.int64(), type_))],
                         names=["query_id", "vec_id", "score"])
     return task
 

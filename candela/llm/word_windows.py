@@ -96,8 +96,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW, keep_text: bo
     if window <= SEED_WORDS:
         raise ValueError(f"a window needs more than {SEED_WORDS} words")
     rows = repeats.with_identity(docs)
-    spans = repeats.first_pass(rows, _read_words, window, SEED_WORDS, within=True)
-    buckets = repeats.bucket_count(docs.sparkSession)
+    buckets = repeats.bucket_count(docs)
+    spans = repeats.first_pass(rows, _read_words, window, SEED_WORDS, True, buckets)
     extended = (rows.join(repeats.by_document(spans.filter("open")), repeats.IDENTITY)
                 .mapInArrow(_extend(window, buckets), repeats.RUNS)
                 .groupBy("bucket").applyInArrow(repeats.settle_runs(True), repeats.SPANS))
