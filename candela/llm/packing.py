@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,6 +34,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPECIAL = "<|endoftext|>"   # one token wherever a text has it; its id follows the last rank
 #: How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{65536,}")
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint, ids binary")
@@ -40,14 +42,30 @@ SCHEMA = pa.schema([(k, pa.int64()) for k in ("doc_id", "start", "length", "ids_
                                               "offset")] + [("ids", pa.binary())])
 
 
-@lru_cache(maxsize=2)
-def load_encoding(path: str):
+@lru_cache(maxsize=4)
+def load_encoding(path: str, split: str = SPLIT):
     """Encoder for a file of base64 tokens and ranks."""
     import tiktoken
 
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+    return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+
+
+def token_ids(path: str, text: str) -> list[int]:
+    """Ids of a text under the vocabulary at ``path``.
+
+    The splitter keeps a state for every character of white space and fails at
+    about a million, so long white space is encoded apart, cut where the
+    splitter would cut it: its last character goes with the word after it.
+    """
+    encoding, out, at = load_encoding(path), [], 0
+    for m in LONG_SPACE.finditer(text) if len(text) >= 65536 else ():
+        end = m.end() - (m.end() < len(text) and not text.startswith(SPECIAL, m.end()))
+        out += encoding.encode(text[at:m.start()], allowed_special="all")
+        out += load_encoding(path, r"\s+").encode_ordinary(text[m.start():end])
+        at = end
+    return out + encoding.encode(text[at:], allowed_special="all")
 
 
 class Packer:
@@ -105,7 +123,7 @@ def _numbers(first: int, odd: int) -> Iterator[int]:
 
 def _pack(rank_file: str, length: int, windows: int, keep_ids: bool):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, part = load_encoding(rank_file), TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         packer = Packer(length, windows, _numbers(part, 0), keep_ids)
 
         def rows(left_over: bool) -> pa.RecordBatch:
@@ -114,7 +132,7 @@ def _pack(rank_file: str, length: int, windows: int, keep_ids: bool):
 
         for batch in text_batches(batches):
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array(encoding.encode(text or "", allowed_special="all") + [END_OF_DOCUMENT], "<u4")
+                ids = np.array(token_ids(rank_file, text or "") + [END_OF_DOCUMENT], "<u4")
                 packer.add(doc, 0, len(ids), ids)
             yield rows(False)
         for _, pieces in packer.open:

@@ -33,6 +33,13 @@ def test_packing_round_trip(spark):
     assert packing.pack_documents(frame(spark, []), RANKS).count() == 0
 
 
+def test_token_ids_of_long_white_space():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    run = " " * 70_000
+    for text in (" " * 1_200_000 + "x", f"é{run}<|endoftext|>\n{run}'s", f"a{run}\x1c{run}", run):
+        assert packing.token_ids(RANKS, text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_secrets(spark):
     # keys made up for the test
     key, digest = "Zk3xQ9vT7pLw2RbN8yHd4", "d41d8cd98f00b204e9800998ecf8427e"
@@ -92,7 +99,7 @@ def test_language_odd_texts(spark):
     texts = ["the cat and the dog", "the house and the garden", "der hund und die katze", "das haus und der garten"]
     labelled = spark.createDataFrame([(t, "en" if i < 2 else "de", i) for i, t in enumerate(texts)], "text string, lang string, key int")
     model = language.train(labelled)
-    rows = frame(spark, [(1, None), (2, "12 !?"), (3, "the dog and the garden"), (4, "Ωμέγα και άλφα")])
+    rows = frame(spark, [(1, None), (2, "12 !? ½²"), (3, "the dog and the garden"), (4, "Ωμέγα και άλφα")])
     got = {r.doc_id: r for r in language.identify(rows, model).collect()}
     assert [got[i].lang_pred for i in (1, 2, 3)] == ["und", "und", "en"] and [got[i].rejected for i in (1, 2, 3, 4)] == [True, True, False, True]
     nothing = language.train(labelled.filter("false"))
