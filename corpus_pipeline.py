@@ -37,13 +37,16 @@ def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Orders documents so that each source keeps to its target weight throughout; every document stays."""
-    return mixing.mix_sources(docs).orderBy("position").select(*docs.columns)
+    """Gives documents a ``position`` in which each source keeps to its target weight throughout; every document stays."""
+    return mixing.mix_sources(docs).drop("slot")
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Packs the token ids of all documents into sequences of 2048, in the order of the mix."""
-    return packing.pack_documents(docs, _rank_file())
+    """Packs the token ids of all documents into sequences of 2048, in the order of the mix.
+
+    Stored files are not read back in the order of their rows, so the texts are sorted here.
+    """
+    return packing.pack_documents(docs.select("doc_id", "text", "position").orderBy("position"), _rank_file())
 
 
 STAGES = [
