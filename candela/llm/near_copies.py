@@ -94,7 +94,7 @@ def _describe(bands: int, width: int):
                 number = np.tile(np.arange(bands, dtype=np.uint64), len(part)) * np.uint64(0xE7037ED1A0B428DB)
                 buckets = mix(range_hashes(signature, at, at + width) ^ number).view(np.int64)
                 yield pa.record_batch([
-                    part.column("doc_id").cast(pa.int64()), part.column("__doc"), part.column("__crc"),
+                    part.column("doc_id").cast(pa.int64()), part.column("__doc"), part.column("__digest"),
                     pa.array(np.diff(offsets)), pa.array(nodes.view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * bands, buckets)],
                     names=["doc_id", *IDENTITY, "n_shingles", "node", "buckets"])
@@ -172,7 +172,7 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
 
     rows = with_identity(docs)
     described = stored(rows.mapInArrow(_describe(BANDS, BAND_BINS), (
-        "doc_id bigint, __doc bigint, __crc bigint, n_shingles bigint, node bigint, buckets array<bigint>")), "described")
+        "doc_id bigint, __doc bigint, __digest bigint, n_shingles bigint, node bigint, buckets array<bigint>")), "described")
     nodes = described.filter(F.col("node") != NO_NODE)
     members = (nodes.groupBy("node").agg(F.first("buckets").alias("buckets"))
                .select("node", F.explode("buckets").alias("bucket")))

@@ -33,23 +33,23 @@ from candela.session import run_folder
 
 LAST = 2**63 - 1
 BUCKET_BYTES = 1 << 26    # text whose runs share a bucket, about
-PLANES = {"gram": 6, "stretch": 6, "doc": 8, "crc": 4, "first": 4, "count": 1, "anchor": 1}
+PLANES = {"gram": 6, "stretch": 6, "doc": 8, "digest": 8, "first": 4, "count": 1, "anchor": 1}
 RUNS = "bucket int, settled boolean, " + ", ".join(f"{name} binary" for name in PLANES)
-SPANS = "__doc bigint, __crc bigint, span bigint, open boolean"
-IDENTITY = ["__doc", "__crc"]
+SPANS = "__doc bigint, __digest bigint, span bigint, open boolean"
+IDENTITY = ["__doc", "__digest"]
 
 #: symbols and row offsets of a text column
 Reader = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def with_identity(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` with the columns that tell rows apart: order (null last) and the text's checksum."""
+    """``doc_id`` and ``text`` with the columns that tell rows apart: order (null last) and the text's 64-bit hash."""
     return docs.select("doc_id", "text", *[c.alias(name) for name, c in identity_columns().items()])
 
 
 def identity_columns() -> dict[str, Column]:
     return {"__doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)),
-            "__crc": F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))}
+            "__digest": F.xxhash64("text")}
 
 
 def bucket_count(docs: DataFrame) -> int:
@@ -125,7 +125,7 @@ def find_runs(read: Reader, window: int, gram: int, buckets: int, within: bool):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             doc = batch.column("__doc").to_numpy(zero_copy_only=False).astype(np.uint64)
-            crc = batch.column("__crc").to_numpy(zero_copy_only=False)
+            digest = batch.column("__digest").to_numpy(zero_copy_only=False)
             parts: list[dict] = []
             symbols, offsets = read(batch.column("text"))
             for lo, hi in row_blocks(offsets):
@@ -134,7 +134,7 @@ def find_runs(read: Reader, window: int, gram: int, buckets: int, within: bool):
                 first, last, anchor, grams = window_anchors(part, at, window, gram)
                 if len(first):
                     row = np.searchsorted(at, first, "right") - 1
-                    parts.append({"gram": grams >> np.uint64(16), "doc": doc[lo + row], "crc": crc[lo + row],
+                    parts.append({"gram": grams >> np.uint64(16), "doc": doc[lo + row], "digest": digest[lo + row],
                                   "stretch": range_hashes(part, first, last + window) >> np.uint64(16),
                                   "first": first - at[row], "count": last - first + 1, "anchor": anchor - first})
             if not parts:
@@ -168,10 +168,10 @@ def settle_runs(within: bool):
 
 
 def _spans(runs: dict[str, np.ndarray], chosen: np.ndarray, still_open: bool) -> pa.Table:
-    doc, crc = runs["doc"][chosen].astype(np.int64), runs["crc"][chosen].astype(np.int64)
+    doc, digest = runs["doc"][chosen].astype(np.int64), runs["digest"][chosen].astype(np.int64)
     spans = join_spans(*(runs[k][chosen] for k in ("first", "count", "anchor")))
     order = np.argsort(doc, kind="stable")
-    return pa.table({"__doc": doc[order], "__crc": crc[order], "span": spans[order],
+    return pa.table({"__doc": doc[order], "__digest": digest[order], "span": spans[order],
                      "open": np.full(len(doc), still_open)})
 
 

@@ -28,7 +28,7 @@ from candela.llm.arrays import (
 WINDOW = 50
 ANCHOR_BYTES = 20
 
-PLANES = {"doc": 8, "crc": 4, "anchor": 4, "least": 1, "most": 1, "common": 1, "rest": 1}
+PLANES = {"doc": 8, "digest": 8, "anchor": 4, "least": 1, "most": 1, "common": 1, "rest": 1}
 RUNS = "bucket int, tails binary, lefts binary, " + ", ".join(f"{k} binary" for k in PLANES)
 RUN_SCHEMA = pa.schema([("bucket", pa.int32()), ("tails", pa.binary()), ("lefts", pa.binary())]
                        + [(k, pa.binary()) for k in PLANES])
@@ -120,7 +120,7 @@ def _sorted_runs(window: int, gram: int, buckets: int):
             column = batch.column("spans")
             edges = column.offsets.to_numpy() - column.offsets[0].as_py()
             spans = column.flatten().to_numpy()
-            docs, crcs = batch.column("__doc").to_numpy(), batch.column("__crc").to_numpy()
+            docs, digests = batch.column("__doc").to_numpy(), batch.column("__digest").to_numpy()
             found: dict[int, list] = {}
             for lo, hi in row_blocks(offsets):
                 first, count, anchor = repeats.split_spans(spans[edges[lo]:edges[hi]])
@@ -150,7 +150,7 @@ def _sorted_runs(window: int, gram: int, buckets: int):
                 common = [0, *map(common_prefix, strings, strings[1:])]
                 tails = [s[c:] for s, c in zip(strings, common)]
                 rows = np.array([x[2] for x in run])
-                values = {"doc": docs[rows], "crc": crcs[rows], "anchor": np.array([x[3] for x in run]),
+                values = {"doc": docs[rows], "digest": digests[rows], "anchor": np.array([x[3] for x in run]),
                           "least": np.array([x[4] for x in run]), "most": np.array([x[5] for x in run]),
                           "common": np.array(common), "rest": np.array([len(t) for t in tails])}
                 out.append({"bucket": bucket, "tails": b"".join(tails), "lefts": b"".join(x[1] for x in run)}
@@ -181,8 +181,8 @@ def _merge(window: int, gram: int):
         sizes = np.cumsum([0] + [len(c) for _, c in runs])
         run, place = np.array(order).T
         order = sizes[run] + place
-        doc, crc, anchor, least, most = (np.concatenate([p[k] for p in parts])[order]
-                                         for k in ("doc", "crc", "anchor", "least", "most"))
+        doc, digest, anchor, least, most = (np.concatenate([p[k] for p in parts])[order]
+                                            for k in ("doc", "digest", "anchor", "least", "most"))
         # bytes before each anchor, nearest first
         lefts = np.frombuffer(b"".join(r["lefts"] for r in rows), np.uint8)
         ends = np.cumsum(np.concatenate([p["most"] for p in parts]))[order]
@@ -208,7 +208,7 @@ def _merge(window: int, gram: int):
         row, back = np.nonzero(begins)
         stop = np.nonzero(hit[:, :-1] & ~hit[:, 1:])[1]      # hit's last column is always empty
         spans = repeats.join_spans(anchor[row] - stop, stop - back + 1, np.zeros(len(row), np.int64))
-        return pa.table({"__doc": doc[row], "__crc": crc[row], "span": spans, "open": np.zeros(len(row), bool)})
+        return pa.table({"__doc": doc[row], "__digest": digest[row], "span": spans, "open": np.zeros(len(row), bool)})
     return task
 
 

@@ -46,7 +46,7 @@ def _extend(window: int, buckets: int):
             whole = range_hashes(words, at, at + window)
             runs = {"gram": whole >> np.uint64(16), "stretch": whole & np.uint64(2**48 - 1),
                     "doc": batch.column("__doc").to_numpy()[owner].astype(np.uint64),
-                    "crc": batch.column("__crc").to_numpy()[owner], "first": start,
+                    "digest": batch.column("__digest").to_numpy()[owner], "first": start,
                     "count": np.ones(total, np.int64), "anchor": np.zeros(total, np.int64)}
             bucket = (runs["gram"] % np.uint64(buckets)).astype(np.int64)
             yield repeats.group_runs(list(repeats._encode(runs, bucket, False)), repeats.RUN_SCHEMA)

@@ -1,6 +1,7 @@
 """Near-copy groups against all pairs of a small corpus."""
 
 import re
+import zlib
 
 from candela.llm.near_copies import drop_near_copies, near_copy_groups
 from tests.llm.samples import corpus, frame
@@ -44,3 +45,10 @@ def test_repeated_rows_leave_one(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, None)]
     assert sorted(r.doc_id for r in drop_near_copies(frame(spark, rows)).collect()) == [1, 3]
     assert near_copy_groups(frame(spark, [])).count() == 0
+
+
+def test_texts_without_id_and_with_equal_checksums_stay(spark):
+    rows = [(None, "plumless"), (None, "buckeroo"), (None, None), (None, "")]
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    kept = drop_near_copies(frame(spark, rows)).collect()
+    assert sorted(map(str, (r.text for r in kept))) == sorted(map(str, (t for _, t in rows)))
