@@ -10,7 +10,8 @@ bucket.
 A bucket never becomes all its pairs. Each node is compared with the bucket's
 leader first; linked nodes are merged into components. Where a bucket then
 still holds several components, the nodes outside its main one are compared
-with the others inside a task, which returns only links that join components.
+with the others block by block in tasks, which return only links that join
+components.
 Every link is confirmed on the full shingle sets.
 """
 
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions.shipping import ensure_package_on_workers
@@ -33,7 +34,7 @@ from candela.session import run_folder
 SHINGLE_WORDS = 5
 BANDS, BAND_BINS = 51, 5
 SET_BYTES = 6
-LARGEST_PART = 1024       # nodes of a bucket that are compared in one task
+LARGEST_PART = 1024       # nodes of a bucket that are compared with as many others at a time, about
 NO_NODE = 0               # of a document without words
 
 
@@ -128,11 +129,11 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _link_components(percent: int):
-    """Task function: links between nodes of different components in one part of a bucket.
+    """Task function: links between nodes of different components, from one block of a bucket to one part of it.
 
-    Every node outside the main component is compared with all that live here,
-    until its component is joined to the main one. Further links of a joined
-    component show up when the other side's nodes are compared.
+    Every node that visits is compared with all that live here, until its
+    component is joined to the main one. Further links of a joined component
+    show up when the other side's nodes are compared.
     """
     def task(table: pa.Table) -> pa.Table:
         table = table.sort_by([("component", "ascending"), ("node", "ascending")])
@@ -141,10 +142,10 @@ def _link_components(percent: int):
         sizes = np.array([len(x) for x in sets])
         _, element = np.unique(np.concatenate(sets), return_inverse=True)
         ends = np.cumsum(sizes)
-        lives = table.column("lives").to_numpy(zero_copy_only=False)
+        lives, visits = (table.column(k).to_numpy(zero_copy_only=False) for k in ("lives", "visits"))
         joined = {table.column("main")[0].as_py()}
         found = []
-        for i in np.flatnonzero(~np.isin(component, list(joined))).tolist():
+        for i in np.flatnonzero(visits).tolist():
             if component[i] in joined:
                 continue
             mark = np.zeros(element.max() + 1, bool)
@@ -160,6 +161,36 @@ def _link_components(percent: int):
     return task
 
 
+def _meetings(spread: DataFrame) -> DataFrame:
+    """Where the nodes of buckets that hold several components meet: ``bucket, block, part`` and the nodes there.
+
+    The nodes outside a bucket's main component (the one that most nodes have)
+    are cut into blocks, and all its nodes into parts. Every block visits every
+    part, each time in a group of its own, so a group has the nodes of one
+    block and one part however large the bucket is.
+    """
+    counts = spread.groupBy("bucket", "component").count()
+    mixed = (counts.groupBy("bucket")
+             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("size"),
+                  F.max("count").alias("inside"), F.count("*").alias("components")).filter("components > 1"))
+    parts = F.ceil(F.col("size") / LARGEST_PART).cast("int")
+    blocks = F.ceil((F.col("size") - F.col("inside")) / LARGEST_PART).cast("int")
+    placed = (spread.join(mixed, "bucket")
+              .withColumns({"parts": parts, "blocks": blocks, "outside": F.col("component") != F.col("main")})
+              .withColumns({"own_part": F.pmod(F.xxhash64("node"), "parts").cast("int"),
+                            "own_block": F.when(F.col("outside"), F.pmod(F.xxhash64("node", F.lit(1)), "blocks").cast("int"))}))
+
+    def meeting(block: Column, part: Column) -> Column:
+        return F.struct(block.alias("block"), part.alias("part"), (part == F.col("own_part")).alias("lives"),
+                        F.coalesce(block == F.col("own_block"), F.lit(False)).alias("visits"))
+
+    at_home = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda block: meeting(block, F.col("own_part")))
+    away = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: meeting(F.col("own_block"), part))
+    return (placed.select("bucket", "node", "component", "main", F.explode(
+                F.when(F.col("outside"), F.array_union(at_home, away)).otherwise(at_home)).alias("at"))
+            .select("bucket", "node", "component", "main", "at.*"))
+
+
 def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     """Every row's identity, shingle count and the identity of its component's first document (``smallest``)."""
     spark = docs.sparkSession
@@ -190,20 +221,10 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     links = compared.filter(linked).select("a", "b")
     components = connected_components(links, f"{folder}/first")
 
-    # buckets whose nodes still lie in different components, with the component that most of them have
+    # buckets whose nodes may still lie in different components
     spread = (placed.filter("size > 2").join(components, "node", "left")
               .select("bucket", "node", F.coalesce("component", "node").alias("component")))
-    mixed = (spread.groupBy("bucket", "component").count().groupBy("bucket")
-             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("size"),
-                  F.count("*").alias("components")).filter("components > 1"))
-    # large buckets are cut into parts; a node outside the main component visits all of them
-    parts = F.ceil(F.col("size") / LARGEST_PART).cast("int")
-    own = F.pmod(F.xxhash64("node"), parts).cast("int")
-    visits = F.when(F.col("component") == F.col("main"), F.array(own)).otherwise(F.sequence(F.lit(0), parts - 1))
-    visitors = (spread.join(mixed, "bucket")
-                .select("bucket", "node", "component", "main", own.alias("own"), F.explode(visits).alias("part"))
-                .select("bucket", "part", "node", "component", "main", (F.col("own") == F.col("part")).alias("lives")))
-    late = stored(visitors.join(sets, "node").groupBy("bucket", "part")
+    late = stored(_meetings(spread).join(sets, "node").groupBy("bucket", "block", "part")
                   .applyInArrow(_link_components(percent), "a bigint, b bigint").distinct(), "late")
     if not late.isEmpty():
         components = connected_components(links.unionByName(late), f"{folder}/second")

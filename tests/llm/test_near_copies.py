@@ -3,6 +3,7 @@
 import re
 import zlib
 
+from candela.llm import near_copies
 from candela.llm.near_copies import drop_near_copies, near_copy_groups
 from tests.llm.samples import corpus, frame
 
@@ -52,3 +53,25 @@ def test_texts_without_id_and_with_equal_checksums_stay(spark):
     assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
     kept = drop_near_copies(frame(spark, rows)).collect()
     assert sorted(map(str, (r.text for r in kept))) == sorted(map(str, (t for _, t in rows)))
+
+
+def test_compared_groups_stay_small_and_meet_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "LARGEST_PART", 64)
+    # one bucket: 100 nodes of a main component and 400 that are all apart
+    spread = spark.range(500).selectExpr("7L AS bucket", "id AS node", "IF(id < 100, 0, id) AS component")
+    groups, met = {}, set()
+    for r in near_copies._meetings(spread).collect():
+        groups.setdefault((r.block, r.part), []).append(r)
+    for rows in groups.values():
+        assert len(rows) < 3 * 64 and len({r.node for r in rows}) == len(rows)
+        met |= {(a.node, b.node) for a in rows if a.visits for b in rows if b.lives}
+    assert met == {(a, b) for a in range(100, 500) for b in range(500)}
+
+
+def test_groups_of_a_bucket_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "LARGEST_PART", 3)
+    passage = " ".join(f"p{i}" for i in range(60))
+    # documents with a long common passage, of which each two neighbours are near copies
+    rows = [(i, " ".join([passage, *(f"q{i // 2}-{k}" for k in range(40)), f"r{i}"])) for i in range(60)]
+    got = {r.doc_id: r.component_id for r in near_copy_groups(frame(spark, rows)).collect()}
+    assert got == {i: i // 2 * 2 for i in range(60)}
