@@ -4,7 +4,9 @@ A text becomes a vector of hashed byte n-grams, weighted by inverse document
 frequency and scaled to length one. Each language's sample of labelled texts
 is clustered into a few centroids, so that tables, headlines or junk do not
 blur its prose. A text takes the language of the centroid with the largest
-cosine, and is rejected if it lies much farther away than any sample text.
+cosine. It is rejected if it lies clearly farther away than nearly all labelled
+texts that were kept out of the clustering. Short texts share fewer n-grams with
+any centroid, so their cosines are held to a lower limit.
 """
 
 from __future__ import annotations
@@ -24,7 +26,10 @@ UNKNOWN = "und"
 DIMENSIONS = 4096
 CENTROIDS = 4
 SAMPLE_PER_LANGUAGE = 1000
-FARTHEST = 0.25           # share of the least cosine in the sample below which a text is rejected
+KEPT_OUT = 4              # one of so many sample texts sets the limits instead of the centroids
+LOW_QUANTILE = 0.01
+MARGIN = 0.75             # share of that quantile below which a text is rejected
+FULL_LENGTH = 400         # n-grams from which on a text's cosine no longer depends on its length, about
 
 
 def gram_counts(column: pa.Array) -> np.ndarray:
@@ -57,6 +62,17 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(size > 0, size, 1)
 
 
+def _reach(counts: np.ndarray) -> np.ndarray:
+    """Share of a long text's cosine that a text of this length can be expected to have."""
+    return np.sqrt(np.clip((counts ** 2).sum(axis=1) / FULL_LENGTH, 1 / FULL_LENGTH, 1))
+
+
+def _limits(scores: np.ndarray, nearest: np.ndarray, count: int) -> list[float]:
+    """Least score for each centroid; one with few texts of its own takes that of the whole language."""
+    groups = [scores[nearest == i] for i in range(count)]
+    return [MARGIN * float(np.quantile(g if len(g) >= 20 else scores, LOW_QUANTILE)) for g in groups]
+
+
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, most=1 << 20):
         rows = [v.tobytes() for v in gram_counts(batch.column("text")).astype(np.float16)]
@@ -75,8 +91,12 @@ def _frequencies(table: pa.Table) -> pa.Table:
 def _cluster(weights: np.ndarray, count: int):
     """Task function: spherical k-means over one language's sample, seeded with texts far apart."""
     def task(key: tuple, table: pa.Table) -> pa.Table:
-        x = _unit(_matrix(table) * weights)
-        x = x[np.lexsort(x[:, :8].T)]                         # the same order whatever the partitions
+        counts = _matrix(table)
+        counts = counts[np.lexsort(counts.T[:64])]            # the same order whatever the partitions
+        x, reach = _unit(counts * weights), _reach(counts)
+        apart = np.arange(len(x)) % KEPT_OUT == 1
+        few = len(x) < 10 * KEPT_OUT
+        every, x = x, x if few else x[~apart]
         centres = _unit(x.mean(axis=0, keepdims=True))
         while len(centres) < min(count, len(x)):
             centres = np.vstack([centres, x[(x @ centres.T).max(axis=1).argmin()]])
@@ -84,8 +104,14 @@ def _cluster(weights: np.ndarray, count: int):
             nearest = (x @ centres.T).argmax(axis=1)
             centres = _unit(np.array([x[nearest == i].sum(axis=0) if (nearest == i).any() else c
                                       for i, c in enumerate(centres)]))
-        least = float((x @ centres.T).max(axis=1).min())
-        return pa.table({"lang": [key[0].as_py()] * len(centres), "least": [least] * len(centres),
+        if few:                                               # each text is held against the others
+            near = every @ every.T
+            np.fill_diagonal(near, 0 if len(every) > 1 else 1 / 3)
+            least = _limits(near.max(axis=1) / reach, np.zeros(len(every)), len(centres))
+        else:
+            near = every[apart] @ centres.T
+            least = _limits(near.max(axis=1) / reach[apart], near.argmax(axis=1), len(centres))
+        return pa.table({"lang": [key[0].as_py()] * len(centres), "least": least,
                          "centre": [c.astype(np.float32).tobytes() for c in centres]})
     return task
 
@@ -93,7 +119,7 @@ def _cluster(weights: np.ndarray, count: int):
 def train(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, centroids: int = CENTROIDS) -> dict:
     """Learns from ``text, lang, key``: about ``sample`` texts of each language, chosen by the hash of ``key``.
 
-    The model holds the languages, their centroids and least cosines, and the
+    The model holds the languages, their centroids with the least score of each, and the
     gram weights: a few arrays for each language, whatever the corpus size.
     """
     spark = labelled.sparkSession
@@ -122,12 +148,14 @@ def _predict(model: dict):
         for batch in text_batches(batches, most=1 << 20):
             texts = batch.column("text")
             named = np.array([t is not None and any(map(str.isalpha, t)) for t in texts.to_pylist()])
-            best, score = np.full(len(batch), len(langs) - 1), np.zeros(len(batch))
+            best, score, reach = np.full(len(batch), len(langs) - 1), np.zeros(len(batch)), np.ones(len(batch))
             if len(model["langs"]):
-                near = _unit(gram_counts(texts) * model["weights"]) @ model["centres"].T
+                counts = gram_counts(texts)
+                reach = _reach(counts)
+                near = _unit(counts * model["weights"]) @ model["centres"].T
                 best[named] = near.argmax(axis=1)[named]
                 score[named] = np.clip(near.max(axis=1)[named], 0, 1)
-            limit = np.r_[model["least"] * FARTHEST, np.inf][best]
+            limit = np.r_[model["least"], np.inf][best] * reach
             new = [pa.array(langs[best], pa.string()), pa.array(score), pa.array(score < limit)]
             yield pa.record_batch([*batch.columns, *new], names=[*batch.schema.names, "lang_pred", "score", "rejected"])
     return task

@@ -95,6 +95,15 @@ def test_language_accuracy_on_held_out_texts(spark, data_root):
     assert got.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.97
 
 
+def test_texts_in_a_language_never_learned_are_rejected(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").filter("lang is not null")
+    model = language.train(docs.filter("lang <> 'de'").select("text", "lang", F.col("doc_id").alias("key")))
+    got = language.identify(docs.filter("length(text) > 400"), model)
+    share = {r.new: r.share for r in got.groupBy((F.col("lang") == "de").alias("new"))
+             .agg(F.avg(F.col("rejected").cast("double")).alias("share")).collect()}
+    assert share[True] > 0.9 and share[False] < 0.01
+
+
 def test_language_odd_texts(spark):
     texts = ["the cat and the dog", "the house and the garden", "der hund und die katze", "das haus und der garten"]
     labelled = spark.createDataFrame([(t, "en" if i < 2 else "de", i) for i, t in enumerate(texts)], "text string, lang string, key int")
