@@ -4,7 +4,8 @@ A byte-pair vocabulary holds what often occurs in real text, so words take few
 tokens and random keys take many. A long string of letters and digits with few
 characters per token is reported, unless it is a known kind of harmless
 identifier: a digest of a common length, a UUID, or a string without both
-letters and digits.
+letters and digits. Where words around a key hide it in the average, as in a
+path, stretches of the length of a key are judged one by one.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,8 @@ from candela.llm.packing import RANK_FILE, load_encoding
 
 KINDS = ("assign", "access", "hex", "random")
 CHARACTERS_PER_TOKEN = 2.3
+KEY_LENGTH = 20
+KEY_CHANGES = 4           # least changes between capitals, small letters and digits in a key; dates and short words have few
 PLACEHOLDER = "[secret]"
 
 KEY_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -32,7 +37,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 RANDOM = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-                    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})\Z")
+                    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})(?![A-Za-z0-9])")
+CHANGE = re.compile(r"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[a-z0-9]|(?<=[0-9])[A-Za-z]")
+WORD_BEFORE = re.compile(r"(?:[A-Z]?[a-z]{3,})?[/_=+-]+")
+WORD_AFTER = re.compile(r"[/_+-]+(?:[A-Z]?[a-z]{3,})?\Z")
 
 Span = tuple[int, int, int]       # start, index of the kind, end
 
@@ -48,17 +56,66 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def _mixed(word: str) -> bool:
+    return any(c in word for c in "0123456789") and any(c.isalpha() for c in word)
+
+
+def _outside(start: int, end: int, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What ``taken`` leaves of a range, where that is long enough for a key."""
+    for s, e in [*sorted(taken), (end, end)]:
+        if min(s, end) - start >= KEY_LENGTH:
+            yield start, min(s, end)
+        start = max(start, e)
+
+
+def key_stretches(word: str, encoding, most: float) -> list[tuple[int, int]]:
+    """Parts of a string that look like keys, judged over every ``KEY_LENGTH`` characters from a token on."""
+    ends = list(accumulate(len(encoding.decode_single_token_bytes(t)) for t in encoding.encode_ordinary(word)))
+    starts = [0, *ends[:-1]]
+    named = [0, *accumulate(any(c.isalnum() for c in word[s:e]) for s, e in zip(starts, ends))]
+    found: list[list[int]] = []
+    for i, start in enumerate(starts):
+        j = bisect_left(ends, start + KEY_LENGTH)
+        if j == len(ends):
+            break
+        part = word[start:ends[j]]
+        if (_mixed(part) and sum(map(str.isalnum, part)) < most * (named[j + 1] - named[i])
+                and len(CHANGE.findall(part)) >= KEY_CHANGES):
+            if found and start <= found[-1][1]:
+                found[-1][1] = ends[j]
+            else:
+                found.append([start, ends[j]])
+    out = []
+    for start, end in found:
+        # no part of a key may stay, but whole words beside it may
+        while start and word[start - 1].isalnum() and word[start].isalnum():
+            start -= 1
+        while end < len(word) and word[end].isalnum() and word[end - 1].isalnum():
+            end += 1
+        while (m := WORD_BEFORE.match(word, start, end)) and end - m.end() >= KEY_LENGTH:
+            start = m.end()
+        while (m := WORD_AFTER.search(word[start:end])) and m.start() >= KEY_LENGTH:
+            end = start + m.start()
+        if out and start <= out[-1][1]:
+            start = out.pop()[0]
+        out.append((start, end))
+    return out
+
+
 def random_spans(text: str, known: list[Span], encoding, most: float) -> list[Span]:
     """Strings of letters and digits with fewer than ``most`` characters per token, outside of ``known``."""
     found = []
     for m in RANDOM.finditer(text):
-        word = m[0]
-        if word.isdigit() or not any(c in word for c in "0123456789") or not any(c.isalpha() for c in word):
-            continue
-        if DIGEST.match(word) or any(s < m.end() and m.start() < e for s, _, e in known):
-            continue
-        if len(word) < most * len(encoding.encode_ordinary(word)):
-            found.append((m.start(), 3, m.end()))
+        for start, end in _outside(*m.span(), [(s, e) for s, _, e in known if s < m.end() and m.start() < e]):
+            word = text[start:end]
+            if not _mixed(word) or (digest := DIGEST.match(word)) and digest.end() == len(word):
+                continue
+            if len(word) < most * len(encoding.encode_ordinary(word)):
+                found.append((start, 3, end))
+                continue
+            harmless = [d.span() for d in DIGEST.finditer(word) if not d.start() or not word[d.start() - 1].isalnum()]
+            for lo, hi in _outside(0, len(word), harmless):
+                found += [(start + lo + s, 3, start + lo + e) for s, e in key_stretches(word[lo:hi], encoding, most)]
     return found
 
 

@@ -51,6 +51,18 @@ def test_secrets(spark):
     assert got[4].spans == got[6].spans == "" and got[4].redacted is None
 
 
+def test_keys_beside_words_and_digests():
+    # keys and paths made up for the test
+    encoding, key = packing.load_encoding(RANKS), "Zk3xQ9vT7pLw2RbN8yHd4"
+    digest = "3fdf5a35c7b8d733c0b5c7d364eda8ac88d929d1"
+    words = "/static/assets/download/release/products/category/article/"
+    for text in (words + key, f"{words}{key}/download/latest", f"/commit/{digest}/{key}", f"{words}{digest}{words}{key}"):
+        spans = secrets.pattern_spans(text)
+        found = secrets.random_spans(text, spans, encoding, secrets.CHARACTERS_PER_TOKEN)
+        assert key not in secrets.blank(text, spans + found) and len(found) == 1
+    assert not secrets.random_spans(words + "2015/report", [], encoding, secrets.CHARACTERS_PER_TOKEN)
+
+
 def _luhn(digits):
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
