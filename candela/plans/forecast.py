@@ -1,32 +1,28 @@
-"""Forecasting jobs: features, splits, and one return forest for all symbols.
+"""Forecasting jobs: features, splits, and models of next-day returns for all symbols.
 
-The forest is Spark's own, trained on all symbols together with inputs that do
-not depend on a symbol's price level. It is fitted once for an input and kept
-in the shared work folder, where the jobs that need it find it.
+Two models are offered, a forest and boosted trees. Each is trained on all
+symbols together with inputs that do not depend on a symbol's price level. It
+is fitted once for an input and kept in the shared work folder, where the jobs
+that need it find it.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.operators import forecast as fc
+from candela.operators import models
 from candela.operators.indicators import add_all_indicators
-from candela.session import input_fingerprint, is_committed, work_dir
+from candela.session import input_fingerprint, run_folder, table_path
 from candela.sources.bars import read_clean_bars
+from candela.sources.store import commit, read_current
 
 LAGS = 5
 HORIZON = 5
 HISTORY = 30
 TRAINED_SHARE = 0.8       # of the dates
-FOLDS = 2
-TREES = 40
-SETTINGS = ({"maxDepth": 3, "minInstancesPerNode": 20}, {"maxDepth": 6, "minInstancesPerNode": 5})
-SEED = 42
 IN_PRICE_UNITS = ("sma_20", "sma_50", "ema_20", "macd", "macd_signal", "macd_hist", "bb_upper", "bb_mid", "bb_lower", "atr_14")
 
 
@@ -74,71 +70,94 @@ def _assembled(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=fc.model_inputs(LAGS), outputCol="features").transform(rows)
 
 
-def _fit(rows: DataFrame, settings: dict) -> RandomForestRegressionModel:
-    forest = RandomForestRegressor(labelCol="target_return", predictionCol="predicted_return", numTrees=TREES,
-                                   seed=SEED, **settings)
-    return forest.fit(rows)
-
-
 def _dates(rows: DataFrame) -> list:
     """Distinct dates in order; as many as the calendar has."""
     return [r.date for r in rows.select("date").distinct().orderBy("date").collect()]
 
 
-def _before(rows: DataFrame, day) -> DataFrame:
-    """Rows whose target was known before ``day``."""
-    return rows.filter(F.col("target_date") < F.lit(day))
-
+def _trained(spark: SparkSession, root: str, kind: str) -> tuple[DataFrame | None, DataFrame, object]:
+    """The table of searched settings with the path of the fitted model, all feature rows, and the first test date.
 
-def pooled_forest(spark: SparkSession, root: str) -> tuple[RandomForestRegressionModel | None, DataFrame, object]:
-    """The forest, all feature rows and the first test date. Without training rows there is no forest.
-
-    Settings are chosen by walk-forward validation: each fold trains on dates
-    before a block of training dates and is scored on that block.
+    The table is written after the model, so a run that stops half-way leaves
+    nothing that a later one would take for finished. Without training rows there
+    is no table.
     """
     rows = pooled_rows(spark, root)
     days = _dates(rows)
     if not days or int(TRAINED_SHARE * len(days)) == len(days):
         return None, rows, None
     split = days[int(TRAINED_SHARE * len(days))]
-    key = f"{root.rstrip('/')} {input_fingerprint(spark, f'{root.rstrip('/')}/daily_bars.parquet')} {SETTINGS} {TREES}"
-    path = f"{work_dir(spark)}/models/pooled/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
-    if is_committed(spark, f"{path}/data"):
-        return RandomForestRegressionModel.load(path), rows, split
-    train = _assembled(_before(rows, split)).persist()
+    source = f"{root.rstrip('/')} {input_fingerprint(spark, f'{root.rstrip('/')}/daily_bars.parquet')}"
+    path = table_path(spark, f"pooled_{kind}", source)
+    found = read_current(spark, path)
+    if found is not None:
+        return found, rows, split
+    train = _assembled(models.known_before(rows, split)).select("date", "target_date", "target_return", "features").persist()
     try:
-        if train.isEmpty():
+        known = _dates(train)
+        if not known:
             return None, rows, split
-        known = [d for d in days if d < split]
-        block = len(known) // (FOLDS + 1)
-        errors = dict.fromkeys(range(len(SETTINGS)), 0.0)
-        for fold in range(1, FOLDS + 1) if block else ():
-            start, end = known[-block * fold], known[len(known) - block * (fold - 1) - 1]
-            earlier, later = _before(train, start), train.filter(F.col("date").between(start, end))
-            if earlier.isEmpty():
-                continue
-            for i, settings in enumerate(SETTINGS):
-                scored = _fit(earlier, settings).transform(later)
-                errors[i] += scored.agg(F.avg(F.abs(F.col("predicted_return") - F.col("target_return")))).first()[0] or 0.0
-        model = _fit(train, SETTINGS[min(errors, key=errors.get)])
+        results = models.race(kind, train, known)
+        folder = run_folder(spark, "models")
+        models.fit_best(kind, train, known, results).save(folder)
     finally:
         train.unpersist()
-    model.write().overwrite().save(path)
-    return model, rows, split
+    return commit(spark, spark.createDataFrame(results, models.RESULT).withColumn("path", F.lit(folder)), path), rows, split
+
+
+def pooled_model(spark: SparkSession, root: str, kind: str = "forest"):
+    """The fitted model (None without training rows), all feature rows, and the first test date."""
+    results, rows, split = _trained(spark, root, kind)
+    return (None if results is None else models.LOADERS[kind].load(results.first().path)), rows, split
 
 
 SCORED = "symbol string, date date, close double, actual_close double, target_return double, predicted_return double, predicted_close double"
 AHEAD = "symbol string, step int, date date, predicted_return double, predicted_close double"
 
 
-def pooled_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
-    """Next-day returns of every symbol's later rows, predicted by the forest trained on all earlier ones."""
-    model, rows, split = pooled_forest(spark, root)
+def _importance(spark: SparkSession, model) -> DataFrame:
+    weights = [] if model is None else model.featureImportances.toArray().tolist()
+    ranked = sorted(zip(fc.model_inputs(LAGS), weights), key=lambda x: (-x[1], x[0]))
+    return spark.createDataFrame([(name, w, i) for i, (name, w) in enumerate(ranked, 1)],
+                                 "feature string, importance double, rank int")
+
+
+def _backtest(spark: SparkSession, root: str, kind: str, out: str | None) -> DataFrame:
+    """Writes ``scored``, ``accuracy`` (per symbol) and ``importance`` (ranked inputs) to the new folder ``out``."""
+    out = out or run_folder(spark, f"backtest_{kind}")
+    model, rows, split = pooled_model(spark, root, kind)
     if model is None:
-        return spark.createDataFrame([], SCORED)
-    return model.transform(_assembled(rows.filter(F.col("date") >= F.lit(split)))).select(
-        "symbol", "date", "close", F.col("target").alias("actual_close"), "target_return", "predicted_return",
-        (F.col("close") * (1 + F.col("predicted_return"))).alias("predicted_close"))
+        scored = spark.createDataFrame([], SCORED)
+    else:
+        scored = models.predict(model, _assembled(rows.filter(F.col("date") >= F.lit(split)))).select(
+            "symbol", "date", "close", F.col("target").alias("actual_close"), "target_return", "predicted_return",
+            (F.col("close") * (1 + F.col("predicted_return"))).alias("predicted_close"))
+    scored.write.parquet(f"{out}/scored")
+    scored = spark.read.schema(SCORED).parquet(f"{out}/scored")
+    fc.backtest_metrics(scored).write.parquet(f"{out}/accuracy")
+    _importance(spark, model).write.parquet(f"{out}/importance")
+    return scored
+
+
+def pooled_forecast_backtest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Next-day returns of every symbol's later rows, predicted by the forest trained on all earlier ones.
+
+    Accuracy and ranked inputs are written beside the scored rows.
+    """
+    return _backtest(spark, root, "forest", out)
+
+
+def pooled_boosting_backtest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The same backtest with boosted trees."""
+    return _backtest(spark, root, "boosting", out)
+
+
+def pooled_settings_race(spark: SparkSession, root: str) -> DataFrame:
+    """Every setting tried for the forest and for boosted trees, with its error on later dates and the trees it grew."""
+    found = [results for results in (_trained(spark, root, kind)[0] for kind in models.LOADERS) if results is not None]
+    if not found:
+        return spark.createDataFrame([], models.RESULT)
+    return found[0].unionByName(found[1]).drop("path")
 
 
 def pooled_forecast_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -149,25 +168,25 @@ def pooled_forecast_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def pooled_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """The forest's inputs by importance."""
-    model, _, _ = pooled_forest(spark, root)
-    weights = [] if model is None else model.featureImportances.toArray().tolist()
-    ranked = sorted(zip(fc.model_inputs(LAGS), weights), key=lambda x: (-x[1], x[0]))
-    return spark.createDataFrame([(name, w, i) for i, (name, w) in enumerate(ranked, 1)],
-                                 "feature string, importance double, rank int")
+    return _importance(spark, pooled_model(spark, root)[0])
 
 
-def pooled_forward_forecast(spark: SparkSession, root: str, horizon: int = HORIZON) -> DataFrame:
+def pooled_forward_forecast(spark: SparkSession, root: str, horizon: int = HORIZON, kind: str = "forest") -> DataFrame:
     """Rolls every symbol's last feature row forward; only the close, the return and its lags move."""
-    if not 1 <= horizon <= 10:
-        raise ValueError("horizon must be between 1 and 10")
-    model, rows, _ = pooled_forest(spark, root)
+    model, rows, _ = pooled_model(spark, root, kind)
     if model is None:
         return spark.createDataFrame([], AHEAD)
+    return _rolled(model, rows, horizon)
+
+
+def _rolled(model, rows: DataFrame, horizon: int) -> DataFrame:
+    if not 1 <= horizon <= 10:
+        raise ValueError("horizon must be between 1 and 10")
     newest = Window.partitionBy("symbol").orderBy(F.desc("date"))
     now = rows.withColumn("__r", F.row_number().over(newest)).filter("__r = 1").select(
         "symbol", "date", "close", "daily_return", *fc.model_inputs(LAGS))
     for step in range(1, horizon + 1):
-        now = model.transform(_assembled(now)).drop("features").withColumns({
+        now = models.predict(model, _assembled(now)).drop("features").withColumns({
             "close": F.col("close") * (1 + F.col("predicted_return")), f"return_{step}": F.col("predicted_return")})
         now = now.withColumn(f"close_{step}", F.col("close")).withColumns({
             "return_lag_1": F.col("daily_return"), "daily_return": F.col("predicted_return"),
@@ -178,14 +197,15 @@ def pooled_forward_forecast(spark: SparkSession, root: str, horizon: int = HORIZ
         "symbol", "step", "date", "predicted_return", "predicted_close")
 
 
-def history_with_forecast(spark: SparkSession, root: str, history: int = HISTORY) -> DataFrame:
+def history_with_forecast(spark: SparkSession, root: str, history: int = HISTORY, kind: str = "forest") -> DataFrame:
     """Last ``history`` closes and the forecast of every trainable symbol, tagged by kind."""
-    fcst = pooled_forward_forecast(spark, root)
-    bars = read_clean_bars(spark, root).join(fcst.select("symbol").distinct(), "symbol", "left_semi")
+    model, rows, _ = pooled_model(spark, root, kind)
+    ahead = spark.createDataFrame([], AHEAD) if model is None else _rolled(model, rows, HORIZON)
+    # every symbol with feature rows has a forecast, so the forecast need not run to tell which
+    bars = read_clean_bars(spark, root).join((rows if model else ahead).select("symbol").distinct(), "symbol", "left_semi")
     w = Window.partitionBy("symbol").orderBy(F.col("date").desc())
     hist = (bars.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= history)
             .select("symbol", F.lit("history").alias("kind"), "date", "close",
                     F.lit(None).cast("double").alias("predicted_close")))
-    ahead = fcst.select("symbol", F.lit("forecast").alias("kind"), "date", F.lit(None).cast("double").alias("close"),
-                        "predicted_close")
-    return hist.unionByName(ahead)
+    return hist.unionByName(ahead.select("symbol", F.lit("forecast").alias("kind"), "date",
+                                         F.lit(None).cast("double").alias("close"), "predicted_close"))

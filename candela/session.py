@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_local_folders: dict[str, str] = {}   # by application id; a running session takes no new setting
+
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "candela") -> SparkSession:
     """A local session for development and tests.
@@ -34,8 +36,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Uses ``spark.checkpoint.dir`` when the cluster names one. Only a local
-    session without that setting gets a fresh folder of its own, which is
-    then also installed as the checkpoint directory.
+    session without that setting gets a fresh folder of its own, kept for as
+    long as the application runs; checkpoints go there too.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -43,10 +45,11 @@ def work_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="candela-")
-    sc.setCheckpointDir(os.path.join(folder, "checkpoints"))
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    if sc.applicationId not in _local_folders:
+        folder = tempfile.mkdtemp(prefix="candela-")
+        sc.setCheckpointDir(os.path.join(folder, "checkpoints"))
+        _local_folders[sc.applicationId] = folder
+    return _local_folders[sc.applicationId]
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -16,8 +15,4 @@ def data_root():
 def spark():
     session = local_session(cores="*", shuffle_partitions=8, app="candela-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="candela-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(os.path.join(folder, "checkpoints"))
     yield session

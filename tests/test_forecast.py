@@ -1,13 +1,24 @@
 """Forecasting laws on synthetic bars with a planted dependence on one lagged return."""
 
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from candela.operators import models
 from candela.plans import forecast
 from tests.synthetic import bar_rows, write_root
 
 
+@pytest.fixture(scope="module", autouse=True)
+def short_race():
+    """Fewer settings and trees than in production; small fits mostly wait for the scheduler."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(models, "ROUNDS", ((2, 4), (8, 2)))
+        patch.setattr(models, "MOST_TREES", {"forest": 30, "boosting": 12})
+        yield
+
+
 @pytest.fixture(scope="module")
 def root(spark):
     rows = bar_rows("AAA", 330, seed=1) + bar_rows("BBB", 300, seed=2) + bar_rows("CCC", 109 + 50 - 50, seed=3)
@@ -49,6 +60,49 @@ def test_pooled_forest_laws_and_planted_signal(spark, root):
     assert forecast.pooled_feature_importance(spark, root).filter("rank = 1").first().feature == "return_lag_1"
 
 
+def test_boosted_trees_find_the_planted_signal(spark, root, tmp_path):
+    scored = forecast.pooled_boosting_backtest(spark, root, str(tmp_path / "run")).collect()
+    forest = forecast.pooled_forecast_backtest(spark, root).select("symbol", "date").collect()
+    assert sorted((r.symbol, r.date) for r in scored) == sorted(map(tuple, forest))
+    _, rows, split = forecast.pooled_model(spark, root, "boosting")
+    mean = models.known_before(rows, split).agg(F.avg("target_return")).first()[0]
+    assert sum((r.predicted_return - r.target_return) ** 2 for r in scored) < sum((mean - r.target_return) ** 2 for r in scored)
+    importance = spark.read.parquet(str(tmp_path / "run/importance")).orderBy("rank").collect()
+    assert importance[0].feature == "return_lag_1" and len(importance) == 20
+    accuracy = spark.read.parquet(str(tmp_path / "run/accuracy")).collect()
+    assert {r.symbol: r.n_test for r in accuracy} == dict(Counter(r.symbol for r in scored))
+
+
+def test_settings_race_scores_every_candidate_on_earlier_dates(spark, root):
+    found = forecast.pooled_settings_race(spark, root).collect()
+    for kind in ("forest", "boosting"):
+        mine = [r for r in found if r.model == kind]
+        assert sorted(r.candidate for r in mine) == list(range(1, models.ROUNDS[0][1] + 1))
+        last = [r for r in mine if r.n_estimators == models.ROUNDS[-1][0]]
+        assert len(last) == models.ROUNDS[-1][1]
+        best, = [r for r in mine if r.is_best]
+        assert best.mean_val_mae == min(r.mean_val_mae for r in last)
+    days = list(range(10))
+    assert models.date_folds(days) == [(4, 5), (6, 7), (8, 9)]
+    assert models.date_folds(days[:3]) == []
+
+
+def test_a_score_is_that_of_the_setting_shown(spark, root):
+    _, rows, split = forecast.pooled_model(spark, root)
+    train = forecast._assembled(models.known_before(rows, split)).persist()
+    days = forecast._dates(train)
+    shown = models.race("forest", train, days, rounds=((2, 3), (3, 1)))[0]
+    errors = []
+    for start, end in models.date_folds(days):
+        earlier = models.known_before(train, start)
+        assert earlier.agg(F.max("target_date")).first()[0] < start
+        later = models.predict(models.grow("forest", shown, shown["n_estimators"], earlier),
+                               train.filter(F.col("date").between(start, end))).collect()
+        errors.append(sum(abs(r.predicted_return - r.target_return) for r in later) / len(later))
+    train.unpersist()
+    assert shown["mean_val_mae"] == pytest.approx(sum(errors) / 3, rel=1e-9)
+
+
 def test_price_level_does_not_matter(spark):
     rows = bar_rows("AAA", 200, seed=1)
     doubled = [("TWO", r[1], *[2 * x for x in r[2:7]], *r[7:]) for r in rows]
