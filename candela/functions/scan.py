@@ -11,11 +11,15 @@ Both forms used by the indicators reduce to the linear recurrence
 Spark has no recursive window, and the closed form ``d^i * sum(u*d^-i)``
 overflows after a few thousand bars. So the series is cut into blocks of
 ``B`` rows. Inside a block the running sum is rescaled by ``d^-j`` (``j`` the
-row within the block, so the scale stays finite); the block then adds what all
-earlier blocks come to at its start, times ``d^(j+1)``. Old terms count even
-when they are tiny: after a long run of zeros nothing else is left, and the
-ratio of two such sums still matters. Everything stays in built-in window functions: one extra
-sort per block spec, no extra shuffle (``partitionBy(symbol, block)`` is
+row within the block, so the scale stays finite); the block then adds what
+earlier blocks come to at its start, times ``d^(j+1)``.
+
+A block weakens everything before it by ``d^B``, less than 1e-19. So of the
+earlier blocks, only the last one that ended in something other than zero and
+the one before it can matter, and each row looks up just these two ends. They
+may lie far back: after a long run of zeros nothing else is left, and the ratio
+of two such sums still counts. Everything stays in built-in window functions
+that share one sort, without an extra shuffle (``partitionBy(symbol, block)`` is
 satisfied by the hash partitioning on ``symbol``).
 """
 
@@ -45,23 +49,14 @@ def block_size(decays) -> int:
     raise ValueError("decay factors too far apart for one block size; scan them separately")
 
 
-def add_block_index(df: DataFrame, index: str, block: int, prefix: str) -> DataFrame:
-    """Block number and row-within-block for a 0-based per-symbol ``index``."""
-    return df.withColumns({
-        f"{prefix}_blk": F.floor(F.col(index) / F.lit(block)).cast("long"),
-        f"{prefix}_j": F.pmod(F.col(index), F.lit(block)).cast("long"),
-    })
-
-
 def decayed_sums(df: DataFrame, terms: dict[str, tuple[Column, float]], index: str = "i",
-                 partition: str = "symbol", order: str | None = None) -> DataFrame:
+                 partition: str = "symbol", keep_blocks: bool = False) -> DataFrame:
     """Adds, for every ``out -> (u, d)``, ``out = s[i]`` with ``s[i] = d*s[i-1] + u[i]``.
 
-    All series share one block size, so their block sums run in one window
-    pass and their carries in another. ``index`` must be the dense 0-based
-    row number in series order and every ``u`` non-NULL. ``order`` (default:
-    ``index``) may name the column the index was numbered by; the carry
-    window then shares its sort with other windows in that order.
+    All series share one block size and one sort. ``index`` must be the dense
+    0-based row number in series order and every ``u`` non-NULL. A call with
+    ``keep_blocks`` leaves its block columns in place, and the next call with the
+    same block size then needs no sort of its own.
     """
     plain = {out: u for out, (u, d) in terms.items() if d == 0.0}
     scanned = {out: (u, d) for out, (u, d) in terms.items() if d != 0.0}
@@ -72,33 +67,43 @@ def decayed_sums(df: DataFrame, terms: dict[str, tuple[Column, float]], index: s
         df = df.withColumns(plain)
     if not scanned:
         return df
-    block = block_size([d for _, d in scanned.values()])
-    df = add_block_index(df, index, block, "__scan")
-    j = F.col("__scan_j")
-    in_block = (Window.partitionBy(partition, "__scan_blk").orderBy(index)
+    try:
+        size = block_size([d for _, d in scanned.values()])
+    except ValueError:                                     # no common size: one series at a time
+        for out, term in scanned.items():
+            df = decayed_sums(df, {out: term}, index, partition)
+        return df
+    names = f"__block_{size}", f"__row_{size}"
+    if names[0] not in df.columns:
+        df = df.withColumns({names[0]: F.floor(F.col(index) / F.lit(size)).cast("long"),
+                             names[1]: F.pmod(F.col(index), F.lit(size)).cast("long")})
+    block, j = F.col(names[0]), F.col(names[1])
+    in_block = (Window.partitionBy(partition, names[0]).orderBy(index)
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    before = (Window.partitionBy(partition).orderBy(order or index)
+    # blocks follow the index, so this is series order, and the order that the rows are in already
+    before = (Window.partitionBy(partition).orderBy(names[0], index)
               .rowsBetween(Window.unboundedPreceding, -1))
-    local = {f"__local_{out}": F.sum(u * F.exp(F.lit(-math.log(d)) * j)).over(in_block) * F.exp(F.lit(math.log(d)) * j)
-             for out, (u, d) in scanned.items()}
-    df = df.withColumns(local)
+    log = {out: math.log(d) for out, (_, d) in scanned.items()}
+    df = df.withColumns({f"__in_{out}": F.sum(u * F.exp(F.lit(-log[out]) * j)).over(in_block) * F.exp(F.lit(log[out]) * j)
+                         for out, (u, _) in scanned.items()})
+    ended = j == size - 1
+    df = df.withColumns({f"__end_{out}": F.last(F.when(ended, F.col(f"__in_{out}")), ignorenulls=True).over(before)
+                         for out in scanned})
+    df = df.withColumns({f"__far_{out}": F.last(F.when(ended & (F.col(f"__in_{out}") != 0), F.struct(
+        block.alias("block"),
+        (F.col(f"__in_{out}") + F.coalesce(F.col(f"__end_{out}"), F.lit(0.0)) * F.lit(d ** size)).alias("value"))),
+        ignorenulls=True).over(before) for out, (_, d) in scanned.items()})
     carried = {}
-    for out, (_, d) in scanned.items():
-        loc = F.col(f"__local_{out}")
-        ends = F.collect_list(F.when(j == block - 1, loc)).over(before)
-        carry = _folded(ends, d ** block)
-        carried[out] = loc + carry * F.exp(F.lit(math.log(d)) * (j + 1))
-    df = df.withColumns(carried)
-    return df.drop("__scan_blk", "__scan_j", *local)
-
-
-def _folded(ends: Column, decay: float) -> Column:
-    """Sum of block-end values, each weakened by ``decay`` for every block after it."""
-    return F.aggregate(ends, F.lit(0.0), lambda total, end: total * F.lit(decay) + end)
+    for out in scanned:
+        far = F.col(f"__far_{out}")
+        since = (block - 1 - far["block"]) * size + j + 1
+        carried[out] = F.col(f"__in_{out}") + F.coalesce(far["value"] * F.exp(F.lit(log[out]) * since), F.lit(0.0))
+    df = df.withColumns(carried).drop(*[f"__{part}_{out}" for part in ("in", "end", "far") for out in scanned])
+    return df if keep_blocks else df.drop(*names)
 
 
 def decayed_sum(df: DataFrame, u: Column, d: float, out: str, index: str = "i",
-                partition: str = "symbol", block: int | None = None) -> DataFrame:
+                partition: str = "symbol") -> DataFrame:
     """Adds ``out = s[i]``, where ``s[i] = d*s[i-1] + u[i]`` within each ``partition``."""
     return decayed_sums(df, {out: (u, d)}, index, partition)
 

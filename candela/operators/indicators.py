@@ -91,8 +91,8 @@ def ema(bars: DataFrame, span: int = 20, x: str = "close", out: str = "ema", ord
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, x: str = "close",
          order: str = "date") -> DataFrame:
     df = with_index(bars, order, name="__i")
-    df = scan.recursive_ewm(df, x, 2.0 / (fast + 1), "__fast", index="__i")
-    df = scan.recursive_ewm(df, x, 2.0 / (slow + 1), "__slow", index="__i")
+    df = scan.decayed_sums(df, {"__fast": scan.recursive_terms(F.col(x), 2.0 / (fast + 1), "__i"),
+                                "__slow": scan.recursive_terms(F.col(x), 2.0 / (slow + 1), "__i")}, "__i", keep_blocks=True)
     df = df.withColumn("macd", F.col("__fast") - F.col("__slow"))
     df = scan.recursive_ewm(df, "macd", 2.0 / (signal + 1), "macd_signal", index="__i")
     return (df.withColumn("macd_hist", F.col("macd") - F.col("macd_signal"))
@@ -110,8 +110,7 @@ def rsi(bars: DataFrame, n: int = 14, x: str = "close", out: str = "rsi", order:
     move = F.coalesce(F.col(x) - F.lag(x).over(_w(order)), F.lit(0.0))
     df = df.withColumns({"__gain": F.greatest(move, F.lit(0.0)), "__loss": F.greatest(-move, F.lit(0.0))})
     d = 1.0 - 1.0 / n
-    df = scan.decayed_sum(df, F.col("__gain"), d, "__g", index="__i")
-    df = scan.decayed_sum(df, F.col("__loss"), d, "__l", index="__i")
+    df = scan.decayed_sums(df, {"__g": (F.col("__gain"), d), "__l": (F.col("__loss"), d)}, index="__i")
     ratio = F.try_divide(F.col("__g"), F.when(F.col("__l") > 0, F.col("__l")))
     value = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + ratio)
     return (df.withColumn(out, F.when(F.col("__i") >= n, value))
@@ -173,7 +172,7 @@ def add_all_indicators(bars: DataFrame, order: str = "date") -> DataFrame:
     df = df.withColumn("stoch_d", full_window(F.avg, "stoch_k", 3, order))
     close = F.col("close")
     d = 1.0 - 1.0 / 14
-    # every independent exponential mean in one block pass and one carry pass
+    # every independent exponential mean in one pass
     df = scan.decayed_sums(df, {
         "ema_20": scan.recursive_terms(close, 2.0 / 21, "__i"),
         "__fast": scan.recursive_terms(close, 2.0 / 13, "__i"),
@@ -181,10 +180,9 @@ def add_all_indicators(bars: DataFrame, order: str = "date") -> DataFrame:
         "__g": (F.col("__gain"), d),
         "__l": (F.col("__loss"), d),
         "__atr": (F.col("true_range"), d),
-    }, index="__i", order=order)
+    }, index="__i", keep_blocks=True)
     df = df.withColumn("macd", F.col("__fast") - F.col("__slow"))
-    df = scan.decayed_sums(df, {"macd_signal": scan.recursive_terms(F.col("macd"), 2.0 / 10, "__i")},
-                           index="__i", order=order)
+    df = scan.decayed_sums(df, {"macd_signal": scan.recursive_terms(F.col("macd"), 2.0 / 10, "__i")}, index="__i")
     df = df.withColumn("__atr", F.col("__atr") * scan.adjusted_norm(1.0 / 14, "__i"))
     ratio = F.try_divide(F.col("__g"), F.when(F.col("__l") > 0, F.col("__l")))
     df = df.withColumns({
