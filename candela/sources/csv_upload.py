@@ -6,8 +6,12 @@ the header row of every file is normalised, joined back to that file's
 lines by ``file_name``, and every field is bound by position to its
 header name. Nothing here collects a file to the driver.
 
+Fields may stand in double quotes, and then hold commas; a doubled quote inside
+them is one quote. A quoted field cannot run on to the next line.
+
 Outcomes per line: a typed bar; dropped (empty line, or a price missing);
-or quarantined with a reason (a date or number that does not parse). A file
+or quarantined with a reason (a date or number that does not parse, or a quote
+that does not close). A file
 whose header lacks a required price column yields no bars and is rejected,
 naming the missing columns.
 """
@@ -21,8 +25,11 @@ REQUIRED = ("Open", "High", "Low", "Close")
 NUMERIC = {"Open": "open", "High": "high", "Low": "low", "Close": "close", "Volume": "volume",
            "Adj Close": "adj_close"}
 KNOWN = set(NUMERIC) | {"Date", "Symbol", "Ticker"}
-DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy", "yyyy-MM-dd HH:mm:ss")
-NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy", "yyyy-MM-dd '00:00:00'")
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+|[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?)([eE][+-]?[0-9]+)?$"
+# a comma and its field, in quotes or without
+FIELD = r',(\s*+"[^"]*+(?:""[^"]*+)*+"\s*+(?=,|$)|(?!\s*+")[^,]*+)'
+BAD_QUOTES = "unbalanced quotes"
 NULL_TOKENS = ("", "nan", "null")
 
 
@@ -45,10 +52,20 @@ def null_if_blank(text: Column) -> Column:
     return F.when(F.lower(t).isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(t)
 
 
+def split_fields(line: Column) -> Column:
+    """Fields of a CSV line; NULL where a quote does not close."""
+    whole = F.concat(F.lit(","), line)
+    fields = F.transform(F.regexp_extract_all(whole, F.lit(FIELD), F.lit(1)), lambda f: F.when(
+        F.trim(f).startswith('"'), F.replace(F.regexp_extract(f, r'(?s)"(.*)"', 1), F.lit('""'), F.lit('"'))).otherwise(f))
+    return (F.when(~line.contains('"'), F.split(line, ","))
+            .when(whole.rlike(f"^(?:{FIELD})++$"), fields))
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """``(file_name, names)``: each file's normalised header names in column order."""
     return (lines.filter(F.col("line_no") == 1)
-            .select("file_name", F.transform(F.split("line", ","), lambda h: title_case(F.trim(h))).alias("names")))
+            .select("file_name", F.transform(F.coalesce(split_fields(F.col("line")), F.split("line", ",")),
+                                             lambda h: title_case(F.trim(h))).alias("names")))
 
 
 def missing_columns() -> Column:
@@ -89,15 +106,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     accepted = hdr.filter(F.size(missing_columns()) == 0)
     data = (lines.filter((F.col("line_no") > 1) & (F.trim(F.col("line")) != ""))
             .join(accepted, "file_name")
-            .withColumn("fields", F.split("line", ",")))
+            .withColumn("fields", split_fields(F.col("line"))))
     texts = {col: _field(h) for h, col in NUMERIC.items()}
     date_text = _field("Date")
     parsed_date = F.coalesce(*[F.to_date(F.try_to_timestamp(date_text, F.lit(fmt))) for fmt in DATE_FORMATS])
     # a cast alone would also take "1d", "2f" and "Infinity"
-    values = {col: F.when(F.col(f"__t_{col}").rlike(NUMBER), F.col(f"__t_{col}").try_cast("double"))
+    values = {col: F.when(F.col(f"__t_{col}").rlike(NUMBER), F.replace(F.col(f"__t_{col}"), F.lit(",")).try_cast("double"))
               for col in NUMERIC.values()}
     df = data.withColumns({f"__t_{c}": t for c, t in texts.items()}).withColumn("__t_date", date_text)
     bad = F.filter(F.array(
+        F.when(F.col("fields").isNull(), F.lit(BAD_QUOTES)),
         F.when(F.col("__t_date").isNotNull() & F.col("date").isNull(), F.lit("unparseable date")),
         *[F.when(F.col(f"__t_{c}").isNotNull() & F.col(c).isNull(), F.lit(f"unparseable {c}"))
           for c in NUMERIC.values()]), lambda x: x.isNotNull())
@@ -115,15 +133,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "adj_close", extra.alias("extra"), bad.alias("bad"))
 
 
-def load_ohlcv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(bars, quarantined, rejected)`` from uploaded CSV lines.
-
-    bars: one row per parsed line with all four prices; quarantined:
-    ``(file_name, line_no, line, reason)``; rejected: ``(file_name, missing, reason)``.
-    """
-    parsed = parse_lines(lines)
-    clean = parsed.filter(F.size("bad") == 0)
-    bars = clean.dropna(subset=["open", "high", "low", "close"]).drop("bad", "line")
-    quarantined = (parsed.filter(F.size("bad") > 0)
-                   .select("file_name", "line_no", "line", F.array_join("bad", "; ").alias("reason")))
-    return bars, quarantined, rejected_files(headers(lines))
+def outcomes(lines: DataFrame) -> DataFrame:
+    """Parsed lines that count, each with its ``reason`` for quarantine (NULL: a typed bar with all four prices)."""
+    reason = F.when(F.size("bad") > 0, F.array_join("bad", "; "))
+    parsed = parse_lines(lines).withColumn("reason", reason).drop("bad")
+    whole = F.lit(True)
+    for price in ("open", "high", "low", "close"):
+        whole &= F.col(price).isNotNull()
+    return parsed.filter(F.col("reason").isNotNull() | whole).withColumn(
+        "line", F.when(F.col("reason").isNotNull(), F.col("line")))

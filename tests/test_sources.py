@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from candela.plans import ingest, risk, valuation
+from candela.plans import analysis, ingest, risk, valuation
 from candela.operators import options as opt
 from candela.sources import vendor_bars
 from candela.sources.tables import read_table
@@ -30,7 +30,7 @@ def test_csv_loose_headers_missing_columns_and_quarantine(spark):
                                           "01/05/2024,1,2,0.5,1.5,100,spy",
                                           "01/08/2024,1,2,0.5,1.5,NaN,spy"]))
     root = write_root(spark, {"upload_lines": upload})
-    out = tempfile.mkdtemp(prefix="csv-")
+    out = f"{tempfile.mkdtemp(prefix='csv-')}/new"
     bars = {(r.file_name, r.line_no): r for r in ingest.load_ohlcv_csv(spark, root, out=out).collect()}
     assert set(bars) == {("abc_history_1.csv", 2), ("abc_history_1.csv", 5), ("q_history_3.csv", 2),
                          ("q_history_3.csv", 3)}
@@ -46,6 +46,32 @@ def test_csv_loose_headers_missing_columns_and_quarantine(spark):
     assert [(r.file_name, r.line_no) for r in quarantined] == [("abc_history_1.csv", 6)]
 
 
+def test_csv_quotes_and_times_of_day(spark):
+    # invented upload: a quoted number with a comma, a quoted note with a comma and a quote, an open quote
+    upload = lines("abc_1.csv", ['"Date",Open,High, "Low" ,Close,Note',
+                                 '2024-01-02,"1,234.50",1300,1200,1250.5,"said ""up"", then left"',
+                                 '2024-01-03,10,11,9,10,"',
+                                 '2024-01-04 00:00:00,"10",11,9,10,5" wide',
+                                 '2024-01-05 15:30:00,10,11,9,10,',
+                                 '2024-01-06,10,11,9,"12,34",',
+                                 ',,,,,',
+                                 ',1,1,1,1,""'])
+    root, out = write_root(spark, {"upload_lines": upload}), f"{tempfile.mkdtemp(prefix='csv-')}/new"
+    bars = {r.line_no: r for r in ingest.load_ohlcv_csv(spark, root, out=out).collect()}
+    assert set(bars) == {2, 4, 8}
+    assert (bars[2].open, bars[2].low, bars[2].extra) == (1234.5, 1200.0, {"Note": 'said "up", then left'})
+    assert (bars[4].open, bars[4].date, bars[4].extra) == (10.0, dt.date(2024, 1, 4), {"Note": '5" wide'})
+    assert (bars[8].date, bars[8].extra) == (None, {"Note": None})
+    reasons = {r.line_no: r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert set(reasons) == {3, 5, 6} and "quotes" in reasons[3] and "date" in reasons[5] and "close" in reasons[6]
+
+
+def test_csv_without_any_accepted_file(spark):
+    root = write_root(spark, {"upload_lines": lines("abc_1.csv", ["Date,Open", "2024-01-02,1"])})
+    assert ingest.load_ohlcv_csv(spark, root).collect() == []
+    assert analysis.upload_analysis(spark, root).collect() == []
+
+
 def bar(symbol, day, close, fetched, volume=1.0):
     return (symbol, dt.date(2024, 1, day), close, close, close, close, close, volume,
             dt.datetime(2024, 2, 1, fetched))
