@@ -25,6 +25,10 @@ INDICATOR_COLUMNS = (
     "daily_return", "volatility_20",
 )
 
+#: what the exponential means need to go on from a bar; ``position`` counts bars from 0
+STATE_COLUMNS = ("position", "fast_mean", "slow_mean", "gain_sum", "loss_sum", "range_sum")
+LONGEST_WINDOW = 50
+
 
 def _w(order: str, key: str = "symbol") -> Window:
     return Window.partitionBy(key).orderBy(order)
@@ -139,15 +143,36 @@ def drawdown_series(bars: DataFrame, order: str = "date") -> DataFrame:
     return df.withColumn("drawdown", F.try_divide(F.col("growth"), F.when(peak != 0, peak)) - F.lit(1.0))
 
 
-def add_all_indicators(bars: DataFrame, order: str = "date") -> DataFrame:
+def add_all_indicators(bars: DataFrame, order: str = "date", resumable: bool = False) -> DataFrame:
     """Appends the fifteen standard indicator columns; drops no rows.
 
     sma 20/50, ema 20, rsi 14, macd 12/26/9, bollinger 20/2, atr 14,
     stochastic 14/3, daily return and 20-bar annualised volatility.
+
+    With ``resumable``, bars also carry ``STATE_COLUMNS``. Rows that come with a
+    ``position`` are earlier results: if a symbol's last ``LONGEST_WINDOW`` of
+    them stand before its new bars, those get the values of a run over its whole
+    history. The indicators of the earlier rows themselves are then not meant
+    for use.
     """
-    cols = list(bars.columns)
+    values = [c for c in bars.columns if c not in INDICATOR_COLUMNS + STATE_COLUMNS]
     w = _w(order)
-    df = bars.withColumn("__i", (F.row_number().over(w) - 1).cast("long"))
+    df = bars.withColumn("__n", (F.row_number().over(w) - 1).cast("long"))
+    old = F.col("__old")
+    if resumable and "position" in bars.columns:
+        df = df.withColumns({"__old": F.col("position").isNotNull(),
+                             "__i": F.col("__n") + F.coalesce(F.first("position").over(w), F.lit(0))})
+        df = df.withColumn("__start", old & ~F.coalesce(F.lead("__old").over(w), F.lit(False)))
+        df = df.withColumns({f"__from_{c}": F.col(c) for c in ("ema_20", "macd_signal", *STATE_COLUMNS[1:])})
+
+        def resumed(term: tuple[Column, float], state: str) -> tuple[Column, float]:
+            u, decay = term
+            return F.when(F.col("__start"), F.col(f"__from_{state}")).when(old, 0.0).otherwise(u), decay
+    else:
+        df = df.withColumn("__i", F.col("__n"))
+
+        def resumed(term: tuple[Column, float], state: str) -> tuple[Column, float]:
+            return term
     prev = F.lag("close").over(w)
     move = F.coalesce(F.col("close") - prev, F.lit(0.0))
     hl = F.col("high") - F.col("low")
@@ -157,7 +182,7 @@ def add_all_indicators(bars: DataFrame, order: str = "date") -> DataFrame:
         "__loss": F.greatest(-move, F.lit(0.0)),
         "true_range": F.greatest(hl, F.abs(F.col("high") - prev), F.abs(F.col("low") - prev)),
         "sma_20": full_window(F.avg, "close", 20, order),
-        "sma_50": full_window(F.avg, "close", 50, order),
+        "sma_50": full_window(F.avg, "close", LONGEST_WINDOW, order),
         "__sd20": full_window(F.stddev_samp, "close", 20, order),
         "__ll": full_window(F.min, "low", 14, order),
         "__hh": full_window(F.max, "high", 14, order),
@@ -174,20 +199,21 @@ def add_all_indicators(bars: DataFrame, order: str = "date") -> DataFrame:
     d = 1.0 - 1.0 / 14
     # every independent exponential mean in one pass
     df = scan.decayed_sums(df, {
-        "ema_20": scan.recursive_terms(close, 2.0 / 21, "__i"),
-        "__fast": scan.recursive_terms(close, 2.0 / 13, "__i"),
-        "__slow": scan.recursive_terms(close, 2.0 / 27, "__i"),
-        "__g": (F.col("__gain"), d),
-        "__l": (F.col("__loss"), d),
-        "__atr": (F.col("true_range"), d),
-    }, index="__i", keep_blocks=True)
-    df = df.withColumn("macd", F.col("__fast") - F.col("__slow"))
-    df = scan.decayed_sums(df, {"macd_signal": scan.recursive_terms(F.col("macd"), 2.0 / 10, "__i")}, index="__i")
-    df = df.withColumn("__atr", F.col("__atr") * scan.adjusted_norm(1.0 / 14, "__i"))
-    ratio = F.try_divide(F.col("__g"), F.when(F.col("__l") > 0, F.col("__l")))
+        "ema_20": resumed(scan.recursive_terms(close, 2.0 / 21, "__i"), "ema_20"),
+        "fast_mean": resumed(scan.recursive_terms(close, 2.0 / 13, "__i"), "fast_mean"),
+        "slow_mean": resumed(scan.recursive_terms(close, 2.0 / 27, "__i"), "slow_mean"),
+        "gain_sum": resumed((F.col("__gain"), d), "gain_sum"),
+        "loss_sum": resumed((F.col("__loss"), d), "loss_sum"),
+        "range_sum": resumed((F.col("true_range"), d), "range_sum"),
+    }, index="__n", keep_blocks=True)
+    df = df.withColumn("macd", F.col("fast_mean") - F.col("slow_mean"))
+    df = scan.decayed_sums(df, {"macd_signal": resumed(scan.recursive_terms(F.col("macd"), 2.0 / 10, "__i"), "macd_signal")},
+                           index="__n")
+    ratio = F.try_divide(F.col("gain_sum"), F.when(F.col("loss_sum") > 0, F.col("loss_sum")))
     df = df.withColumns({
         "macd_hist": F.col("macd") - F.col("macd_signal"),
         "rsi_14": F.when(F.col("__i") >= 14, F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + ratio)),
-        "atr_14": F.when(F.col("__i") >= 13, F.col("__atr")),
+        "atr_14": F.when(F.col("__i") >= 13, F.col("range_sum") * scan.adjusted_norm(1.0 / 14, "__i")),
+        "position": F.col("__i"),
     })
-    return df.select(*cols, *INDICATOR_COLUMNS)
+    return df.select(*values, *INDICATOR_COLUMNS, *(STATE_COLUMNS if resumable else ()))

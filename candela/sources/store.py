@@ -61,9 +61,8 @@ def read_current(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(f"{path}/v={done[-1]}")
 
 
-def read_partitions(spark: SparkSession, path: str, schema: StructType, partition_by: list[str],
-                    wanted: set[tuple[str, ...]] | None = None) -> DataFrame:
-    """Each partition as of the newest committed version that holds it; only the ``wanted`` values, if given."""
+def newest_partitions(spark: SparkSession, path: str, partition_by: list[str]) -> dict[tuple[str, ...], int]:
+    """The newest committed version that holds each partition."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([path, "v=*", *[f"{c}=*" for c in partition_by]]))
     found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder) or []
     done = set(committed_versions(spark, path))
@@ -71,12 +70,18 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType, partitio
     for status in found:
         version, *values = [part.split("=", 1)[1] for part in
                             status.getPath().toString().split("/")[-1 - len(partition_by):]]
-        if int(version) in done and (wanted is None or tuple(values) in wanted):
+        if int(version) in done:
             newest[tuple(values)] = max(int(version), newest.get(tuple(values), 0))
-    if not newest:
-        return spark.createDataFrame([], schema)
+    return newest
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType, partition_by: list[str],
+                    wanted: set[tuple[str, ...]] | None = None) -> DataFrame:
+    """Each partition as of the newest committed version that holds it; only the ``wanted`` values, if given."""
     folders = ["/".join([path, f"v={v}", *[f"{c}={x}" for c, x in zip(partition_by, values)]])
-               for values, v in newest.items()]
+               for values, v in newest_partitions(spark, path, partition_by).items() if wanted is None or values in wanted]
+    if not folders:
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
