@@ -171,19 +171,22 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["good", "lines"])
 
 
-def train(rated: DataFrame, texts: int = TEXTS_LEARNED) -> tuple[np.ndarray, np.ndarray] | None:
-    """Learns from ``key, text, good``: about ``texts`` texts of each kind, chosen by the hash of ``key``.
+def train(docs: DataFrame, labels: DataFrame, texts: int = TEXTS_LEARNED) -> tuple[np.ndarray, np.ndarray] | None:
+    """Learns from the ``doc_id, text`` that ``labels`` (``doc_id, quality``) rates 1 (good) or 0.
 
-    What is gathered is bounded by ``texts`` and ``LINES_LEARNED``. Without texts
-    of both kinds there is no model.
+    About ``texts`` documents of each kind are used, chosen by the hash of their
+    id. So what is broadcast and gathered is bounded by ``texts`` and
+    ``LINES_LEARNED``. Without texts of both kinds there is no model.
     """
-    ensure_package_on_workers(rated.sparkSession)
-    rated = rated.filter(F.col("good").isNotNull() & F.col("text").isNotNull())
+    ensure_package_on_workers(docs.sparkSession)
+    rated = labels.filter(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(
+        (F.min("quality") == 1).alias("good"))
     sizes = {r.good: r["count"] for r in rated.groupBy("good").count().collect()}
     if len(sizes) < 2:
         return None
     share = F.when(F.col("good"), texts / sizes[True]).otherwise(texts / sizes[False])
-    chosen = rated.filter(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < share * (1 << 30)).select("text", "good")
+    chosen = rated.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "good")
     found = chosen.mapInArrow(_lines, "good boolean, lines binary").collect()
     found.sort(key=lambda r: (r.good, r.lines))             # the same order whatever the partitions
     if len({r.good for r in found}) < 2:
@@ -226,14 +229,8 @@ def judge(docs: DataFrame, model: tuple[np.ndarray, np.ndarray] | None) -> DataF
     return map_texts(docs, _judged(model), ", ".join(added))
 
 
-def rated_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``key, text, good`` of the documents that ``labels`` (``doc_id, quality``) rates 0 or 1."""
-    rated = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    return docs.select("doc_id", "text").join(rated, "doc_id").select(F.col("doc_id").alias("key"), "text", "good")
-
-
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Figures and verdict of every document, with a model learned from the rated ones."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    model = train(rated_texts(docs, spark.read.parquet(f"{root}/labels.parquet")))
+    model = train(docs, spark.read.parquet(f"{root}/labels.parquet"))
     return judge(docs.select("doc_id", "text"), model).drop("text")

@@ -60,12 +60,14 @@ def test_learned_model_tells_menus_from_prose(spark):
         rnd.shuffle(lines)
         return "\n".join(lines)
 
-    rated = spark.createDataFrame([(i, text(i % 2 == 0, i % 3), i % 2 == 0) for i in range(200)] + [(None, None, True), (999, "x", None)],
-                                  "key bigint, text string, good boolean")
-    model = q.train(rated)
+    docs = spark.createDataFrame([(i, text(i % 2 == 0, i % 3)) for i in range(200)] + [(None, None), (998, None), (999, "x")],
+                                 "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(200)] + [(None, 1), (998, 0), (999, None), (5000, 1)],
+                                   "doc_id bigint, quality int")
+    model = q.train(docs, labels)
     fresh = spark.createDataFrame([(i, text(i % 2 == 0, 3)) for i in range(100)], "doc_id bigint, text string")
     got = q.judge(fresh, model).collect()
     assert all(r.kept == (r.doc_id % 2 == 0) for r in got)
     sentences = [sum(len(x.split()) for x in r.text.split("\n") if x.endswith(".")) / r.n_words for r in got]
     assert np.mean([abs(r.content_share - share) for r, share in zip(got, sentences)]) < 0.02
-    assert q.train(rated.filter("good")) is None
+    assert q.train(docs, labels.filter("quality = 1")) is None
