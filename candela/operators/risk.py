@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
@@ -20,6 +20,7 @@ from candela.operators.indicators import TRADING_DAYS, drawdown_series, simple_r
 RISK_FREE = 0.06
 CONFIDENCE = 0.95
 BENCHMARK = "^BRDX"
+ROUNDING = 1e-12          # a return this close to a bound has not passed it
 
 
 def returns(bars: DataFrame, order: str = "date", name: str = "daily_return") -> DataFrame:
@@ -122,3 +123,40 @@ def risk_summary(bars: DataFrame, benchmark: str | None = BENCHMARK, rf: float =
     paired = r.isNotNull() & F.col("benchmark_return").isNotNull()
     aggs.append(beta_expr(F.when(paired, r), F.when(paired, F.col("benchmark_return"))).alias("beta"))
     return joined.groupBy("symbol").agg(*aggs)
+
+
+def var_breaches(returns: DataFrame, n: int = TRADING_DAYS, confidence: float = CONFIDENCE) -> DataFrame:
+    """How often a return fell below the value at risk of the ``n`` returns before it, per symbol."""
+    r = F.col("daily_return")
+    before = Window.partitionBy("symbol").orderBy("date").rowsBetween(-n, -1)
+    tested = (returns.filter(r.isNotNull()).withColumns({
+        "known": F.count(r).over(before),
+        "historical": F.percentile(r, 1.0 - confidence).over(before),
+        "parametric": F.avg(r).over(before) + F.lit(norm_ppf(1.0 - confidence)) * F.stddev_samp(r).over(before)})
+        .filter(F.col("known") == n))
+    kinds = ("historical", "parametric")
+    found = tested.groupBy("symbol").agg(F.count("*").alias("n_tested"), *[
+        F.count_if(r < F.col(kind) - ROUNDING).alias(f"{kind}_breaches") for kind in kinds])
+    return found.select("symbol", "n_tested", *[c for kind in kinds for c in (
+        F.col(f"{kind}_breaches"), (F.col(f"{kind}_breaches") / F.col("n_tested")).alias(f"{kind}_rate"))])
+
+
+def hedge_ratios(returns: DataFrame, hedges: DataFrame, least: int = 60) -> DataFrame:
+    """Every symbol against every other one in ``hedges`` (``symbol``), over the dates on which both have a return.
+
+    Pairs with fewer than ``least`` dates, or with a side that never moves, are
+    left out. Joined rows go straight into partial sums of their pair.
+    """
+    r = returns.filter(F.col("daily_return").isNotNull()).select("symbol", "date", F.col("daily_return").alias("own"))
+    other = r.join(hedges.select("symbol").distinct(), "symbol", "left_semi").select(
+        F.col("symbol").alias("hedge"), "date", F.col("own").alias("other"))
+    pairs = r.join(other, "date").filter(F.col("symbol") != F.col("hedge")).groupBy("symbol", "hedge").agg(
+        F.count("*").alias("n_obs"), F.covar_samp("own", "other").alias("both"), F.var_samp("own").alias("own"),
+        F.var_samp("other").alias("other"), *[f(c).alias(f"{name}_{c}") for c in ("own", "other")
+                                              for name, f in (("low", F.min), ("high", F.max))])
+    moving = (F.col("low_own") < F.col("high_own")) & (F.col("low_other") < F.col("high_other"))
+    best = Window.partitionBy("symbol").orderBy(F.desc("variance_removed"), "hedge")
+    return pairs.filter((F.col("n_obs") >= least) & moving & (F.col("own") > 0) & (F.col("other") > 0)).select(
+        "symbol", "hedge", "n_obs", (F.col("both") / F.col("other")).alias("hedge_ratio"),
+        F.least(F.lit(1.0), F.col("both") / F.col("own") * (F.col("both") / F.col("other"))).alias("variance_removed")
+    ).withColumn("rank", F.row_number().over(best))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import forecast as fc
 from candela.operators import models
+from candela.operators import risk as rk
 from candela.operators.indicators import add_all_indicators
 from candela.session import input_fingerprint, run_folder, table_path
 from candela.sources.bars import read_clean_bars
@@ -160,6 +161,37 @@ def pooled_settings_race(spark: SparkSession, root: str) -> DataFrame:
     return found[0].unionByName(found[1]).drop("path")
 
 
+def strategy_returns(scored: DataFrame) -> DataFrame:
+    """``strategy, date, daily_return``: following the forecast's sign in every symbol, and holding all of them."""
+    day = scored.groupBy("date").agg(F.avg(F.signum("predicted_return") * F.col("target_return")).alias("forecast"),
+                                     F.avg("target_return").alias("hold"))
+    return day.unpivot("date", ["forecast", "hold"], "strategy", "daily_return").select("strategy", "date", "daily_return")
+
+
+def strategy_summary(daily: DataFrame) -> DataFrame:
+    """Return and risk of each strategy, from its level that starts at 1 and compounds the daily returns."""
+    so_far = Window.partitionBy("strategy").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    r = F.col("daily_return")
+    daily = daily.withColumn("level", F.product(1 + r).over(so_far))
+    peak = F.greatest(F.lit(1.0), F.max("level").over(so_far))
+    return daily.withColumn("drawdown", F.col("level") / peak - 1).groupBy("strategy").agg(
+        F.count("*").alias("n_days"), (F.max_by("level", "date") - 1).alias("total_return"),
+        rk.volatility_expr(r).alias("annualized_volatility"), rk.sharpe_expr(r).alias("sharpe_ratio"),
+        rk.sortino_expr(r).alias("sortino_ratio"), F.min("drawdown").alias("max_drawdown"),
+        rk.historical_var_expr(r).alias("historical_var"), rk.parametric_var_expr(r).alias("parametric_var"))
+
+
+def forecast_strategy(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What following the pooled forecast would have returned, against holding everything, without trading costs.
+
+    Both strategies' daily returns go to the new folder ``out``.
+    """
+    out = out or run_folder(spark, "forecast_strategy")
+    daily = strategy_returns(pooled_forecast_backtest(spark, root))
+    daily.write.parquet(out)
+    return strategy_summary(spark.read.schema(daily.schema).parquet(out))
+
+
 def pooled_forecast_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of the pooled forecast for each symbol."""
     return fc.backtest_metrics(pooled_forecast_backtest(spark, root)).select(

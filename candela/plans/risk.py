@@ -157,3 +157,14 @@ def weekly_risk_summary(spark: SparkSession, root: str, benchmark: str = rk.BENC
     weeks = weekly_bars(read_clean_bars(spark, root)).withColumnRenamed("week", "date")
     counted = weeks.groupBy("symbol").agg(F.count("*").alias("n_weeks"))
     return counted.join(rk.risk_summary(weeks, benchmark), "symbol")
+
+
+def var_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Whether both value-at-risk figures hold: the share of returns below the one of the year before."""
+    return rk.var_breaches(_returns(spark, root))
+
+
+def hedge_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """The futures that best hedge each symbol, ranked by the share of variance that they remove."""
+    futures = read_table(spark, root, "instruments").filter(F.col("asset_class") == "future")
+    return rk.hedge_ratios(_returns(spark, root), futures)
