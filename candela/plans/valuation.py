@@ -73,15 +73,19 @@ def option_payoff_grid(spark: SparkSession, root: str, points: int = 100) -> Dat
     return opt.payoff_grid(priced, points)
 
 
-def chain_implied_volatility(spark: SparkSession, root: str, rate: float = CHAIN_RATE) -> DataFrame:
-    """Implied volatility of every chain quote from its last price (no dividend)."""
+def solved_chain(spark: SparkSession, root: str, rate: float = CHAIN_RATE) -> DataFrame:
+    """All chain quotes with the volatility ``iv`` implied by their last price (no dividend)."""
     ensure_package_on_workers(spark)
-    q = read_table(spark, root, "option_chain_quotes")
     t = F.datediff(F.col("expiry"), F.col("quote_date")).cast("double") / F.lit(opt.DAYS_PER_YEAR)
-    iv = opt.implied_volatility(F.col("last_price"), F.col("underlying_price"), F.col("strike"), t,
-                                F.lit(rate), F.lit(0.0), opt.is_call(F.col("option_type")))
-    return q.select("quote_id", "symbol", "contract_code", "quote_date",
-                    F.col("implied_volatility").alias("vendor_iv"), iv.alias("iv"))
+    return read_table(spark, root, "option_chain_quotes").withColumn("iv", opt.implied_volatility(
+        F.col("last_price"), F.col("underlying_price"), F.col("strike"), t, F.lit(rate), F.lit(0.0),
+        opt.is_call(F.col("option_type"))))
+
+
+def chain_implied_volatility(spark: SparkSession, root: str, rate: float = CHAIN_RATE) -> DataFrame:
+    """Implied volatility of every chain quote, beside the vendor's."""
+    return solved_chain(spark, root, rate).select(
+        "quote_id", "symbol", "contract_code", "quote_date", F.col("implied_volatility").alias("vendor_iv"), "iv")
 
 
 def atm_option_marks(spark: SparkSession, root: str) -> DataFrame:
