@@ -129,11 +129,14 @@ def var_breaches(returns: DataFrame, n: int = TRADING_DAYS, confidence: float =
     """How often a return fell below the value at risk of the ``n`` returns before it, per symbol."""
     r = F.col("daily_return")
     before = Window.partitionBy("symbol").orderBy("date").rowsBetween(-n, -1)
+    # the interpolated quantile of so few values is quicker to read from a sorted array than to aggregate
+    place = (n - 1) * (1.0 - confidence)
+    low, high = (F.try_element_at("past", F.lit(int(place) + i)) for i in (1, 2))
     tested = (returns.filter(r.isNotNull()).withColumns({
         "known": F.count(r).over(before),
-        "historical": F.percentile(r, 1.0 - confidence).over(before),
+        "past": F.sort_array(F.collect_list(r).over(before)),
         "parametric": F.avg(r).over(before) + F.lit(norm_ppf(1.0 - confidence)) * F.stddev_samp(r).over(before)})
-        .filter(F.col("known") == n))
+        .filter(F.col("known") == n).withColumn("historical", low + (high - low) * F.lit(place - int(place))))
     kinds = ("historical", "parametric")
     found = tested.groupBy("symbol").agg(F.count("*").alias("n_tested"), *[
         F.count_if(r < F.col(kind) - ROUNDING).alias(f"{kind}_breaches") for kind in kinds])

@@ -9,16 +9,24 @@ from candela.operators import options as opt
 from candela.operators import risk as rk
 from candela.operators.indicators import rolling_volatility
 from candela.plans.valuation import solved_chain
-from candela.session import run_folder
+from candela.session import run_folder, shuffle_tasks
 from candela.sources.bars import read_clean_bars
 from candela.sources.tables import read_table
 
 EQUALLY_NEAR = 1e-9
+DATE_PARTS = 16
 
 
 def scenario_gains(book: DataFrame, returns: DataFrame) -> DataFrame:
-    """``symbol, date, pnl``: what priced contracts gain if their underlying repeats the return of each past date."""
-    moved = book.join(returns.select("symbol", "date", "daily_return"), "symbol").withColumn(
+    """``symbol, date, pnl``: what priced contracts gain if their underlying repeats the return of each past date.
+
+    The dates are dealt into parts, and each part meets all contracts of its
+    symbol, so that a busy underlying keeps several tasks at work.
+    """
+    tasks = shuffle_tasks(book.sparkSession)
+    dates = returns.select("symbol", "date", "daily_return", F.pmod(F.unix_date("date"), F.lit(DATE_PARTS)).alias("part"))
+    held = book.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(DATE_PARTS - 1))))
+    moved = held.repartition(tasks, "symbol", "part").join(dates.repartition(tasks, "symbol", "part"), ["symbol", "part"]).withColumn(
         "moved", F.col("spot") * (1 + F.col("daily_return")))
     # summed up map-side: a busy underlying costs one row for each date and task, not for each contract
     return opt.with_price(moved, spot="moved").groupBy("symbol", "date").agg(F.sum(F.col("price") - F.col("value")).alias("pnl"))

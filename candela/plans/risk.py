@@ -9,7 +9,7 @@ from candela.operators import correlation
 from candela.operators import risk as rk
 from candela.operators.indicators import drawdown_series
 from candela.operators.resample import weekly_bars
-from candela.session import table_path
+from candela.session import shuffle_tasks, table_path
 from candela.sources.bars import clean_daily_bars, read_clean_bars
 from candela.sources.store import commit
 from candela.sources.tables import read_table
@@ -161,7 +161,8 @@ def weekly_risk_summary(spark: SparkSession, root: str, benchmark: str = rk.BENC
 
 def var_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Whether both value-at-risk figures hold: the share of returns below the one of the year before."""
-    return rk.var_breaches(_returns(spark, root))
+    # each return takes the quantile of the year before it: much work for few bytes
+    return rk.var_breaches(_returns(spark, root).repartition(shuffle_tasks(spark), "symbol"))
 
 
 def hedge_ratios(spark: SparkSession, root: str) -> DataFrame:

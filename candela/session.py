@@ -52,6 +52,15 @@ def work_dir(spark: SparkSession) -> str:
     return _local_folders[sc.applicationId]
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Tasks that the session gives a shuffle.
+
+    Named in ``repartition``, the number stays as it is; otherwise Spark joins
+    small partitions into few tasks, which is slow where little data takes much work.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the work dir for one run's output."""
     return f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
