@@ -142,3 +142,14 @@ def outcomes(lines: DataFrame) -> DataFrame:
         whole &= F.col(price).isNotNull()
     return parsed.filter(F.col("reason").isNotNull() | whole).withColumn(
         "line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+
+def load_ohlcv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(bars, quarantined, rejected)`` from uploaded CSV lines, for use without storing them.
+
+    bars: one row per parsed line with all four prices; quarantined:
+    ``(file_name, line_no, line, reason)``; rejected: ``(file_name, missing, reason)``.
+    """
+    parsed = outcomes(lines)
+    quarantined = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return parsed.filter(F.col("reason").isNull()).drop("line", "reason"), quarantined, rejected_files(headers(lines))
