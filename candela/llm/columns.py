@@ -16,6 +16,11 @@ def columns(df: DataFrame, *without: str) -> list[Column]:
     return [F.col(quoted(c)) for c in df.columns if c not in without]
 
 
+def plain_names(df: DataFrame, *read: str) -> DataFrame:
+    """The same columns in the same order, all but those ``read`` under names that no operator uses."""
+    return df.toDF(*[c if c in read else f"carried_{i}" for i, c in enumerate(df.columns)])
+
+
 def map_texts(df: DataFrame, task, added: str) -> DataFrame:
     """``mapInArrow`` for a task that reads ``text`` and appends the columns ``added`` (a schema).
 
@@ -24,6 +29,6 @@ def map_texts(df: DataFrame, task, added: str) -> DataFrame:
     """
     new = [part.split()[0] for part in added.split(", ")]
     df = df.select(*columns(df, *new))
-    travelling = df.toDF(*[c if c == "text" else f"carried_{i}" for i, c in enumerate(df.columns)])
+    travelling = plain_names(df, "text")
     types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in travelling.schema)
     return travelling.mapInArrow(task, f"{types}, {added}").toDF(*df.columns, *new)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from candela.functions.shipping import ensure_package_on_workers
 from candela.llm.arrays import lower_ascii, text_batches, text_bytes
+from candela.llm.columns import plain_names
 from candela.session import run_folder
 
 UNKNOWN = "und"
@@ -174,6 +175,12 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
     return docs.mapInArrow(_predict(model), f"{types}, lang_pred string, score double, rejected boolean")
 
 
+def drop_unknown(docs: DataFrame, model: dict) -> DataFrame:
+    """The rows, with all their columns, whose ``text`` is in a language that the model knows."""
+    plain = plain_names(docs, "text")
+    return identify(plain, model).filter(~F.col("rejected")).select(*plain.columns).toDF(*docs.columns)
+
+
 def held_out(doc_id: Column) -> Column:
     """A third of the documents, by checksum of their id, is kept for measuring accuracy."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))

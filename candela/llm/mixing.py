@@ -1,78 +1,98 @@
 """Interleaving sources in proportion to target weights, by proportionate-fair scheduling.
 
-Documents of a source form blocks. A source with weight w may place its block
-j from slot ``floor(j / w)`` on and must have placed it by ``ceil((j + 1) / w)``.
-Serving the earliest deadline among the released blocks meets all of them, so
-at every slot each source is less than one block from its exact share.
-
-With weights rounded to a whole number of slots in a frame, every frame looks
-the same. One frame is scheduled here for each set of sources that still have
-blocks; Spark then computes every document's position from its rank.
+Documents of a source form blocks, and every slot of the mix takes one block.
+By slot t, source s should have placed ``min(n, w * v)`` of its n blocks, where
+v is a virtual time that runs faster once a source has run out, so that all
+shares together are always t. Block j may be placed from the first slot on
+during which its source's share passes j, and is due when the share reaches
+j + 1. Serving the earliest deadline among the released blocks meets all of
+them: at every slot each source is less than one block from its exact share.
+
+Spark schedules the mix in frames that don't depend on each other. Where one
+ends, the shares rounded up or down to whole blocks say what has been placed.
 """
 
 from __future__ import annotations
 
-import heapq
-import json
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candela.llm.columns import columns
+
 BLOCK_DOCUMENTS = 8
-FRAME = 4096
+FRAME = 4096              # least slots of a frame
+CHUNK = 64                # slots listed together while a frame is scheduled
+ROUNDING = 1e-6           # a share that passes a whole number by less has only reached it
 RANKED_TOGETHER = 5_000   # documents that one task ranks, about
 
 
-def quotas(weights: dict[int, float], frame: int) -> dict[int, int]:
-    """Slots of each source in a frame: shares rounded by largest remainder, at least one."""
-    total = sum(weights.values())
-    free = frame - len(weights)
-    exact = {s: w / total * free for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:frame - sum(slots.values())]:
-        slots[s] += 1
-    return slots
-
-
-def frame_slots(slots: dict[int, int], frame: int) -> dict[int, list[int]]:
-    """Earliest deadline first: the slots at which each source places its blocks."""
-    out: dict[int, list[int]] = {s: [] for s in slots}
-    released: list[tuple[int, int]] = []
-    waiting = [(0, s) for s in slots]
-    heapq.heapify(waiting)
-    for now in range(frame):
-        while waiting and waiting[0][0] <= now:
-            _, s = heapq.heappop(waiting)
-            done = len(out[s])
-            heapq.heappush(released, (-(-(done + 1) * frame // slots[s]), s))
-        _, s = heapq.heappop(released)
-        out[s].append(now)
-        if len(out[s]) < slots[s]:
-            heapq.heappush(waiting, (len(out[s]) * frame // slots[s], s))
-    return out
-
-
-def schedule(blocks: dict[int, int], weights: dict[int, float], frame: int = FRAME) -> list[dict]:
-    """Stretches of the mix with the same sources; each ends when a source runs out.
-
-    A row says which blocks of a source (from ``first``, ``count`` of them) a
-    stretch places from slot ``base`` on, and at which slots of a frame.
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _numbers(values: list, kind: str) -> Column:
+    return F.array(*map(F.lit, values)).cast(f"array<{kind}>")
+
+
+def schedule(spark: SparkSession, blocks: list[int], weights: list[float], frame: int = FRAME) -> DataFrame:
+    """Rows ``number, block, slot``: where block ``block`` of source ``number`` goes, by earliest deadline first.
+
+    ``blocks`` and the positive ``weights`` are lists by source. A frame has room for a
+    block of each source, so rounded shares never fall from one frame to the next.
     """
-    left = {s: n for s, n in blocks.items() if n}
-    placed, base, out = dict.fromkeys(left, 0), 0, []
-    frame = max(frame, 4 * len(left))
-    while left:
-        slots = quotas({s: weights[s] for s in left}, frame)
-        at = frame_slots(slots, frame)
-        end = min(n // slots[s] * frame + at[s][n % slots[s]] for s, n in left.items())
-        for s in sorted(left):
-            count = end // frame * slots[s] + sum(x < end % frame for x in at[s])
-            out.append({"number": s, "first": placed[s], "count": count, "base": base, "frame": frame, "slots": at[s]})
-            placed[s] += count
-            left[s] -= count
-        left = {s: n for s, n in left.items() if n}
-        base += end
-    return out
+    total = sum(blocks)
+    if not total:
+        return spark.createDataFrame([], "number int, block bigint, slot bigint")
+    frame = max(frame, int(2 * sum(weights) / min(weights)) + 1)
+    # virtual time by slot is convex, so it is the highest of the lines that it consists of
+    left, slot, time, lines = sum(weights), 0.0, 0.0, []
+    for n, w in sorted(zip(blocks, weights), key=lambda x: x[0] / x[1]):
+        left = max(left, w)
+        lines.append((time - slot / left, 1 / left))
+        slot, time, left = slot + (n / w - time) * left, n / w, left - w
+    n, w = _numbers(blocks, "bigint"), _numbers(weights, "double")
+    offsets, slopes = (_numbers(list(x), "double") for x in zip(*lines))
+
+    def virtual(t: Column) -> Column:
+        return F.array_max(F.zip_with(offsets, slopes, lambda a, b: a + b * t))
+
+    def placed(t: Column) -> Column:
+        """Whole blocks of each source before slot ``t``: shares rounded down, those with the largest rest up."""
+        def rounded(shares: Column) -> Column:
+            down = F.transform(shares, lambda x: F.floor(x))
+            rest = F.array_sort(F.transform(shares, lambda x, i: F.struct((F.floor(x) - x).alias("rest"), i.alias("i"))))
+            up = F.slice(rest, 1, F.greatest(F.lit(0), t - F.aggregate(down, F.lit(0).cast("bigint"), lambda a, b: a + b)).cast("int"))
+            return _let(F.transform(up, lambda x: x["i"]), lambda up: F.transform(
+                down, lambda x, i: x + F.array_contains(up, i).cast("bigint")))
+        return _let(virtual(t), lambda v: rounded(F.zip_with(n, w, lambda n, w: F.least(n.cast("double"), w * v))))
+
+    # a frame holds what each source has still to place in it; at every slot, the earliest deadline of a released block wins
+    def pick(state: Column, at: Column) -> Column:
+        def choice(done: Column, i: Column) -> Column:
+            weight = F.get(w, i)
+            return F.when(done < F.get(state["until"], i), F.struct(
+                (weight * at["virtual"] <= done + ROUNDING).alias("early"), ((done + 1) / weight).alias("due"), i.alias("number"), done.alias("block")))
+        return _let(F.array_min(F.transform(state["done"], choice)), lambda best: F.struct(
+            F.transform(state["done"], lambda done, i: done + (i == best["number"]).cast("bigint")).alias("done"),
+            state["until"].alias("until"),
+            F.array_append(state["order"], F.struct(best["number"].alias("number"), best["block"].alias("block"))).alias("order")))
+
+    def chunk(state: Column, first: Column) -> Column:
+        slots = F.transform(F.sequence(first, F.least(first + CHUNK, F.col("end")) - 1), lambda t: F.struct(virtual(t + 1).alias("virtual")))
+        empty = F.array().cast("array<struct<number:int,block:bigint>>")
+        return _let(F.aggregate(slots, F.struct(state["done"].alias("done"), state["until"].alias("until"), empty.alias("order")), pick), lambda x: F.struct(
+            x["done"].alias("done"), x["until"].alias("until"), F.array_append(state["order"], x["order"]).alias("order")))
+
+    starts = F.sequence(F.col("start"), F.col("end") - 1, F.lit(CHUNK).cast("bigint"))
+    nothing = F.array().cast("array<array<struct<number:int,block:bigint>>>")
+    frames = -(-total // frame)
+    return (spark.range(0, frames, 1, min(frames, 10_000))
+            .select((F.col("id") * frame).alias("start"), F.least(F.lit(total), (F.col("id") + 1) * frame).alias("end"))
+            .select("start", F.aggregate(starts, F.struct(placed(F.col("start")).alias("done"), placed(F.col("end")).alias("until"),
+                                                          nothing.alias("order")), chunk)["order"].alias("order"))
+            .select("start", F.posexplode(F.flatten("order")))
+            .select("col.number", "col.block", (F.col("start") + F.col("pos")).alias("slot")))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, key: str = "doc_id",
@@ -85,48 +105,39 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     ``weights``, or with a weight that is not positive, comes last. A null
     ``source`` is a source of its own. Rows of one source come in the order of
     their ``key``'s hash; rows with equal keys get different positions.
-    Columns named ``slot`` or ``position`` are replaced.
+    Columns named ``slot`` or ``position`` are replaced; others may have any name.
 
     What is planned outside Spark grows with the number of sources only.
     """
     spark = docs.sparkSession
     docs = docs.drop("slot", "position")
-    counted = sorted(docs.groupBy("source").count().collect(), key=lambda r: (r[0] is not None, r[0]))
-    total = sum(r["count"] for r in counted)
-    numbers = {r["source"]: i for i, r in enumerate(counted)}
-    share = {i: (r["count"] ** 0.5 if weights is None else weights.get(r["source"]) or 0.0) for i, r in enumerate(counted)}
-    blocks = {i: -(-r["count"] // block) for i, r in enumerate(counted)}
-    plan = schedule({i: n for i, n in blocks.items() if share[i] > 0}, share)
-    base = sum(n for i, n in blocks.items() if share[i] > 0)
-    late = {i: n for i, n in blocks.items() if share[i] <= 0}
-    plan += [p | {"base": p["base"] + base} for p in schedule(late, dict.fromkeys(late, 1.0))]
-
-    def table(rows: list[dict], schema: str) -> DataFrame:
-        return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
-
-    names = F.broadcast(table([{"name": s, "number": i} for s, i in numbers.items()], "name:string,number:int"))
-    plan_rows = F.broadcast(table(plan, "number:int,first:bigint,count:bigint,base:bigint,frame:bigint,slots:array<int>"))
+    counted = docs.groupBy("source").agg(F.count("*").alias("rows")).collect()
+    share = {r["source"]: r["rows"] ** 0.5 if weights is None else weights.get(r["source"]) or 0.0 for r in counted}
+    # sources without a weight follow in a mix of their own
+    counted.sort(key=lambda r: (share[r["source"]] <= 0, r["source"] is not None, r["source"]))
+    blocks = [-(-r["rows"] // block) for r in counted]
+    first = sum(share[r["source"]] > 0 for r in counted)
+    late = schedule(spark, blocks[first:], [1.0] * len(blocks[first:])).select(
+        (F.col("number") + first).alias("number"), "block", (F.col("slot") + sum(blocks[:first])).alias("slot"))
+    slots = schedule(spark, blocks[:first], [share[r["source"]] for r in counted[:first]]).unionByName(late)
 
     # ranks within a source without gathering it: rank in a hashed part, plus the sizes of the parts before
-    parts = -(-total // RANKED_TOGETHER) or 1
-    hashed = F.xxhash64(F.col(key))
-    rows = docs.withColumns({"__hash": hashed, "__part": F.pmod(hashed, F.lit(parts))})
-    sizes = rows.groupBy("source", "__part").agg(F.count("*").alias("size"))
-    before = Window.partitionBy("source").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(F.col("source").alias("__source"), F.col("__part").alias("__in"),
-                          F.coalesce(F.sum("size").over(before), F.lit(0)).alias("__start"))
-    ranked = (rows.withColumn("__rank", F.row_number().over(Window.partitionBy("source", "__part").orderBy("__hash", key)))
-              .join(starts, F.col("source").eqNullSafe(F.col("__source")) & (F.col("__part") == F.col("__in")))
-              .withColumn("__rank", F.col("__rank") - 1 + F.col("__start"))
-              .join(names, F.col("source").eqNullSafe(F.col("name"))))
-    index = F.floor(F.col("__rank") / block)
-    turn = index - F.col("first")
-    slot = (F.col("base") + F.floor(turn / F.size("slots")) * F.col("frame")
-            + F.element_at("slots", (turn % F.size("slots") + 1).cast("int")))
-    return (ranked.withColumnRenamed("number", "__number")
-            .join(plan_rows, (F.col("__number") == F.col("number")) & (turn >= 0) & (turn < F.col("count")))
-            .select(*docs.columns, slot.cast("long").alias("slot"),
-                    (slot * block + F.col("__rank") % block).cast("long").alias("position")))
+    parts = -(-sum(r["rows"] for r in counted) // RANKED_TOGETHER) or 1
+    number = F.coalesce(*[F.when(F.col("source").eqNullSafe(F.lit(r["source"])), i) for i, r in enumerate(counted)], F.lit(0))
+    order = F.xxhash64(F.col(key))
+    rows = docs.select(F.struct(*columns(docs)).alias("row"), number.alias("number"), F.pmod(order, F.lit(parts)).alias("part"),
+                       order.alias("order"), F.col(key).alias("key"))
+    before = Window.partitionBy("number").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy("number", "part").agg(F.count("*").alias("size"))
+              .withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0))))
+    touched = F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))
+    placed = (starts.select("number", "part", "start", F.explode(touched).alias("block")).join(slots, ["number", "block"])
+              .groupBy("number", "part").agg(F.first("start").alias("start"), F.array_sort(F.collect_list("slot")).alias("slots")))
+    place = F.col("start") + F.row_number().over(Window.partitionBy("number", "part").orderBy("order", "key")) - 1
+    ranked = rows.join(placed, ["number", "part"]).withColumn("place", place)
+    slot = F.get("slots", (F.floor(F.col("place") / block) - F.floor(F.col("start") / block)).cast("int"))
+    return (ranked.select("row", slot.alias("slot"), (F.col("place") % block).alias("turn"))
+            .select("row.*", "slot", (F.col("slot") * block + F.col("turn")).alias("position")))
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:

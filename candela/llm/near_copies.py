@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from candela.functions.shipping import ensure_package_on_workers
 from candela.llm.arrays import (
     find_words, from_planes, lower_ascii, mix, range_hashes, text_batches, text_bytes, to_planes, word_hashes)
+from candela.llm.columns import columns
 from candela.llm.components import connected_components
 from candela.llm.repeats import IDENTITY, LAST, identity_columns, with_identity
 from candela.session import run_folder
@@ -260,7 +261,7 @@ def drop_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Keeps the first document of every group, with all its columns. Exact repeats of a row also leave one."""
     kept = _grouped(docs, percent).select("smallest.*").distinct()
     marked = docs.withColumns(identity_columns())
-    return marked.join(kept, IDENTITY, "left_semi").dropDuplicates(IDENTITY).select(*docs.columns)
+    return marked.join(kept, IDENTITY, "left_semi").dropDuplicates(IDENTITY).select(*columns(docs))
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

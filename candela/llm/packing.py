@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -113,18 +114,15 @@ class Packer:
         return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 8, SCHEMA.types)], schema=SCHEMA)
 
 
-def _numbers(first: int, odd: int) -> Iterator[int]:
-    """Sequence ids of a task: even while it reads, odd in the merge."""
-    number = (first << 32) + odd
-    while True:
-        yield number
-        number += 2
+def _numbers(part: int) -> Iterator[int]:
+    """Sequence ids of a task: even ones, as each may get a merged sequence after it."""
+    return count(part << 32, 2)
 
 
 def _pack(rank_file: str, length: int, windows: int, keep_ids: bool):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        packer = Packer(length, windows, _numbers(part, 0), keep_ids)
+        packer = Packer(length, windows, _numbers(part), keep_ids)
 
         def rows(left_over: bool) -> pa.RecordBatch:
             done = packer.take()
@@ -144,13 +142,16 @@ def _pack(rank_file: str, length: int, windows: int, keep_ids: bool):
 def _merge(length: int, keep_ids: bool):
     """Task function: joins open windows end to end and cuts them where a sequence is full."""
     def task(key: tuple, table: pa.Table) -> pa.Table:
-        packer = Packer(length, 0, _numbers(key[0].as_py(), 1), keep_ids)
+        firsts: list[int] = []    # a sequence follows the open window that it starts in, and no other starts there
+        packer = Packer(length, 0, (number + 1 for number in iter(firsts.pop, None)), keep_ids)
         window: list[tuple] = []
         used = 0
         for row in table.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).to_pylist():
             start, ids = row["start"], np.frombuffer(row["ids"], "<u4")
             while len(ids):
                 piece = ids[:length - used]
+                if not window:
+                    firsts.append(row["sequence_id"])
                 window.append((row["doc_id"], start, row["doc_tokens"], piece))
                 start, ids, used = start + len(piece), ids[len(piece):], used + len(piece)
                 if used == length:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from candela.functions.shipping import ensure_package_on_workers
 from candela.llm.arrays import text_batches
+from candela.llm.columns import plain_names
 from candela.llm.packing import RANK_FILE, load_encoding
 
 KINDS = ("assign", "access", "hex", "random")
@@ -173,7 +174,8 @@ def find_secrets(docs: DataFrame, rank_file: str, most: float = CHARACTERS_PER_T
 
 def redact_secrets(docs: DataFrame, rank_file: str) -> DataFrame:
     """The same rows and columns with secrets in ``text`` blanked out."""
-    return find_secrets(docs, rank_file).withColumn("text", F.col("redacted")).select(*docs.columns)
+    plain = plain_names(docs, "text")
+    return find_secrets(plain, rank_file).withColumn("text", F.col("redacted")).select(*plain.columns).toDF(*docs.columns)
 
 
 def secret_scan(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

@@ -1,6 +1,5 @@
 """Packing, secrets, personal data, languages and mixing on small made-up tables."""
 
-import bisect
 import os
 import re
 import zlib
@@ -33,6 +32,15 @@ def test_packing_round_trip(spark):
     assert packing.pack_documents(frame(spark, []), RANKS).count() == 0
 
 
+def test_packed_sequences_keep_the_order_of_the_tasks(spark):
+    docs = spark.range(0, 4000, 1, 8).selectExpr("id AS doc_id", "repeat('some text ', 20 + cast(id % 90 AS int)) AS text")
+    pieces = packing.pack_documents(docs, RANKS, windows=4).toPandas().sort_values(["sequence_id", "offset"])
+    task = pieces.doc_id.to_numpy() // 500
+    # only a sequence that fills up a task's last window holds documents of the tasks after it
+    assert pieces.assign(task=task).groupby("sequence_id").task.min().is_monotonic_increasing
+    assert (np.maximum.accumulate(task) - task).max() <= 1
+
+
 def test_token_ids_of_long_white_space():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     run = " " * 70_000
@@ -127,12 +135,21 @@ def test_language_odd_texts(spark):
     assert {r.lang_pred for r in language.identify(rows, nothing).collect()} == {"und"}
 
 
-def test_every_source_stays_within_a_block_of_its_share():
-    slots = mixing.quotas({0: 1, 1: 2, 2: 0.37, 3: 9}, 1024)
-    placed = mixing.frame_slots(slots, 1024)
-    assert sorted(x for at in placed.values() for x in at) == list(range(1024))
-    for source, at in placed.items():
-        assert all(abs(bisect.bisect_left(at, t) - t * slots[source] / 1024) < 1 for t in range(1025))
+@pytest.mark.parametrize("blocks, weights", [
+    ([200_000] * 3, [1.0, 1.0, 0.37]),
+    ([137 * i % 1000 + 1 for i in range(30)], [i % 7 + 0.3 for i in range(30)]),
+    ([1, 30_000], [1.0, 173.0])])
+def test_every_source_stays_within_a_block_of_its_share(spark, blocks, weights):
+    rows = mixing.schedule(spark, blocks, weights).toPandas().sort_values("slot")
+    assert rows.slot.tolist() == list(range(sum(blocks)))
+    n, w = np.array(blocks), np.array(weights)
+    ends = np.sort(n / w)
+    slots = [np.minimum(n, w * v).sum() for v in ends]
+    time = np.interp(np.arange(1, sum(blocks) + 1), [0, *slots], [0, *ends])
+    for source in range(len(blocks)):
+        own = (rows.number == source).to_numpy()
+        assert rows.block[own].tolist() == list(range(blocks[source]))
+        assert abs(np.cumsum(own) - np.minimum(n[source], w[source] * time)).max() < 1
 
 
 def test_mixing_keeps_all_rows_and_the_weights(spark):
