@@ -23,7 +23,7 @@ def _rank_file() -> str:
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops texts without letters, and those unlike every language that the labelled documents show."""
     model = language.train(docs.select("text", "lang", F.col("doc_id").alias("key")))
-    return language.identify(docs, model).filter(~F.col("rejected")).select(*docs.columns)
+    return language.drop_unknown(docs, model)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
