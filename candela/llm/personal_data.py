@@ -1,11 +1,12 @@
 """Finding personal data in texts by weak supervision, with Spark's own functions only.
 
 Fixed patterns give spans that always count. Looser patterns give candidates:
-long numbers, and mail addresses spelled with "(at)" and "(dot)". Labelers
-vote on every span from its form, from lists of known values and from the
-words before it. Expectation-maximisation estimates from the votes alone how
-reliable each labeler is and how likely each span is personal; a logistic
-classifier trained on those probabilities then decides on the candidates.
+numbers of 7 digits or more, and mail addresses spelled with "(at)" and "(dot)".
+Labelers vote for or against a candidate, or abstain: by its form, by lists of
+known values, and by the words before and after it. Expectation-maximisation
+estimates from the votes alone how reliable each labeler is and how likely each
+candidate is personal; a logistic classifier trained on those probabilities
+then decides.
 
 Both models are fitted on counts of vote patterns, a table whose size does not
 depend on the corpus.
@@ -34,20 +35,39 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "mail": rf"(?<!{MAIL_CHARACTERS}){MAIL_CHARACTERS}++\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]++(?:\x20?(?:[(\[]dot[)\]]|\.)\x20?[A-Za-z0-9-]++)++",
-    "number": r"(?<![0-9])[0-9](?:[\x20./-]?[0-9]){6,18}+(?![0-9])",
+    "number": r"(?<![0-9])(?:\([0-9]{2,5}\)\x20?)?[0-9](?:[\x20./-]?[0-9]){6,18}+(?![0-9])",
 }
 HINT = {"email": "@", "phone": "+"}
 BYTE_VALUE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
-DOMAINS = "com|org|net|edu|gov|info|io|de|fr|es|uk|eu"
-CALLING_CODES = r"^(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])"
-CARD_ISSUERS = r"^(?:4|5[1-5]|3[47]|6011|65)"
-CUES = (r"(?i)\b(?:phone|tel|telephone|call|mobile|fax|e-?mail|contact|card|visa|account|iban|ssn|passport|"
-        r"telefon|handy|konto|courriel|compte|correo|cuenta|tarjeta)\b[^\n]{0,12}$")
-CONTEXT = 32              # characters before a span that the context labeler reads
-
-FOUND = "struct<kind:int,turn:int,gap:int,before:string,span:string>"
-LABELERS = ("form", "known", "cue", "grouped")
+# known values: endings of mail domains, mail services, and beginnings of phone numbers dialled from abroad or to mobiles
+DOMAINS = ("com|org|net|edu|gov|info|io|biz|eu|at|au|be|br|ca|ch|cn|cz|de|dk|es|fi|fr|gr|ie|in|it|jp|kr|mx|nl|no|nz|pl|pt|"
+           "ro|ru|se|tr|ua|uk|us|za")
+SERVICES = "gmail|googlemail|outlook|hotmail|yahoo|icloud|aol|gmx|web|orange|protonmail"
+DIALLED = r"^(?:00(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|01[567][0-9]|0[67][0-9]{8}$|07[0-9]{9}$)"
+
+# forms: phone numbers in groups, against dates, amounts, versions, and card-like numbers with a wrong checksum
+PHONE = (r"^(?:1[\x20.-])?(?:\([2-9][0-9]{2}\)\x20?|[2-9][0-9]{2}[\x20.-])[2-9][0-9]{2}[\x20.-][0-9]{4}$|"
+         r"^\(?0[0-9]{1,4}\)?[\x20/-]{1,2}[0-9]{3,8}(?:[\x20-][0-9]{2,5}){0,3}$|^0[0-9](?:[\x20.-][0-9]{2}){4}$")
+ORDINARY = (r"^(?:[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4})(?:[\x20-][0-9]{1,4})?$|"
+            r"^(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?:[0-2][0-9]|3[01])$|^(?:19|20)[0-9]{2}[\x20/-](?:19|20)[0-9]{2}$|"
+            r"^[1-9][0-9]{0,2}(?:[\x20.][0-9]{3})+$|^[0-9]+\.[0-9]+$|^(?:[0-9]{1,3}\.){3,}[0-9]+$")
+
+# words close before or after a span
+CUES = (r"(?i)\b(?:phone|tel|telephone|call|dial|mobile|cell|fax|whatsapp|e-?mail|mail|contact|write|reach|card|account|iban|ssn|"
+        r"social security|passport|licen[cs]e|id card|tax id|telefon|handy|konto|ausweis|anruf|courriel|compte|passeport|"
+        r"correo|cuenta|pasaporte|tel[eé]fono|t[eé]l[eé]phone)\b[^\n0-9]{0,20}$")
+OTHER_CUES = (r"(?i)(?:\b(?:order|invoice|ticket|item|part|model|serial|build|version|page|isbn|issn|doi|issue|commit|token|key|total|"
+              r"sum|year|date|since|population|about|over|nearly)\b[^\n0-9]{0,12}|[$€£#=_/\p{L}][\"']?)$")
+AFTER = r"(?i)^[\x20,]{0,2}\(?(?:mobile|cell|home|work|office|fax|privat|ext\b|extension|is my|is (?:his|her|their) )"
+OTHER_AFTER = (r"(?i)^(?:[\p{L}_=/%€$£]|\x20(?:percent|people|users|inhabitants|pages|years|times|bytes|words|units|items|"
+               r"dollars?|euros?|usd|eur|km|kg|m|million|billion)\b)")
+CONTEXT = 40              # characters on each side of a span that the context labelers read
+
+FOUND = "struct<kind:int,turn:int,gap:int,before:string,span:string,after:string>"
+LABELERS = ("form", "known", "ahead", "behind")
+#: How often a labeler votes against, abstains and votes for, on other and on personal spans, before any data.
+EXPECTED = np.array([[0.30, 0.67, 0.03], [0.03, 0.47, 0.50]])
 
 
 def _digits(text: Column) -> Column:
@@ -69,9 +89,11 @@ def _found(text: Column, kind: str) -> Column:
         matches = F.when(F.contains(text, F.lit(HINT[kind])), matches)
     gaps = F.split(text, PATTERNS[kind], -1)
     empty = F.array().cast(f"array<{FOUND}>")
-    rows = F.transform(F.arrays_zip(matches.alias("m"), F.slice(gaps, 1, F.size(matches)).alias("g")), lambda x, i: F.struct(
+    rows = F.transform(F.arrays_zip(matches.alias("m"), F.slice(gaps, 1, F.size(matches)).alias("g"),
+                                    F.slice(gaps, 2, F.size(matches)).alias("h")), lambda x, i: F.struct(
         F.lit(KINDS.index(kind)).alias("kind"), i.alias("turn"), F.length(x["g"]).alias("gap"),
-        F.right(x["g"], F.lit(CONTEXT)).alias("before"), x["m"].alias("span")))
+        F.right(x["g"], F.lit(CONTEXT)).alias("before"), x["m"].alias("span"),
+        F.left(x["h"], F.lit(CONTEXT)).alias("after")))
     return F.when(F.size(matches) > 0, rows).otherwise(empty)
 
 
@@ -86,28 +108,37 @@ def _valid() -> Column:
 
 
 def _votes() -> dict[str, Column]:
-    span = F.col("span")
+    """1 for personal, -1 against, 0 for neither."""
+    span, spelled, digits = F.col("span"), F.col("kind") == KINDS.index("mail"), _digits(F.col("span"))
+
+    def vote(yes: Column, no: Column) -> Column:
+        return F.when(no, -1).when(yes, 1).otherwise(0)
+
     return {
-        "form": F.col("kind") < len(BASE),
-        "known": span.rlike(rf"(?i)[.)\]]\x20?(?:{DOMAINS})$") | span.rlike(CALLING_CODES)
-        | (_digits(span).rlike(CARD_ISSUERS) & F.length(_digits(span)).between(15, 16)),
-        "cue": F.col("before").rlike(CUES),
-        "grouped": span.rlike(r"^\+?[0-9(]{1,5}(?:[\x20.()-]{1,2}[0-9]{2,5}){2,5}$") | span.rlike(r"[@\[(]"),
+        "form": vote(spelled | span.rlike(PHONE), ~spelled & (span.rlike(ORDINARY) | (F.length(digits) > 13))),
+        "known": vote(F.when(spelled, span.rlike(rf"(?i)(?:[.)\]]\x20?(?:{DOMAINS})|\b(?:{SERVICES})\b.*)$")).otherwise(digits.rlike(DIALLED)),
+                      F.lit(False)),
+        "ahead": vote(F.col("before").rlike(CUES), ~spelled & F.col("before").rlike(OTHER_CUES)),
+        "behind": vote(F.col("after").rlike(AFTER), ~spelled & F.col("after").rlike(OTHER_AFTER)),
     }
 
 
 def estimate(votes: np.ndarray, counts: np.ndarray, turns: int = 50) -> np.ndarray:
     """Probability that spans with each vote pattern are personal, by expectation-maximisation.
 
-    Labelers err independently, each with a hit rate and a false alarm rate of
-    its own. The majority vote is the start.
+    Labelers err independently, each with rates of its own. What is expected of
+    a labeler weighs as much as all data together, whatever their number, so the
+    two classes can't change places and rare personal spans are not lost.
     """
-    chance = 0.1 + 0.8 * votes.mean(axis=1)
+    cast = np.stack([votes == v for v in (-1, 0, 1)], axis=2).astype(float)      # pattern, labeler, vote
+    share, weight = 0.5, counts / counts.sum()
+    rates = np.repeat(EXPECTED[:, None], votes.shape[1], axis=1)                 # class, labeler, vote
     for _ in range(turns):
-        share = (chance * counts).sum() / counts.sum()
-        rates = [((w * counts) @ votes + 1) / ((w * counts).sum() + 2) for w in (chance, 1 - chance)]
-        true, false = (np.exp(votes @ np.log(r) + (1 - votes) @ np.log(1 - r)) for r in rates)
-        chance = share * true / np.maximum(share * true + (1 - share) * false, 1e-300)
+        other, true = np.exp(np.einsum("plv,clv->cp", cast, np.log(rates)))
+        chance = share * true / (share * true + (1 - share) * other)
+        share = ((weight * chance).sum() + 0.5) / 2
+        rates = np.stack([(np.einsum("p,plv->lv", weight * c, cast) + e) / ((weight * c).sum() + 1)
+                          for c, e in zip((1 - chance, chance), EXPECTED)])
     return chance
 
 
@@ -131,7 +162,8 @@ def find_personal_data(docs: DataFrame, least: float = 0.5) -> DataFrame:
     of the fixed patterns, ``base_sha256`` (SHA-256 of those spans) and
     ``spans`` (all spans, with candidates whose probability is ``least`` or
     more) as ``kind:start:end`` in characters, comma-joined, by start. A
-    candidate that overlaps a span of a fixed pattern is dropped. A null or
+    candidate that overlaps a span of a fixed pattern is dropped, and so is one on which
+    no labeler votes for personal data. A null or
     empty text has no spans. Rows that repeat are reported each. Other columns
     are ignored.
     """
@@ -158,7 +190,7 @@ def find_personal_data(docs: DataFrame, least: float = 0.5) -> DataFrame:
      .select("doc_id", "row", "start", "end", F.when(~F.col("clash"), F.col("kind")).alias("kind"), *LABELERS).write.parquet(folder))
     stored = spark.read.parquet(folder)
 
-    patterns = stored.filter("kind is not null").groupBy(*LABELERS).count().orderBy(*LABELERS).collect()
+    patterns = stored.filter(F.col("kind") >= len(BASE)).groupBy(*LABELERS).count().orderBy(*LABELERS).collect()
     score = F.lit(-math.inf)
     if patterns:
         votes = np.array([[float(r[k]) for k in LABELERS] for r in patterns])
@@ -166,8 +198,8 @@ def find_personal_data(docs: DataFrame, least: float = 0.5) -> DataFrame:
         weights = fit_classifier(votes, counts, estimate(votes, counts)).tolist()
         score = F.lit(weights[0])
         for name, weight in zip(LABELERS, weights[1:]):
-            score = score + F.when(F.col(name), weight).otherwise(0.0)
-    chosen = F.col("kind").isNotNull() & (firm | (score >= math.log(least / (1 - least))))
+            score = score + F.col(name) * weight
+    chosen = F.col("kind").isNotNull() & (firm | ((F.greatest(*LABELERS) > 0) & (score >= math.log(least / (1 - least)))))
     name = F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1)
     span = F.struct("start", "kind", F.concat_ws(":", name, "start", "end").alias("written"))
 

@@ -101,8 +101,25 @@ def test_personal_data_matches_plain_patterns(spark):
     assert personal_data.find_personal_data(frame(spark, [])).count() == 0
 
 
+def test_labelers_add_spans_that_no_fixed_pattern_has(spark):
+    # people, numbers and addresses made up for the test
+    personal = {"call me on 030 1234 5678 today": "030 1234 5678", "phone: 555-867-5309": "555-867-5309",
+                "passport 123456789.": "123456789", "contact jane [at] example.org": "jane [at] example.org",
+                "jane.roe (at) example (dot) com": "jane.roe (at) example (dot) com", "or (415) 555-0123 (mobile)": "(415) 555-0123"}
+    ordinary = ["on 2024-01-15 it rained", "a total of 12 345 678 people", "order 100200300 was sent", "isbn 978-3-16-148410-0",
+                "from 1990-1999", "pi is 3.14159265", "sha 49ab03847754ef", "15/01/2024", "raised $12500000 in all", "see 20240115", "7 8 9"]
+    texts = [*personal, *ordinary]
+    for copies in (1, 50):          # ordinary numbers may be rare or prevail
+        rows = list(enumerate(texts)) + [(len(texts) + i, text) for i, text in enumerate(ordinary * copies)]
+        got = {r.doc_id: r.spans for r in personal_data.find_personal_data(frame(spark, rows)).collect()}
+        for i, (text, span) in enumerate(personal.items()):
+            start = text.index(span)
+            assert got[i].split(":", 1)[1] == f"{start}:{start + len(span)}", text
+        assert [rows[i][1] for i, spans in got.items() if spans and i >= len(personal)] == []
+
+
 def test_estimated_reliabilities_separate_good_labelers():
-    votes = np.array([[1, 1, 1], [1, 1, 0], [0, 0, 1], [0, 0, 0.]])
+    votes = np.array([[1, 1, 1], [1, 1, -1], [-1, -1, 1], [-1, -1, -1.]])
     chance = personal_data.estimate(votes, np.array([40, 45, 50, 60.]))
     assert (chance[:2] > 0.9).all() and (chance[2:] < 0.1).all()
     weights = personal_data.fit_classifier(votes, np.array([40, 45, 50, 60.]), chance)
