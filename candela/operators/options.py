@@ -23,6 +23,7 @@ from candela.functions.normal import norm_cdf, norm_cdf_np, norm_pdf
 DAYS_PER_YEAR = 365.0
 IV_LOW = 1e-4
 IV_HIGH = 5.0
+AT_ONCE = 16      # contracts revalued together: their arrays stay in the processor's cache
 IV_STEPS = 52     # bisection halvings: the bracket shrinks below 2e-15
 
 
@@ -147,6 +148,23 @@ def bs_price_np(spot, strike, t, rate, sigma, q, call):
     return w * (spot * np.exp(-q * t) * norm_cdf_np(w * d1) - strike * np.exp(-rate * t) * norm_cdf_np(w * d2))
 
 
+def summed_prices(spot, strike, t, rate, sigma, q, call, moves):
+    """For each of ``moves``, the value of all contracts together once every spot has moved by that fraction.
+
+    Takes arrays with ``t > 0``. A few contracts at a time meet all moves, so memory does not grow with the book.
+    """
+    import numpy as np
+
+    total = np.zeros(len(moves))
+    for i in range(0, len(spot), AT_ONCE):
+        s, k, tt, r, v, qq, c = (x[i:i + AT_ONCE, None] for x in (spot, strike, t, rate, sigma, q, call))
+        moved, still = s * (1.0 + moves), v[:, 0] <= 0
+        value = bs_price_np(moved, k, tt, r, np.where(v <= 0, 1.0, v), qq, c)
+        value[still] = np.maximum(0.0, np.where(c, 1.0, -1.0) * (moved - k))[still]
+        total += value.sum(axis=0)
+    return total
+
+
 def solve_implied_volatility(market, spot, strike, t, rate, q, call, low: float = IV_LOW, high: float = IV_HIGH,
                              steps: int = IV_STEPS):
     """Bisection for the volatility repricing ``market``; NaN where there is no root.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,22 +15,34 @@ from candela.sources.bars import read_clean_bars
 from candela.sources.tables import read_table
 
 EQUALLY_NEAR = 1e-9
-DATE_PARTS = 16
+PART = 4096              # contracts that one call revalues
+GAINS = pa.schema([("symbol", pa.string()), ("date", pa.date32()), ("pnl", pa.float64())])
+
+
+def _revalue(contracts: pa.Table, dates: pa.Table) -> pa.Table:
+    """``symbol, date, pnl`` of some contracts of one symbol, for each of its dates."""
+    if not contracts.num_rows or not dates.num_rows:
+        return GAINS.empty_table()
+    held = {c: contracts[c].to_numpy() for c in ("spot", "strike", "days", "rate", "sigma", "div_yield", "option_type", "value")}
+    moved = opt.summed_prices(held["spot"], held["strike"], held["days"] / opt.DAYS_PER_YEAR, held["rate"], held["sigma"],
+                              held["div_yield"], held["option_type"] == "call", dates["daily_return"].to_numpy())
+    return pa.table([dates["symbol"], dates["date"], pa.array(moved - held["value"].sum())], schema=GAINS)
 
 
 def scenario_gains(book: DataFrame, returns: DataFrame) -> DataFrame:
     """``symbol, date, pnl``: what priced contracts gain if their underlying repeats the return of each past date.
 
-    The dates are dealt into parts, and each part meets all contracts of its
-    symbol, so that a busy underlying keeps several tasks at work.
+    A symbol's contracts are dealt into parts of about ``PART`` and each part
+    meets all of its dates, so that a busy underlying keeps many tasks at work.
     """
-    tasks = shuffle_tasks(book.sparkSession)
-    dates = returns.select("symbol", "date", "daily_return", F.pmod(F.unix_date("date"), F.lit(DATE_PARTS)).alias("part"))
-    held = book.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(DATE_PARTS - 1))))
-    moved = held.repartition(tasks, "symbol", "part").join(dates.repartition(tasks, "symbol", "part"), ["symbol", "part"]).withColumn(
-        "moved", F.col("spot") * (1 + F.col("daily_return")))
-    # summed up map-side: a busy underlying costs one row for each date and task, not for each contract
-    return opt.with_price(moved, spot="moved").groupBy("symbol", "date").agg(F.sum(F.col("price") - F.col("value")).alias("pnl"))
+    tasks, keys = shuffle_tasks(book.sparkSession), ("symbol", "part")
+    parts = book.groupBy("symbol").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    held = book.join(parts, "symbol").withColumn("part", F.pmod(F.xxhash64("contract_id"), F.col("parts")).cast("int"))
+    dates = returns.select("symbol", "date", "daily_return").join(parts, "symbol").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    gains = held.drop("parts", "contract_id").repartition(tasks, *keys).groupBy(*keys).cogroup(
+        dates.drop("parts").repartition(tasks, *keys).groupBy(*keys)).applyInArrow(_revalue, "symbol string, date date, pnl double")
+    return gains.groupBy("symbol", "date").agg(F.sum("pnl").alias("pnl"))
 
 
 def _losses(scenarios: DataFrame, *by: str) -> DataFrame:
@@ -45,13 +58,17 @@ def option_book_var(spark: SparkSession, root: str, benchmark: str = rk.BENCHMAR
     Every contract counts as one long unit. The whole book's scenarios are the
     dates of the benchmark; underlyings without a return that day don't move.
     """
-    book = (opt.with_price(read_table(spark, root, "option_book")).filter((F.col("days") > 0) & F.col("price").isNotNull())
-            .select("symbol", "spot", "strike", "days", "rate", "sigma", "div_yield", "option_type", F.col("price").alias("value")))
+    folder = run_folder(spark, "option_book_var")
+    # priced once and stored: a filter on the price would otherwise repeat its whole formula in every use
+    priced = opt.with_price(read_table(spark, root, "option_book").filter(F.col("days") > 0)).select(
+        "contract_id", "symbol", "spot", "strike", "days", "rate", "sigma", "div_yield", "option_type", F.col("price").alias("value"))
+    priced.write.parquet(f"{folder}/book")
+    book = spark.read.schema(priced.schema).parquet(f"{folder}/book").filter(F.col("value").isNotNull())
     # a fall to nothing is a data fault, not a scenario
     returns = rk.returns(read_clean_bars(spark, root, keep=("close",))).filter(F.col("daily_return") > -1)
-    gains, folder = scenario_gains(book, returns), run_folder(spark, "option_book_var")
-    gains.write.parquet(folder)
-    gains = spark.read.schema(gains.schema).parquet(folder)
+    gains = scenario_gains(book, returns)
+    gains.write.parquet(f"{folder}/gains")
+    gains = spark.read.schema(gains.schema).parquet(f"{folder}/gains")
     size = F.count("*").alias("n_contracts"), F.coalesce(F.sum("value"), F.lit(0.0)).alias("value")
     single = book.groupBy("symbol").agg(*size).join(_losses(gains, "symbol"), "symbol", "left").select(
         F.lit("underlying").alias("level"), "*")

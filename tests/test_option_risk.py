@@ -58,3 +58,21 @@ def test_curve_takes_the_nearest_strikes(spark):
     assert (row.days, row.n_quotes) == (90, 2)
     assert row.atm_iv == pytest.approx(0.25, rel=1e-6)
     assert row.realized_volatility == pytest.approx(realized, rel=1e-9) and row.premium == pytest.approx(0.25 - realized, rel=1e-5)
+
+
+def test_a_busy_underlying_is_revalued_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(option_risk, "PART", 3)
+    book = [(i, "AAA", 100.0, 80.0 + i, 30, 0.05, 0.0 if i % 5 == 0 else 0.2, 0.01, "call" if i % 2 else "put", 1.0) for i in range(40)]
+    moves = [(s, dt.date(2020, 1, d), d / 100 - 0.1) for s in ("AAA", "BBB") for d in range(1, 20)]
+    got = option_risk.scenario_gains(
+        spark.createDataFrame(book, "contract_id long, symbol string, spot double, strike double, days int, rate double, "
+                                    "sigma double, div_yield double, option_type string, value double"),
+        spark.createDataFrame(moves, "symbol string, date date, daily_return double")).collect()
+
+    def value(c, spot):
+        if c[6] == 0:
+            return max(0.0, spot - c[3] if c[8] == "call" else c[3] - spot)
+        return price((0, "AAA", c[8], 100.0, c[3], c[4], c[5], c[6], c[7]), spot)
+
+    assert {(r.symbol, r.date): pytest.approx(r.pnl, abs=1e-9) for r in got} == {
+        (s, day): sum(value(c, 100.0 * (1 + r)) - 1.0 for c in book) for s, day, r in moves if s == "AAA"}
