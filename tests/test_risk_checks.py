@@ -87,3 +87,21 @@ def test_series_over_the_bar_table_need_no_exchange(spark, root):
 def test_tick_rollup_needs_no_sort(spark, data_root):
     for job in (ingest.tick_daily_bars, ingest.intraday_bars):
         assert "SortAggregate" not in job(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hedges_met_in_blocks_keep_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(rk, "SERIES", 2)
+    rng, first = np.random.default_rng(5), dt.date(2020, 1, 1)
+    moves = {f"S{i}": {first + dt.timedelta(d): float(x) for d, x in enumerate(rng.normal(0.0, 0.01, 90)) if (d + i) % 9} for i in range(7)}
+    # moves only on dates that no other series has, apart from one huge return
+    moves["LATE"] = {first + dt.timedelta(d): 0.1 if d < 90 else float(d) for d in range(120)}
+    moves["JUMP"] = {day: 1e6 if i == 3 else x for i, (day, x) in enumerate(moves["S0"].items())}
+    rows = spark.createDataFrame([(s, d, x) for s, r in moves.items() for d, x in r.items()], "symbol string, date date, daily_return double")
+    hedges = ["S0", "S1", "S2", "LATE", "JUMP"]
+    got = {(r.symbol, r.hedge): r for r in rk.hedge_ratios(rows, spark.createDataFrame([(h,) for h in hedges], "symbol string")).collect()}
+    assert set(got) == {(s, h) for s in moves for h in hedges if s != h and "LATE" not in (s, h)}
+    for (s, h), row in got.items():
+        days = sorted(set(moves[s]) & set(moves[h]))
+        cov = np.cov([moves[s][d] for d in days], [moves[h][d] for d in days])
+        assert row.n_obs == len(days) and row.hedge_ratio == pytest.approx(cov[0, 1] / cov[1, 1], rel=1e-8)
+        assert row.variance_removed == pytest.approx(cov[0, 1] ** 2 / cov[0, 0] / cov[1, 1], rel=1e-8)
