@@ -87,6 +87,16 @@ def test_settings_race_scores_every_candidate_on_earlier_dates(spark, root):
     assert models.date_folds(days[:3]) == []
 
 
+def test_the_race_alone_grows_no_final_model(spark, monkeypatch):
+    fresh = write_root(spark, {"daily_bars": bar_rows("AAA", 180, seed=4)})
+    with monkeypatch.context() as patch:
+        patch.setattr(models, "fit_best", lambda *_: pytest.fail("a final model was grown"))
+        found = forecast.pooled_settings_race(spark, fresh).collect()
+    monkeypatch.setattr(models, "race", lambda *_: pytest.fail("the settings were searched again"))
+    assert forecast.pooled_model(spark, fresh)[0] is not None
+    assert sorted(forecast.pooled_settings_race(spark, fresh).collect()) == sorted(found)
+
+
 def test_a_score_is_that_of_the_setting_shown(spark, root):
     _, rows, split = forecast.pooled_model(spark, root)
     train = forecast._assembled(models.known_before(rows, split)).persist()
