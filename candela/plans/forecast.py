@@ -8,6 +8,8 @@ that need it find it.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,20 +85,31 @@ def _trained(spark: SparkSession, root: str, kind: str, fit: bool = True) -> tup
     the path. Each table is written after what it tells of, so a run that stops
     half-way leaves nothing that a later one would take for finished. Without
     training rows there is no table.
+
+    The feature rows take many windows over all bars. They are stored once for an
+    input, and whatever scores or rolls rows forward reads them from there.
     """
-    rows = pooled_rows(spark, root)
-    days = _dates(rows)
-    if not days or int(TRAINED_SHARE * len(days)) == len(days):
-        return None, rows, None
-    split = days[int(TRAINED_SHARE * len(days))]
     source = f"{root.rstrip('/')} {input_fingerprint(spark, f'{root.rstrip('/')}/daily_bars.parquet')}"
-    path, searched_path = (table_path(spark, f"{name}_{kind}", source) for name in ("pooled", "searched"))
-    found, searched = read_current(spark, path), read_current(spark, searched_path)
-    if found is not None or (searched is not None and not fit):
-        return searched if found is None else found, rows, split
-    train = _assembled(models.known_before(rows, split)).select("date", "target_date", "target_return", "features").persist()
-    try:
-        known = _dates(train)
+    rows_path, path, searched_path = (table_path(spark, name, source)
+                                      for name in ("pooled_rows", f"pooled_{kind}", f"searched_{kind}"))
+    computed = pooled_rows(spark, root)
+    rows = read_current(spark, rows_path, computed.schema)
+    with ExitStack() as held:
+        if rows is None:
+            held.callback(computed.persist().unpersist)
+            rows = commit(spark, computed, rows_path)
+        days = _dates(rows)
+        if not days or int(TRAINED_SHARE * len(days)) == len(days):
+            return None, rows, None
+        split = days[int(TRAINED_SHARE * len(days))]
+        found, searched = read_current(spark, path), read_current(spark, searched_path)
+        if found is not None or (searched is not None and not fit):
+            return searched if found is None else found, rows, split
+        # not from the stored rows: the learners' draws follow the partitions, which reading files would change
+        train = _assembled(models.known_before(computed, split)).select("date", "target_date", "target_return", "features")
+        with held.pop_all():                               # the learners need the memory of the other rows
+            held.callback(train.persist().unpersist)
+            known = _dates(train)
         if not known:
             return None, rows, split
         if searched is None:
@@ -105,8 +118,6 @@ def _trained(spark: SparkSession, root: str, kind: str, fit: bool = True) -> tup
             return searched, rows, split
         folder = run_folder(spark, "models")
         models.fit_best(kind, train, known, [r.asDict() for r in searched.collect()]).save(folder)
-    finally:
-        train.unpersist()
     return commit(spark, searched.withColumn("path", F.lit(folder)), path), rows, split
 
 

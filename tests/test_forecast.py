@@ -97,6 +97,27 @@ def test_the_race_alone_grows_no_final_model(spark, monkeypatch):
     assert sorted(forecast.pooled_settings_race(spark, fresh).collect()) == sorted(found)
 
 
+def test_feature_rows_are_built_once_for_an_input(spark):
+    fresh = write_root(spark, {"daily_bars": bar_rows("AAA", 180, seed=5)})
+    built = spark.sparkContext.accumulator(0)
+    plain = forecast.pooled_rows
+
+    def counted(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+
+    def watched(*given):
+        rows = plain(*given)
+        return rows.mapInArrow(counted, rows.schema)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(forecast, "pooled_rows", watched)
+        assert forecast.pooled_forecast_backtest(spark, fresh).count() > 0
+        assert forecast.history_with_forecast(spark, fresh).count() == 35
+    assert built.value == plain(spark, fresh).count()
+
+
 def test_a_score_is_that_of_the_setting_shown(spark, root):
     _, rows, split = forecast.pooled_model(spark, root)
     train = forecast._assembled(models.known_before(rows, split)).persist()
