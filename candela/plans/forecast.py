@@ -112,6 +112,9 @@ def _trained(spark: SparkSession, root: str, kind: str, fit: bool = True) -> tup
             known = _dates(train)
         if not known:
             return None, rows, split
+        with held.pop_all():                               # a checkpoint keeps the partitions, and so the draws
+            train = train.checkpoint()                     # else every task of every fit carries the plan of all windows
+            held.callback(train.persist().unpersist)
         if searched is None:
             searched = commit(spark, spark.createDataFrame(models.race(kind, train, known), models.RESULT), searched_path)
         if not fit:

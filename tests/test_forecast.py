@@ -118,6 +118,19 @@ def test_feature_rows_are_built_once_for_an_input(spark):
     assert built.value == plain(spark, fresh).count()
 
 
+def test_tasks_of_the_learners_carry_no_window_plan(spark, monkeypatch):
+    fresh = write_root(spark, {"daily_bars": bar_rows("AAA", 180, seed=6)})
+    plain, origins = models.race, []
+
+    def watched(kind, train, days):
+        origins.append(train.rdd.toDebugString().decode())
+        return plain(kind, train, days)
+
+    monkeypatch.setattr(models, "race", watched)
+    assert forecast.pooled_forecast_backtest(spark, fresh).count() > 0
+    assert len(origins) == 1 and "CheckpointRDD" in origins[0] and "ShuffledRowRDD" not in origins[0]
+
+
 def test_a_score_is_that_of_the_setting_shown(spark, root):
     _, rows, split = forecast.pooled_model(spark, root)
     train = forecast._assembled(models.known_before(rows, split)).persist()
